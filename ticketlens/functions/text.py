@@ -42,6 +42,13 @@ def keyword_tokens(c: Column | str) -> Column:
     return F.filter(split_words(letters_only(fold_case(c))), lambda w: w != F.lit(""))
 
 
+# Topic names of the configured teams in SQL, for testing against another engine.
+TOPIC_FOR_TEAM_SQL = """
+SELECT support_team, 'tickets_' || translate(lower(support_team), ' éè', '_ee') AS topic
+FROM support_teams
+"""
+
+
 def topic_for_team(c: Column | str) -> Column:
     """Team label to topic name: ``tickets_`` and the label lower-cased, spaces to ``_``,
     ``é`` and ``è`` to ``e``; every other character is kept."""

@@ -64,6 +64,18 @@ def payload_digest(c: str = "value"):
     return F.sha2(F.col(c), 256)
 
 
+# Retry collapsing in SQL over the message table: the earliest member of each group of
+# byte-identical (key, value) messages and the group size.
+DEDUPE_MESSAGES_SQL = """
+SELECT "partition", "offset", copies FROM (
+    SELECT "partition", "offset",
+           row_number() OVER (PARTITION BY key, value ORDER BY "timestamp", "partition", "offset") AS rn,
+           count(*) OVER (PARTITION BY key, value) AS copies
+    FROM ticket_messages
+) WHERE rn = 1
+"""
+
+
 def dedupe_messages(messages: DataFrame) -> DataFrame:
     """One row per group of exact copies (same key bytes and payload bytes, null equal to
     null): its earliest member by (timestamp, partition, offset) and the group size."""

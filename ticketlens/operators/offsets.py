@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 MAX_GROUPS = 10_000
 
 
+# The snapshot bounds in SQL over the message table, for testing against another engine.
+SNAPSHOT_BOUNDS_SQL = """
+SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS messages
+FROM ticket_messages
+GROUP BY "partition"
+"""
+
+
 def snapshot_bounds(messages: DataFrame) -> DataFrame:
     """Per topic partition: smallest and largest offset and the number of messages."""
     return messages.groupBy("partition").agg(
@@ -34,6 +42,32 @@ def start_positions(bounds: DataFrame, offsets: DataFrame, group: str) -> DataFr
     return joined.select("partition", "first_offset", "last_offset", start.alias("start_offset"))
 
 
+# Reader-group lag in SQL over the message and committed-position tables.
+CONSUMER_LAG_SQL = """
+WITH bounds AS (
+    SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset
+    FROM ticket_messages GROUP BY "partition"
+),
+committed AS (
+    SELECT group_id, "partition", max(committed_offset) AS committed_offset
+    FROM consumer_offsets GROUP BY group_id, "partition"
+),
+pairs AS (
+    SELECT g.group_id, b."partition", b.first_offset, b.last_offset
+    FROM (SELECT DISTINCT group_id FROM consumer_offsets) g JOIN bounds b ON TRUE
+),
+positions AS (
+    SELECT p.group_id, p."partition", c.committed_offset, p.last_offset + 1 AS end_offset,
+           CASE WHEN c.committed_offset >= p.first_offset THEN c.committed_offset ELSE p.first_offset END AS from_offset
+    FROM pairs p LEFT JOIN committed c ON c.group_id = p.group_id AND c."partition" = p."partition"
+)
+SELECT p.group_id, p."partition", p.committed_offset, p.end_offset,
+       (SELECT count(*) FROM ticket_messages m
+        WHERE m."partition" = p."partition" AND m."offset" >= p.from_offset) AS pending
+FROM positions p
+"""
+
+
 def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Per reader group and topic partition: committed position (null if none), end of the
     partition (largest offset + 1) and messages at or above the position still to read.

@@ -27,6 +27,10 @@ def _is(c: str, value: str) -> Column:
     return F.col(c) == F.lit(value)
 
 
+# The message total in SQL, for testing against another engine.
+TOTAL_TICKETS_SQL = "SELECT count(*) AS total_tickets FROM ticket_messages"
+
+
 def total_tickets(tickets: DataFrame) -> DataFrame:
     """One row: the number of messages; 0 over an empty topic."""
     return tickets.agg(F.count(F.lit(1)).alias("total_tickets"))
@@ -96,18 +100,19 @@ def busiest_team(team_stats: DataFrame) -> DataFrame:
     )
 
 
-def team_distribution(enriched: DataFrame, teams: DataFrame) -> DataFrame:
-    """Per configured team (idle teams at 0): topic, total and exact high, medium, low.
-
-    The aggregate has one row per assigned team; joining it to the team table keeps the
-    teams that received nothing. Both sides are a handful of rows.
-    """
-    per_team = enriched.groupBy("support_team").agg(
+def team_counts(enriched: DataFrame) -> DataFrame:
+    """Per assigned team: messages and exact high, medium, low counts."""
+    return enriched.groupBy("support_team").agg(
         F.count(F.lit(1)).alias("count"),
         F.count_if(_is("priority", HIGH)).alias("high"),
         F.count_if(_is("priority", MEDIUM)).alias("medium"),
         F.count_if(_is("priority", LOW)).alias("low"),
     )
+
+
+def distribution_from_counts(per_team: DataFrame, teams: DataFrame) -> DataFrame:
+    """Every configured team with its topic and counts from ``per_team``, idle teams at 0,
+    in report order. Both sides are a handful of rows, so the join is a broadcast."""
     joined = teams.select("support_team", "position").join(F.broadcast(per_team), "support_team", "left")
     return joined.orderBy("position", "support_team").select(
         "support_team",
@@ -116,6 +121,15 @@ def team_distribution(enriched: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
+def team_distribution(enriched: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per configured team (idle teams at 0): topic, total and exact high, medium, low.
+
+    The aggregate has one row per assigned team; joining it to the team table keeps the
+    teams that received nothing.
+    """
+    return distribution_from_counts(team_counts(enriched), teams)
+
+
 def routed_counts(distribution: DataFrame) -> DataFrame:
     """Messages routed per team topic, zero for idle topics."""
     return distribution.select("topic", "count")
