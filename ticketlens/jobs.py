@@ -127,16 +127,11 @@ def ingest_ticket_topic(spark: SparkSession, sf_dir: str, out_dir: str | None =
     return analyzer.snapshot_enriched(snap)
 
 
-def ingest_ticket_files(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_ticket_files(spark: SparkSession, path: str, sf_dir: str) -> DataFrame:
+    """Enriched tickets read from the JSON-lines files at ``path``, with the team and
+    priority rules of the tables in ``sf_dir``."""
     inp = Inputs(spark, sf_dir)
-    path = jsonlines.write_payload_lines(inp.messages, f"{_out(spark, out_dir, 'ticket-files')}/tickets.jsonl")
-    rules, levels = inp.rules(), inp.levels()
-    tickets = jsonlines.read_ticket_lines(spark, path)
-    return tickets.select(
-        *TICKET_FIELDS,
-        rules.team_of(F.col("type")).alias("support_team"),
-        levels.level_of(F.col("priority")).alias("priority_level"),
-    )
+    return jsonlines.enrich_ticket_lines(spark, path, inp.rules(), inp.levels())
 
 
 def triage_view(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -163,7 +158,7 @@ def team_high_priority_queue(
 
 def ticket_preview(spark: SparkSession, sf_dir: str, n: int = 20) -> DataFrame:
     enriched = Inputs(spark, sf_dir).enriched(keep=("timestamp",))
-    return preview(triage_of(enriched).join(enriched.select(*MESSAGE_ID, "timestamp"), list(MESSAGE_ID)), n)
+    return preview(triage_of(enriched, keep=("timestamp",)), n)
 
 
 # Keywords --------------------------------------------------------------------------------

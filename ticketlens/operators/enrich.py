@@ -118,9 +118,9 @@ def enrich(messages: DataFrame, rules: TeamRules, levels: PriorityLevels, keep:
     )
 
 
-def triage_view(enriched: DataFrame) -> DataFrame:
-    """Id, type, priority, team and whole subject of every message."""
-    return enriched.select(*MESSAGE_ID, "ticket_id", "type", "priority", "support_team", "subject")
+def triage_view(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Id, type, priority, team and whole subject of every message, after any ``keep`` columns."""
+    return enriched.select(*MESSAGE_ID, *keep, "ticket_id", "type", "priority", "support_team", "subject")
 
 
 def with_priority(enriched: DataFrame, priority: str) -> DataFrame:

@@ -13,13 +13,14 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ticketlens.model import MESSAGE_SCHEMA
 
 # Partitions of a topic created by the file transport.
 DEFAULT_TOPIC_PARTITIONS = 8
 
+LOG_END_DDL = "next_offset bigint"
+
 
 @dataclass(frozen=True)
 class Transport:
@@ -90,40 +91,53 @@ class Transport:
         if self.kind == "kafka":
             routed.select("topic", "key", "value").write.format("kafka").options(**self.kafka_write_options()).save()
             return
-        self._file_messages(routed).write.mode("append").partitionBy("topic").parquet(self.location)
+        spark = routed.sparkSession
+        base = self.log_end(spark)
+        messages = self._file_messages(routed, base)
+        messages.write.mode("append").partitionBy("topic").parquet(self.location)
+        self._record_log_end(spark, base, messages.rdd.getNumPartitions())
+
+    @property
+    def _log_end_path(self) -> str:
+        # Folders starting with '_' are skipped when Spark lists the topic dataset.
+        return f"{self.location}/_log_end"
+
+    def log_end(self, spark: SparkSession) -> int:
+        """The offset the next append to the file transport starts from."""
+        try:
+            ends = spark.read.schema(LOG_END_DDL).parquet(self._log_end_path)
+        except AnalysisException:
+            return 0
+        value = ends.agg(F.max("next_offset")).first()[0]
+        return int(value) if value is not None else 0
 
-    def _file_messages(self, routed: DataFrame) -> DataFrame:
+    def _file_messages(self, routed: DataFrame, base: int) -> DataFrame:
         """Give appended rows a topic partition, an offset and a timestamp, as a broker would.
 
-        The partition is a hash of the key, or of the payload when there is no key; offsets
-        continue after what the partition already holds. Numbering needs one ordered pass
-        per topic partition, which is what a log partition is.
+        The partition is a hash of the key, or of the payload when there is no key. Offsets
+        increase within a partition in append order and may have gaps, as broker offsets
+        may: an append numbers its rows ``base + monotonically_increasing_id()``, a narrow,
+        per-task step with no sort or shuffle.
         """
-        spark = routed.sparkSession
+        part = F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(self.partitions)).cast("int")
         rows = routed.select(
             F.col("topic"), F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
-        ).withColumn("_seq", F.monotonically_increasing_id())
-        part = F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(self.partitions)).cast("int")
-        rows = rows.withColumn("partition", part)
-        try:
-            stored = spark.read.schema(MESSAGE_SCHEMA).parquet(self.location)
-            ends = stored.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_base"))
-        except AnalysisException:
-            ends = spark.createDataFrame([], "topic string, partition int, _base bigint")
-        w = Window.partitionBy("topic", "partition").orderBy("_seq")
-        numbered = rows.join(ends, ["topic", "partition"], "left").withColumn(
-            "offset", F.coalesce(F.col("_base"), F.lit(0)) + F.row_number().over(w) - 1
         )
-        return numbered.select(
+        return rows.select(
             "key",
             "value",
             "topic",
-            "partition",
-            F.col("offset").cast("bigint").alias("offset"),
+            part.alias("partition"),
+            (F.lit(base).cast("bigint") + F.monotonically_increasing_id()).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
 
+    def _record_log_end(self, spark: SparkSession, base: int, tasks: int) -> None:
+        """Move the log end past every offset an append of ``tasks`` tasks can have used:
+        ``monotonically_increasing_id()`` stays below ``tasks << 33``."""
+        spark.createDataFrame([(base + (tasks << 33),)], LOG_END_DDL).write.mode("append").parquet(self._log_end_path)
+
 
 def routed_messages(topic: Column, key: Column, value: Column) -> list[Column]:
     """Columns of a routed message: topic name, key and value as UTF-8 bytes."""
