@@ -177,7 +177,8 @@ def stream_team_distribution(
 
 
 def _flag(c: str, value: str) -> Column:
-    return (F.col(c) == F.lit(value)).cast("bigint")
+    """1 when the column is exactly ``value``, else 0 (null included)."""
+    return F.col(c).eqNullSafe(F.lit(value)).cast("bigint")
 
 
 def report_keys(enriched: DataFrame) -> DataFrame:
