@@ -17,7 +17,10 @@ from ticketlens.operators.offsets import CONSUMER_LAG_SQL, SNAPSHOT_BOUNDS_SQL
 from ticketlens.operators.reports import TOTAL_TICKETS_SQL
 
 
-def test_lag_covers_missing_expired_and_caught_up_positions(spark):
+@pytest.mark.parametrize("broadcast_rows", [offsets.BROADCAST_POSITIONS, 0])
+def test_lag_covers_missing_expired_and_caught_up_positions(spark, monkeypatch, broadcast_rows):
+    # A bound of 0 forces the salted join used for very many groups and partitions.
+    monkeypatch.setattr(offsets, "BROADCAST_POSITIONS", broadcast_rows)
     msgs = messages(spark, ["{}"] * 6, partitions=[0, 0, 0, 1, 1, 1])
     # Offsets 100-102 in partition 0 and 103-105 in partition 1.
     at = datetime(2026, 3, 3)

@@ -357,12 +357,14 @@ def upsert_ticket_state(spark: SparkSession, sf_dir: str, out_dir: str | None =
 
 
 def current_stats_by_type(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.stats_by_type(history.latest_versions(Inputs(spark, sf_dir).enriched(keep=("timestamp",))))
+    latest = history.latest_versions(Inputs(spark, sf_dir).tickets(keep=("timestamp",)), columns=("ticket_id", "type", "priority"))
+    return reports.stats_by_type(latest)
 
 
 def current_team_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     inp = Inputs(spark, sf_dir)
-    return reports.team_distribution(history.latest_versions(inp.enriched(keep=("timestamp",))), inp.teams)
+    latest = history.latest_versions(inp.enriched(keep=("timestamp",)), columns=("ticket_id", "support_team", "priority"))
+    return reports.team_distribution(latest, inp.teams)
 
 
 def ticket_history(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,15 +14,16 @@ STATE_COLUMNS = ("partition", "offset") + ENRICHED_COLUMNS + ("timestamp", "vers
 VERSION_ORDER = ("timestamp", "offset", "partition")
 
 
-def latest_versions(enriched: DataFrame) -> DataFrame:
-    """One row per non-null ticket_id: the enriched row of its latest message and the
-    number of messages carrying the id.
+def latest_versions(enriched: DataFrame, columns: tuple[str, ...] = ENRICHED_COLUMNS) -> DataFrame:
+    """One row per non-null ticket_id: the ``columns`` of its latest message, that
+    message's partition, offset and timestamp, and the number of messages carrying the id.
 
     ``max`` over a struct led by (timestamp, offset, partition) picks the latest message;
     being an ordinary aggregate it is combined per task before the shuffle, so a ticket
-    re-sent many times never gathers its messages in one place. Needs ``timestamp``.
+    re-sent many times never gathers its messages in one place. Pass only the columns a
+    report needs to keep the shuffled struct narrow. Needs ``timestamp``.
     """
-    carried = [c for c in ENRICHED_COLUMNS if c != "ticket_id"]
+    carried = [c for c in columns if c not in ("ticket_id",) + VERSION_ORDER]
     latest = (
         enriched.where(F.col("ticket_id").isNotNull())
         .groupBy("ticket_id")
@@ -31,11 +32,8 @@ def latest_versions(enriched: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("versions"),
         )
     )
-    return latest.select(
-        *[F.col(f"_latest.{c}").alias(c) if c != "ticket_id" else F.col("ticket_id") for c in ("partition", "offset") + ENRICHED_COLUMNS],
-        F.col("_latest.timestamp").alias("timestamp"),
-        "versions",
-    )
+    out = [F.col("ticket_id") if c == "ticket_id" else F.col(f"_latest.{c}").alias(c) for c in ("partition", "offset") + tuple(columns)]
+    return latest.select(*out, F.col("_latest.timestamp").alias("timestamp"), "versions")
 
 
 def ticket_history(tickets: DataFrame) -> DataFrame:

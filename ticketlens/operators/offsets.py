@@ -68,14 +68,40 @@ FROM positions p
 """
 
 
+# Positions (groups times partitions) up to this many rows are broadcast to the scan.
+BROADCAST_POSITIONS = 1_000_000
+# Buckets each topic partition is split into when the positions are too many to broadcast.
+SALT_BUCKETS = 64
+
+
+def pending_counts(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per (group_id, partition) of ``positions``, the messages with offset >= ``_from``.
+
+    Every message meets the positions of its partition. When the positions table is
+    small enough (it grows with groups times partitions, never with messages) it is
+    broadcast and the count runs map-side. Otherwise each partition's messages are spread
+    over SALT_BUCKETS buckets by offset and the positions copied to every bucket, so no
+    topic partition, however large, lands in one task; the bucket counts are summed.
+    """
+    rows = messages.select("partition", "offset")
+    n = positions.limit(BROADCAST_POSITIONS + 1).count()
+    if n <= BROADCAST_POSITIONS:
+        joined = rows.join(F.broadcast(positions), "partition")
+        return joined.groupBy("group_id", "partition").agg(F.count_if(F.col("offset") >= F.col("_from")).alias("pending"))
+    salted = rows.withColumn("_bucket", F.pmod(F.col("offset"), F.lit(SALT_BUCKETS)).cast("int"))
+    copies = positions.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+    per_bucket = salted.join(copies, ["partition", "_bucket"]).groupBy("group_id", "partition", "_bucket").agg(
+        F.count_if(F.col("offset") >= F.col("_from")).alias("pending")
+    )
+    return per_bucket.groupBy("group_id", "partition").agg(F.sum("pending").alias("pending"))
+
+
 def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Per reader group and topic partition: committed position (null if none), end of the
     partition (largest offset + 1) and messages at or above the position still to read.
 
     Group ids are read into a literal list (checked to be small), so every partition gets
-    one row per group without a join; the exact pending count joins the (partition, offset)
-    column pair to the per-group positions, a table of groups times partitions that adaptive
-    execution broadcasts once its measured size is small.
+    one row per group without a join; the exact pending count is :func:`pending_counts`.
     """
     groups = [r.group_id for r in offsets.select("group_id").distinct().limit(MAX_GROUPS + 1).collect()]
     if len(groups) > MAX_GROUPS:
@@ -97,12 +123,7 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     positions = positions.select(
         "group_id", "partition", "committed_offset", (F.col("last_offset") + 1).alias("end_offset"), from_offset.alias("_from")
     )
-    pending = (
-        messages.select("partition", "offset")
-        .join(positions.select("group_id", "partition", "_from"), "partition")
-        .groupBy("group_id", "partition")
-        .agg(F.count_if(F.col("offset") >= F.col("_from")).alias("pending"))
-    )
+    pending = pending_counts(messages, positions.select("group_id", "partition", "_from"))
     return positions.join(pending, ["group_id", "partition"], "left").select(
         "group_id", "partition", "committed_offset", "end_offset", F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending")
     )

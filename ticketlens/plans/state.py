@@ -10,6 +10,8 @@ replay a micro-batch safely.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,19 +59,25 @@ class TicketStateTable:
         """Merge enriched messages (with partition, offset and timestamp); return the version.
 
         A ticket's row is replaced only by a later message (timestamp, then offset, then
-        partition); ``versions`` adds the new messages of the ticket.
+        partition); ``versions`` adds the new messages of the ticket. The messages not yet
+        merged are written once to a staging folder inside the table, so the input is
+        parsed once however many aggregates read it.
         """
         spark = enriched.sparkSession
         v = self.version(spark)
         marks = self.marks(spark)
+        # One row per topic partition: a broadcast bounded by the topic's configuration.
         fresh = (
-            enriched.join(marks, "partition", "left")
+            enriched.join(F.broadcast(marks), "partition", "left")
             .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
             .drop("next_offset")
         )
-        new_marks = fresh.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-        if new_marks.limit(1).count() == 0:
+        staged = f"{self.path}/staging/{uuid.uuid4().hex}"
+        fresh.select(*STATE_COLUMNS[:-1]).write.parquet(staged)
+        fresh = spark.read.parquet(staged)
+        if fresh.isEmpty():
             return v
+        new_marks = fresh.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
         current = self.current(spark)
         incoming = latest_versions(fresh)
         carried = [c for c in ENRICHED_COLUMNS if c != "ticket_id"]
