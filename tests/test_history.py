@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from conftest import T0, messages, rows_by, ticket
-from pyspark.sql import functions as F
 
 from ticketlens.model import MESSAGE_SCHEMA
 from ticketlens.operators import history

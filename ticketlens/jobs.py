@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from ticketlens.functions.text import topic_for_team as topic_name
 from ticketlens.model import (
     ANALYSER_GROUP,
-    ENRICHED_COLUMNS,
     INGEST_TOPIC,
     MESSAGE_ID,
     ROUTER_GROUP,
-    TICKET_FIELDS,
 )
 from ticketlens.operators import history, keywords, offsets, quality, reports
 from ticketlens.operators.enrich import (
@@ -230,14 +228,11 @@ def topic_for_team(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def insights_summary(spark: SparkSession, sf_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The run summary from one scan of the topic: one aggregate gives the type, team and
+    word reports it is built from."""
     enriched = Inputs(spark, sf_dir).enriched()
     as_col: Column | None = F.lit(as_of).cast("timestamp") if as_of else None
-    return reports.insights_summary(
-        reports.stats_by_type(enriched),
-        keywords.top_words(keywords.word_counts(enriched)),
-        reports.stats_by_team(enriched),
-        as_col,
-    )
+    return reports.summary_from_totals(reports.report_totals(reports.report_rows(enriched)), as_col)
 
 
 def report_consistency(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ticketlens.functions.text import iso_timestamp, percent, topic_for_team
+from ticketlens.functions.text import iso_timestamp, keyword_tokens, percent, topic_for_team
 from ticketlens.model import HIGH, INCIDENT, LOW, MEDIUM
+from ticketlens.operators.keywords import top_words
 
 TYPE_STATS_COLUMNS = (
     "type",
@@ -261,3 +262,75 @@ def insights_summary(type_stats: DataFrame, top: DataFrame, team_stats: DataFram
         words_sorted.alias("top_mots_cles"),
         teams_sorted.alias("statistiques_par_equipe"),
     )
+
+
+# The report rows one message adds, as an array type.
+REPORT_ROW_ARRAY = "array<struct<part:string,key:string,high:bigint,medium:bigint,low:bigint>>"
+
+
+def _flag(c: str, value: str) -> Column:
+    """1 when the column is exactly ``value``, else 0 (null included)."""
+    return F.col(c).eqNullSafe(F.lit(value)).cast("bigint")
+
+
+def report_rows(enriched: DataFrame) -> DataFrame:
+    """Every message as the report rows it adds to: one for its type (with its priority
+    flags), one for its team and one per subject word. One aggregate over these rows
+    gives all three reports from a single scan; its partial phase collapses hot types,
+    teams and words inside each task."""
+
+    def row(part: str, key: Column, high: Column, medium: Column, low: Column) -> Column:
+        return F.struct(
+            F.lit(part).alias("part"),
+            key.cast("string").alias("key"),
+            high.alias("high"),
+            medium.alias("medium"),
+            low.alias("low"),
+        )
+
+    zero = F.lit(0).cast("bigint")
+    fixed = F.array(
+        row("type", F.col("type"), _flag("priority", HIGH), _flag("priority", MEDIUM), _flag("priority", LOW)),
+        row("team", F.col("support_team"), zero, zero, zero),
+    )
+    words = F.transform(keyword_tokens("subject"), lambda w: row("word", w, zero, zero, zero))
+    no_words = F.array().cast(REPORT_ROW_ARRAY)
+    return enriched.select(F.inline(F.concat(fixed, F.coalesce(words, no_words))))
+
+
+def report_totals(rows: DataFrame) -> DataFrame:
+    """Per (part, key): messages or occurrences, and the high, medium and low counts."""
+    return rows.groupBy("part", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("high").alias("high"), F.sum("medium").alias("medium"), F.sum("low").alias("low")
+    )
+
+
+def type_stats_from_totals(totals: DataFrame) -> DataFrame:
+    """The type report (:func:`stats_by_type`) from :func:`report_totals`."""
+    return totals.where(F.col("part") == "type").select(
+        F.col("key").alias("type"),
+        F.col("n").alias("nombre_tickets"),
+        F.col("high").alias("tickets_haute_priorite"),
+        F.col("medium").alias("tickets_priorite_moyenne"),
+        F.col("low").alias("tickets_basse_priorite"),
+    )
+
+
+def team_stats_from_totals(totals: DataFrame) -> DataFrame:
+    """The team workload (:func:`stats_by_team`) from :func:`report_totals`."""
+    return totals.where(F.col("part") == "team").select(F.col("key").alias("support_team"), F.col("n").alias("count"))
+
+
+def word_counts_from_totals(totals: DataFrame) -> DataFrame:
+    """Every word's occurrences from :func:`report_totals`."""
+    return totals.where(F.col("part") == "word").select(F.col("key").alias("word"), F.col("n").alias("count"))
+
+
+def summary_from_totals(totals: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """The run summary from the combined report rows of :func:`report_totals`."""
+    return insights_summary(
+        type_stats_from_totals(totals),
+        top_words(word_counts_from_totals(totals)),
+        team_stats_from_totals(totals),
+        as_of,
+    )

@@ -16,12 +16,12 @@ the first start, so set ``spark.sql.shuffle.partitions`` before it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketlens.functions.text import keyword_tokens, topic_for_team
-from ticketlens.model import ENRICHED_COLUMNS, HIGH, INGEST_TOPIC, LOW, MEDIUM, MESSAGE_ID
+from ticketlens.functions.text import topic_for_team
+from ticketlens.model import ENRICHED_COLUMNS, INGEST_TOPIC, MESSAGE_ID
 from ticketlens.operators import keywords, quality, reports
 from ticketlens.operators.enrich import PriorityLevels, TeamRules, enrich
 from ticketlens.operators.messages import encode_enriched, parse_payloads
@@ -33,7 +33,6 @@ from ticketlens.sources.topics import Transport, routed_messages
 AVAILABLE_NOW = {"availableNow": True}
 
 WORD_COUNTS_TABLE = "word_counts"
-REPORT_ROWS = "array<struct<part:string,key:string,high:bigint,medium:bigint,low:bigint>>"
 DISTRIBUTION_TABLE = "team_distribution"
 
 
@@ -176,63 +175,14 @@ def stream_team_distribution(
     )
 
 
-def _flag(c: str, value: str) -> Column:
-    """1 when the column is exactly ``value``, else 0 (null included)."""
-    return F.col(c).eqNullSafe(F.lit(value)).cast("bigint")
-
-
-def report_keys(enriched: DataFrame) -> DataFrame:
-    """Every message as the report rows it adds to: one for its type (with its priority
-    flags), one for its team and one per subject word. One aggregate over these rows
-    keeps all three reports."""
-
-    def row(part: str, key: Column, high: Column, medium: Column, low: Column) -> Column:
-        return F.struct(
-            F.lit(part).alias("part"),
-            key.cast("string").alias("key"),
-            high.alias("high"),
-            medium.alias("medium"),
-            low.alias("low"),
-        )
-
-    zero = F.lit(0).cast("bigint")
-    fixed = F.array(
-        row("type", F.col("type"), _flag("priority", HIGH), _flag("priority", MEDIUM), _flag("priority", LOW)),
-        row("team", F.col("support_team"), zero, zero, zero),
-    )
-    words = F.transform(keyword_tokens("subject"), lambda w: row("word", w, zero, zero, zero))
-    no_words = F.array().cast(REPORT_ROWS)
-    return enriched.select(F.inline(F.concat(fixed, F.coalesce(words, no_words))))
-
-
-def report_totals(keys: DataFrame) -> DataFrame:
-    return keys.groupBy("part", "key").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("high").alias("high"), F.sum("medium").alias("medium"), F.sum("low").alias("low")
-    )
-
-
-def summary_from_totals(totals: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """The run summary from the combined report rows of :func:`report_totals`."""
-    type_stats = totals.where(F.col("part") == "type").select(
-        F.col("key").alias("type"),
-        F.col("n").alias("nombre_tickets"),
-        F.col("high").alias("tickets_haute_priorite"),
-        F.col("medium").alias("tickets_priorite_moyenne"),
-        F.col("low").alias("tickets_basse_priorite"),
-    )
-    team_stats = totals.where(F.col("part") == "team").select(F.col("key").alias("support_team"), F.col("n").alias("count"))
-    words = totals.where(F.col("part") == "word").select(F.col("key").alias("word"), F.col("n").alias("count"))
-    return reports.insights_summary(type_stats, keywords.top_words(words), team_stats, as_of)
-
-
 def stream_insights_summary(
     messages: DataFrame, rules: TeamRules, levels: PriorityLevels, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Rewrite ``insights_summary.json`` under ``out_dir`` after each micro-batch, over all
     messages read; its time is that of the rewrite."""
-    totals = report_totals(report_keys(enrich(messages, rules, levels)))
+    totals = reports.report_totals(reports.report_rows(enrich(messages, rules, levels)))
     return _start_replacing(
-        totals, checkpoint, trigger, lambda current: tables.write_summary(summary_from_totals(current), out_dir)
+        totals, checkpoint, trigger, lambda current: tables.write_summary(reports.summary_from_totals(current), out_dir)
     )
 
 
