@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from ticketlens.functions.text import iso_timestamp, keyword_tokens, percent, topic_for_team
 from ticketlens.model import HIGH, INCIDENT, LOW, MEDIUM
 from ticketlens.operators.keywords import top_words
+from ticketlens.session import shared_dir
 
 TYPE_STATS_COLUMNS = (
     "type",
@@ -47,14 +48,38 @@ def stats_by_type(tickets: DataFrame) -> DataFrame:
     )
 
 
+def number_rows(df: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
+    """Prefix ``df`` with ``name``, 1..n in ``order``, keeping the rows in that order.
+
+    A global sort range-partitions the rows; each row's number is the count of rows in
+    earlier sorted partitions plus its place in its own. Only one count per partition
+    meets the rows (a broadcast of at most one row per partition), so no task ever holds
+    more than its share of the rows, unlike a window without a partition key. The input
+    is checkpointed first (to the session's shared checkpoint folder), so the work that
+    produced it runs once although the numbering reads it twice.
+    """
+    shared_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
+    ranked = df.orderBy(*order).select(
+        F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_seq"), *df.columns
+    )
+    per_part = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = per_part.select(
+        "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_before")
+    )
+    # monotonically_increasing_id() is (partition << 33) + place within the partition.
+    place = F.col("_seq") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    return ranked.join(F.broadcast(before), "_pid").select(
+        (F.col("_before") + place + 1).cast("int").alias(name), *df.columns
+    )
+
+
 def rank_types(type_stats: DataFrame) -> DataFrame:
     """The type report by volume, largest first, with a dense 1..n rank.
 
-    Ties go by type in code-point order, null last. The window has no partition key, but
-    it runs over one row per distinct type value.
+    Ties go by type in code-point order, null last.
     """
-    order = Window.orderBy(F.desc("nombre_tickets"), F.asc_nulls_last("type"))
-    return type_stats.select(F.row_number().over(order).cast("int").alias("rank"), *TYPE_STATS_COLUMNS)
+    return number_rows(type_stats, F.desc("nombre_tickets"), F.asc_nulls_last("type")).select("rank", *TYPE_STATS_COLUMNS)
 
 
 def stats_by_team(enriched: DataFrame) -> DataFrame:
@@ -64,8 +89,7 @@ def stats_by_team(enriched: DataFrame) -> DataFrame:
 
 def rank_teams(team_stats: DataFrame) -> DataFrame:
     """The team workload by count, largest first, ties by label, with a 1..n rank."""
-    order = Window.orderBy(F.desc("count"), F.asc("support_team"))
-    return team_stats.select(F.row_number().over(order).cast("int").alias("rank"), "support_team", "count")
+    return number_rows(team_stats, F.desc("count"), F.asc("support_team")).select("rank", "support_team", "count")
 
 
 def high_priority_share(tickets: DataFrame) -> DataFrame:
