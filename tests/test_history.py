@@ -98,3 +98,34 @@ def test_unknown_values_profile(spark):
     bad = messages(spark, [None, "", "junk", "{}", '{"Type": "x"}', V1])
     reasons = {r.offset: r.reason for r in quarantine(bad).collect()}
     assert reasons == {100: "null_payload", 101: "empty_payload", 102: "no_ticket_fields", 103: "no_ticket_fields", 104: "no_ticket_fields"}
+
+
+def test_history_of_a_hot_ticket_matches_brute_force(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    rng = random.Random(5)
+    t0 = datetime(2026, 3, 2)
+    rows = []
+    for i in range(3000):
+        # One ticket carries about 40% of the messages, so it spans several sorted partitions.
+        tid = "HOT" if rng.random() < 0.4 else (None if rng.random() < 0.05 else f"t{rng.randint(0, 200)}")
+        rows.append((rng.randint(0, 3), i, tid, t0 + timedelta(seconds=rng.randint(0, 900)), rng.choice(["a", "b", None]), rng.choice(["x", None])))
+    df = spark.createDataFrame(rows, "partition int, offset long, ticket_id string, timestamp timestamp, type string, priority string")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = {(r.partition, r.offset): (r.version, r.changed) for r in history.ticket_history(df.repartition(5)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    expected = {}
+    by_id = {}
+    for r in rows:
+        if r[2] is not None:
+            by_id.setdefault(r[2], []).append(r)
+    for versions in by_id.values():
+        versions.sort(key=lambda r: (r[3], r[1], r[0]))
+        for n, r in enumerate(versions):
+            prev = versions[n - 1] if n else None
+            expected[(r[0], r[1])] = (n + 1, prev is not None and (prev[4], prev[5]) != (r[4], r[5]))
+    assert got == expected

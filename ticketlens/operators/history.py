@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ticketlens.model import ENRICHED_COLUMNS, MESSAGE_ID
+from ticketlens.session import shared_dir
 
 STATE_COLUMNS = ("partition", "offset") + ENRICHED_COLUMNS + ("timestamp", "versions")
 
@@ -37,23 +38,62 @@ def latest_versions(enriched: DataFrame, columns: tuple[str, ...] = ENRICHED_COL
 
 
 def ticket_history(tickets: DataFrame) -> DataFrame:
-    """Every message with a ticket_id, numbered from 1 per id in arrival order, with
-    ``changed`` true when type or priority differs from the previous version."""
-    w = Window.partitionBy("ticket_id").orderBy(*VERSION_ORDER)
-    with_prev = tickets.where(F.col("ticket_id").isNotNull()).select(
+    """Every message with a ticket_id, numbered from 1 per id in arrival order (timestamp,
+    offset, partition), with ``changed`` true when type or priority differs from the
+    previous version (null-safe). Needs ``timestamp``.
+
+    One ticket may carry a large share of all messages, so its versions are never
+    gathered in one task. The messages are range-sorted by (ticket_id, timestamp, offset,
+    partition), which splits a hot ticket over several sorted partitions, and written once
+    to the shared checkpoint folder. Versions are numbered within each (sorted partition,
+    ticket) pair. Only a ticket that opens a sorted partition can have earlier versions
+    in earlier partitions: a small edge table (at most two rows per sorted partition)
+    gives it the count and the last type and priority before it.
+    """
+    shared_dir(tickets.sparkSession)
+    order = ("ticket_id",) + VERSION_ORDER
+    rows = tickets.where(F.col("ticket_id").isNotNull()).select(*MESSAGE_ID, "ticket_id", "timestamp", "type", "priority")
+    placed = (
+        rows.orderBy(*order)
+        .select(F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_seq"), *rows.columns)
+        .checkpoint(eager=True)
+    )
+    per_pair = placed.groupBy("_pid", "ticket_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(F.struct("_seq", "type", "priority")).alias("_last")
+    )
+    ends = placed.groupBy("_pid").agg(F.min("ticket_id").alias("_first"), F.max("ticket_id").alias("_final"))
+    edges = per_pair.join(F.broadcast(ends), "_pid").where(
+        (F.col("ticket_id") == F.col("_first")) | (F.col("ticket_id") == F.col("_final"))
+    )
+    w = Window.partitionBy("ticket_id").orderBy("_pid")
+    carried = edges.select(
+        "_pid",
+        "ticket_id",
+        (F.col("ticket_id") == F.col("_first")).alias("_opens"),
+        F.coalesce(F.sum("_n").over(w) - F.col("_n"), F.lit(0)).alias("_before"),
+        F.lag("_last").over(w).alias("_prev"),
+    )
+    # At most one opening ticket per sorted partition: bounded by the partition count.
+    openers = carried.where("_opens").drop("_opens")
+    in_pair = Window.partitionBy("_pid", "ticket_id").orderBy("_seq")
+    numbered = placed.join(F.broadcast(openers), ["_pid", "ticket_id"], "left").select(
         *MESSAGE_ID,
         "ticket_id",
-        F.row_number().over(w).cast("int").alias("version"),
         "timestamp",
         "type",
         "priority",
-        F.lag("type").over(w).alias("_prev_type"),
-        F.lag("priority").over(w).alias("_prev_priority"),
-    )
-    changed = (F.col("version") > 1) & (
-        ~F.col("type").eqNullSafe(F.col("_prev_type")) | ~F.col("priority").eqNullSafe(F.col("_prev_priority"))
+        "_prev",
+        (F.coalesce(F.col("_before"), F.lit(0)) + F.row_number().over(in_pair)).cast("int").alias("version"),
+        F.lag("_seq").over(in_pair).isNull().alias("_pair_start"),
+        F.lag("type").over(in_pair).alias("_lag_type"),
+        F.lag("priority").over(in_pair).alias("_lag_priority"),
     )
-    return with_prev.select(*MESSAGE_ID, "ticket_id", "version", "timestamp", "type", "priority", changed.alias("changed"))
+    # The previous version: the row before in the same pair, or, for a pair's first row,
+    # the last row of the ticket in the partitions before (none for version 1).
+    prev_type = F.when(F.col("_pair_start"), F.col("_prev.type")).otherwise(F.col("_lag_type"))
+    prev_priority = F.when(F.col("_pair_start"), F.col("_prev.priority")).otherwise(F.col("_lag_priority"))
+    changed = (F.col("version") > 1) & (~F.col("type").eqNullSafe(prev_type) | ~F.col("priority").eqNullSafe(prev_priority))
+    return numbered.select(*MESSAGE_ID, "ticket_id", "version", "timestamp", "type", "priority", changed.alias("changed"))
 
 
 def payload_digest(c: str = "value"):
