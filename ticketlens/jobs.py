@@ -21,7 +21,7 @@ from ticketlens.model import (
     MESSAGE_ID,
     ROUTER_GROUP,
 )
-from ticketlens.operators import history, keywords, offsets, quality, reports
+from ticketlens.operators import history, keywords, offsets, quality, reports, timing
 from ticketlens.operators.enrich import (
     PriorityLevels,
     TeamRules,
@@ -394,3 +394,22 @@ def unknown_category_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     types = sorted({t[1] for t in rules.teams if t[1] is not None})
     priorities = sorted({p for p, _ in levels.levels if p is not None})
     return quality.unknown_category_values(inp.tickets(), types, priorities)
+
+
+# Creation times and volume -----------------------------------------------------------------
+
+
+def ticket_created_at(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return timing.creation_delays(Inputs(spark, sf_dir).tickets(keep=("timestamp",)))
+
+
+def late_tickets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return timing.late_tickets(timing.creation_delays(Inputs(spark, sf_dir).tickets(keep=("timestamp",))))
+
+
+def hourly_ticket_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return timing.hourly_volume(Inputs(spark, sf_dir).enriched(keep=("timestamp",)))
+
+
+def client_ticket_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return timing.client_volume(Inputs(spark, sf_dir).tickets())
