@@ -129,3 +129,16 @@ def test_history_of_a_hot_ticket_matches_brute_force(spark):
             prev = versions[n - 1] if n else None
             expected[(r[0], r[1])] = (n + 1, prev is not None and (prev[4], prev[5]) != (r[4], r[5]))
     assert got == expected
+
+
+def test_escalations_follow_priority_levels(spark):
+    payloads = [
+        ticket(ticket_id="t1", priority="low"),
+        ticket(ticket_id="t1", priority="high"),
+        ticket(ticket_id="t1", priority="medium"),
+        ticket(ticket_id="t2", priority="HIGH"),
+        ticket(ticket_id="t2", priority="medium"),
+    ]
+    versions = history.ticket_versions(parse_payloads(messages(spark, payloads), keep=("timestamp",)))
+    got = [(r.offset, r.from_priority, r.to_priority, r.from_level, r.to_level) for r in history.escalations(versions, PriorityLevels().level_of).collect()]
+    assert sorted(got) == [(101, "low", "high", 1, 3), (104, "HIGH", "medium", 1, 2)]

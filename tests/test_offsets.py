@@ -68,3 +68,19 @@ def test_queries_match_their_sql_in_duckdb(spark, data_dir, name):
         return sorted((tuple(row) for row in rows), key=repr)
 
     assert norm(expected_df) == norm(got)
+
+
+def test_partition_skew_against_the_mean(spark):
+    msgs = messages(spark, ["ab"] * 3 + [None], partitions=[0, 0, 0, 1])
+    got = {r.partition: (r.messages, r.payload_bytes, r.messages_vs_mean, r.bytes_vs_mean) for r in offsets.partition_skew(msgs).collect()}
+    assert got == {0: (3, 6, 1.5, 2.0), 1: (1, 0, 0.5, 0.0)}
+
+
+def test_kafka_transport_options():
+    from ticketlens.sources.topics import Transport
+
+    kafka = Transport.kafka("broker:9092", **{"kafka.security.protocol": "SSL"})
+    opts = kafka.kafka_read_options("client_tickets")
+    assert opts["subscribe"] == "client_tickets" and opts["startingOffsets"] == "earliest" and opts["endingOffsets"] == "latest"
+    assert opts["kafka.bootstrap.servers"] == "broker:9092" and opts["kafka.security.protocol"] == "SSL"
+    assert kafka.kafka_write_options() == {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}

@@ -413,3 +413,13 @@ def hourly_ticket_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def client_ticket_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     return timing.client_volume(Inputs(spark, sf_dir).tickets())
+
+
+def escalated_tickets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Versions of a ticket whose priority level rose from the version before."""
+    inp = Inputs(spark, sf_dir)
+    return history.escalations(history.ticket_versions(inp.tickets(keep=("timestamp",))), inp.levels().level_of)
+
+
+def partition_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return offsets.partition_skew(Inputs(spark, sf_dir).messages)

@@ -40,7 +40,17 @@ def latest_versions(enriched: DataFrame, columns: tuple[str, ...] = ENRICHED_COL
 def ticket_history(tickets: DataFrame) -> DataFrame:
     """Every message with a ticket_id, numbered from 1 per id in arrival order (timestamp,
     offset, partition), with ``changed`` true when type or priority differs from the
-    previous version (null-safe). Needs ``timestamp``.
+    previous version (null-safe). Needs ``timestamp``."""
+    versions = ticket_versions(tickets)
+    changed = (F.col("version") > 1) & (
+        ~F.col("type").eqNullSafe(F.col("prev_type")) | ~F.col("priority").eqNullSafe(F.col("prev_priority"))
+    )
+    return versions.select(*MESSAGE_ID, "ticket_id", "version", "timestamp", "type", "priority", changed.alias("changed"))
+
+
+def ticket_versions(tickets: DataFrame) -> DataFrame:
+    """Every message with a ticket_id, its version number and the type and priority of
+    the version before it (null for version 1). Needs ``timestamp``.
 
     One ticket may carry a large share of all messages, so its versions are never
     gathered in one task. The messages are range-sorted by (ticket_id, timestamp, offset,
@@ -92,8 +102,31 @@ def ticket_history(tickets: DataFrame) -> DataFrame:
     # the last row of the ticket in the partitions before (none for version 1).
     prev_type = F.when(F.col("_pair_start"), F.col("_prev.type")).otherwise(F.col("_lag_type"))
     prev_priority = F.when(F.col("_pair_start"), F.col("_prev.priority")).otherwise(F.col("_lag_priority"))
-    changed = (F.col("version") > 1) & (~F.col("type").eqNullSafe(prev_type) | ~F.col("priority").eqNullSafe(prev_priority))
-    return numbered.select(*MESSAGE_ID, "ticket_id", "version", "timestamp", "type", "priority", changed.alias("changed"))
+    return numbered.select(
+        *MESSAGE_ID,
+        "ticket_id",
+        "version",
+        "timestamp",
+        "type",
+        "priority",
+        prev_type.alias("prev_type"),
+        prev_priority.alias("prev_priority"),
+    )
+
+
+def escalations(versions: DataFrame, level_of) -> DataFrame:
+    """Versions whose priority level is above the previous version's, with both
+    priorities and levels; ``level_of`` maps a priority column to its level."""
+    return versions.where(F.col("version") > 1).select(
+        *MESSAGE_ID,
+        "ticket_id",
+        "version",
+        "timestamp",
+        F.col("prev_priority").alias("from_priority"),
+        F.col("priority").alias("to_priority"),
+        level_of(F.col("prev_priority")).alias("from_level"),
+        level_of(F.col("priority")).alias("to_level"),
+    ).where(F.col("to_level") > F.col("from_level"))
 
 
 def payload_digest(c: str = "value"):

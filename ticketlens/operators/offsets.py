@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # Reader groups and topic partitions are metadata, a few per deployment; larger lists are
 # refused rather than collected.
@@ -68,6 +69,23 @@ FROM positions p
 """
 
 
+def partition_skew(messages: DataFrame) -> DataFrame:
+    """Per topic partition: messages, payload bytes, and each as a multiple of the mean
+    over partitions. The per-partition rows (one per partition, a configuration-sized
+    table) meet their mean through a window over that small table."""
+    per_part = messages.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("bigint").alias("payload_bytes")
+    )
+    everything = Window.partitionBy()
+    return per_part.select(
+        "partition",
+        "messages",
+        "payload_bytes",
+        F.round(F.col("messages") / F.avg("messages").over(everything), 3).alias("messages_vs_mean"),
+        F.round(F.try_divide(F.col("payload_bytes"), F.avg("payload_bytes").over(everything)), 3).alias("bytes_vs_mean"),
+    )
+
+
 # Positions (groups times partitions) up to this many rows are broadcast to the scan.
 BROADCAST_POSITIONS = 1_000_000
 # Buckets each topic partition is split into when the positions are too many to broadcast.
