@@ -37,7 +37,7 @@ from ticketlens.operators.messages import encode_enriched, encode_ticket, parse_
 from ticketlens.plans import analyzer
 from ticketlens.plans.resume import resume_ingest, resume_route
 from ticketlens.plans.state import TicketStateTable
-from ticketlens.session import run_dir
+from ticketlens.session import run_dir, shared_dir
 from ticketlens.sources import jsonlines, tables
 from ticketlens.sources.offset_store import OffsetStore
 from ticketlens.sources.synthetic import generate_tickets
@@ -229,10 +229,13 @@ def topic_for_team(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def insights_summary(spark: SparkSession, sf_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The run summary from one scan of the topic: one aggregate gives the type, team and
-    word reports it is built from."""
+    word reports it is built from. Its rows (one per distinct type, team and word) are
+    checkpointed to the shared folder, so the three reports read them, not the topic."""
+    shared_dir(spark)
     enriched = Inputs(spark, sf_dir).enriched()
+    totals = reports.report_totals(reports.report_rows(enriched)).checkpoint(eager=True)
     as_col: Column | None = F.lit(as_of).cast("timestamp") if as_of else None
-    return reports.summary_from_totals(reports.report_totals(reports.report_rows(enriched)), as_col)
+    return reports.summary_from_totals(totals, as_col)
 
 
 def report_consistency(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
