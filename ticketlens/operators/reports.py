@@ -298,8 +298,8 @@ def _flag(c: str, value: str) -> Column:
 
 
 def report_rows(enriched: DataFrame) -> DataFrame:
-    """Every message as the report rows it adds to: one for its type (with its priority
-    flags), one for its team and one per subject word. One aggregate over these rows
+    """Every message as the report rows it adds to: one for its type and one for its team
+    (each with its priority flags), and one per subject word. One aggregate over these rows
     gives all three reports from a single scan; its partial phase collapses hot types,
     teams and words inside each task."""
 
@@ -315,7 +315,7 @@ def report_rows(enriched: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     fixed = F.array(
         row("type", F.col("type"), _flag("priority", HIGH), _flag("priority", MEDIUM), _flag("priority", LOW)),
-        row("team", F.col("support_team"), zero, zero, zero),
+        row("team", F.col("support_team"), _flag("priority", HIGH), _flag("priority", MEDIUM), _flag("priority", LOW)),
     )
     words = F.transform(keyword_tokens("subject"), lambda w: row("word", w, zero, zero, zero))
     no_words = F.array().cast(REPORT_ROW_ARRAY)
@@ -345,6 +345,13 @@ def team_stats_from_totals(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("part") == "team").select(F.col("key").alias("support_team"), F.col("n").alias("count"))
 
 
+def team_counts_from_totals(totals: DataFrame) -> DataFrame:
+    """Per assigned team, messages and high, medium, low counts (:func:`team_counts`)."""
+    return totals.where(F.col("part") == "team").select(
+        F.col("key").alias("support_team"), F.col("n").alias("count"), "high", "medium", "low"
+    )
+
+
 def word_counts_from_totals(totals: DataFrame) -> DataFrame:
     """Every word's occurrences from :func:`report_totals`."""
     return totals.where(F.col("part") == "word").select(F.col("key").alias("word"), F.col("n").alias("count"))
