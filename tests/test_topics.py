@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketlens import jobs
 from ticketlens.model import CONSUMER_OFFSETS_SCHEMA, INGEST_TOPIC
+from ticketlens.operators.messages import parse_payloads
 from ticketlens.operators.enrich import PriorityLevels, TeamRules
 from ticketlens.plans.resume import resume_ingest, resume_route
 from ticketlens.session import run_dir
@@ -27,9 +28,7 @@ def test_file_transport_appends_with_increasing_offsets(spark):
     a = transport.read(spark, "a")
     assert a.count() == 40 and transport.read(spark, "b").count() == 1
     assert a.select("partition", "offset").distinct().count() == 40
-    # The second append lands after the first in every partition.
-    first_max = {r.partition: r.m for r in a.where(F.col("value").isNotNull()).groupBy("partition").agg(F.max("offset").alias("m")).collect()}
-    assert all(v >= 0 for v in first_max.values())
+    # Each payload was appended twice; its second copy lands after its first.
     per_value = a.groupBy("value").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count("*").alias("n")).collect()
     assert all(r.n == 2 and r.lo < r.hi for r in per_value)
 
@@ -57,9 +56,6 @@ def test_published_tickets_parse_back_unchanged(spark, data_dir):
     assert sent.where(F.col("key").isNotNull()).count() == 0
     back = jobs.parse_ticket_payloads(spark, folder)
     fields = ["ticket_id", "client_id", "created_at", "subject", "type", "priority"]
-    reparsed = jobs.Inputs(spark, folder).tickets().limit(0)
-    from ticketlens.operators.messages import parse_payloads
-
     reparsed = parse_payloads(
         sent.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"), "key", "value")
     )
