@@ -64,8 +64,8 @@ def token_pieces(docs: DataFrame, spec: str, capacity: int = 2048, key: str = "d
         machine = transducer(spec)
         for batch in batches:
             rows = []
-            for k, t in zip(batch["k"], batch["t"].fillna("")):
-                ids = np.append(machine.ids(t), np.array([END_ID], "<u4"))
+            for k, ids in zip(batch["k"], machine.encode(batch["t"].fillna("").tolist())):
+                ids = np.append(ids, np.array([END_ID], "<u4"))
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     rows.append((k, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), *([piece.astype(np.int32)] if with_ids else [])))

@@ -45,12 +45,13 @@ class ChunkMap:
     tail: str | None = None
 
 
-def chunk_map(text: str, machine: WordTransducer) -> ChunkMap:
-    first = next((i for i, c in enumerate(text) if c in SPACES), None)
+def chunk_parts(text: str) -> tuple[str, str, str | None]:
+    """A chunk's text before its first white space, from there to its last, and after that."""
+    first = min((i for i in map(text.find, SPACES) if i >= 0), default=None)
     if first is None:
-        return ChunkMap(text)
+        return text, "", None
     last = max(map(text.rfind, SPACES))
-    return ChunkMap(text[:first], machine.count(text[first:last]), text[last + 1 :])
+    return text[:first], text[first:last], text[last + 1 :]
 
 
 def compose(a: ChunkMap, b: ChunkMap, machine: WordTransducer) -> ChunkMap:
@@ -59,7 +60,7 @@ def compose(a: ChunkMap, b: ChunkMap, machine: WordTransducer) -> ChunkMap:
         return ChunkMap(a.head + b.head, b.count, b.tail)
     if b.tail is None:
         return ChunkMap(a.head, a.count, a.tail + b.head)
-    return ChunkMap(a.head, a.count + machine.count(a.tail + b.head) + b.count, b.tail)
+    return ChunkMap(a.head, a.count + machine.count([a.tail + b.head])[0] + b.count, b.tail)
 
 
 def scan(maps: list[ChunkMap], machine: WordTransducer) -> list[ChunkMap]:
@@ -70,11 +71,14 @@ def scan(maps: list[ChunkMap], machine: WordTransducer) -> list[ChunkMap]:
     return [maps[0], *(pairs[i // 2] if i % 2 else compose(pairs[i // 2 - 1], maps[i], machine) for i in range(1, len(maps)))]
 
 
-def count_text(text: str, machine: WordTransducer, chunk: int = CHUNK) -> int:
-    if len(text) <= chunk:
-        return machine.count(text)
-    whole = scan([chunk_map(text[i : i + chunk], machine) for i in range(0, len(text), chunk)], machine)[-1]
-    return whole.count + machine.count(whole.head) + machine.count(whole.tail or "")
+def count_texts(texts: list[str], machine: WordTransducer, chunk: int = CHUNK) -> list[int]:
+    """The tokens of each text. All chunks of all texts are counted together, then the chunk maps of
+    each text are composed."""
+    parts = [[chunk_parts(t[i : i + chunk]) for i in range(0, len(t), chunk)] for t in texts]
+    counts = iter(machine.count([inner for p in parts for _, inner, _ in p]))
+    wholes = [scan([ChunkMap(head, next(counts), tail) for head, _, tail in p], machine)[-1:] for p in parts]
+    ends = iter(machine.count([f"{w.head} {w.tail or ''}" for whole in wholes for w in whole]))
+    return [sum(w.count + next(ends) for w in whole) for whole in wholes]
 
 
 def count_tokens(docs: DataFrame, spec: str, limit: int = 2048, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -88,8 +92,7 @@ def count_tokens(docs: DataFrame, spec: str, limit: int = 2048, key: str = "doc_
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         machine = transducer(spec)
         for batch in batches:
-            texts = batch.pop("t").fillna("")
-            batch["n_tokens"] = [count_text(t, machine) for t in texts]
+            batch["n_tokens"] = count_texts(batch.pop("t").fillna("").tolist(), machine)
             yield batch
 
     source = docs.select(docs[key].alias("k"), docs[text].alias("t")).selectExpr("k", "coalesce(octet_length(t), 0L) n_bytes", "t")

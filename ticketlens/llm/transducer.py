@@ -12,11 +12,12 @@ a longer token swallows earlier ones), so running the transducer counts without
 from __future__ import annotations
 
 import json
-import struct
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: The byte at each position of the byte-level alphabet: printable bytes stand for themselves, the
@@ -25,28 +26,15 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_OF = {chr(b): b for b in _PRINTABLE} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
-class _Row(dict):
-    """The transitions of one state; a missing one is compiled when first read."""
-
-    __slots__ = ("owner", "state")
-
-    def __init__(self, owner: WordTransducer, state: tuple):
-        self.owner, self.state = owner, state
-
-    def __missing__(self, byte: int) -> tuple:
-        self[byte] = found = self.owner.compile(self.state, byte)
-        return found
-
-
 class WordTransducer:
     """Token counts and ids of text under a word-level BPE tokenizer file.
 
     `spec` is the JSON text of a tokenizer with a lower-casing normaliser, a split pattern and an
-    end-of-word suffix. At most `max_words` words keep their result, and the compiled states are
-    dropped and rebuilt beyond `max_states`, so memory is bounded whatever the text.
+    end-of-word suffix. Compiled states are dropped and rebuilt once there are more than
+    `max_states`, so memory is bounded whatever the text.
     """
 
-    def __init__(self, spec: str, max_words: int = 200_000, max_states: int = 120_000):
+    def __init__(self, spec: str, max_states: int = 150_000):
         tokenizer = json.loads(spec)
         model = tokenizer["model"]
         self.suffix = model["end_of_word_suffix"]
@@ -54,31 +42,42 @@ class WordTransducer:
             raise ValueError("a word-level tokenizer with lower-casing and an end-of-word suffix is needed")
         self.max_states = max_states
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(model["merges"])}
-        self.plain: dict[bytes, tuple[bytes, str]] = {}
-        self.final: dict[bytes, tuple[bytes, str]] = {}
+        self.plain: dict[bytes, tuple[int, str]] = {}
+        self.final: dict[bytes, tuple[int, str]] = {}
         for text, number in model["vocab"].items():
             ends = text.endswith(self.suffix)
             body = text.removesuffix(self.suffix) if ends else text
             if body and all(c in _BYTE_OF for c in body):
-                (self.final if ends else self.plain)[bytes(_BYTE_OF[c] for c in body)] = (struct.pack("<I", number), text)
+                (self.final if ends else self.plain)[bytes(_BYTE_OF[c] for c in body)] = (number, text)
         self.prefixes = {t[:k] for v in (self.plain, self.final) for t in v for k in range(len(t) + 1)}
         self.longest = max(map(len, self.prefixes))
         self.special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.split = regex.compile(tokenizer["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.counts = _Words(self, self.count_word, sum, max_words)
-        self.encoded = _Words(self, self.word_ids, b"".join, max_words)
         self.reset()
 
     def reset(self) -> None:
-        self.rows: dict[tuple, _Row] = {}
-        self.start = self._row((b"", ((None, 0),)))
-
-    def _row(self, state: tuple) -> _Row:
-        if state not in self.rows:
-            self.rows[state] = _Row(self, state)
-        return self.rows[state]
+        """Forgets every compiled state but the start."""
+        self.states: list[tuple] = []
+        self.numbers: dict[tuple, int] = {}
+        # table[byte, state] is the transition's row in `steps`, 0 where none is compiled yet. The
+        # last byte of a word has its own rows, from 256 on.
+        self.table = np.zeros((512, 1 << 16), np.int32)
+        self.steps = np.zeros((1 << 16, 4), np.int32)
+        self.used = 1
+        self._number((b"", ((None, 0),)))
+
+    def _number(self, state: tuple) -> int:
+        if state not in self.numbers:
+            self.numbers[state] = len(self.states)
+            self.states.append(state)
+            if len(self.states) > self.table.shape[1]:
+                wider = np.zeros((512, 2 * self.table.shape[1]), np.int32)
+                for row in np.flatnonzero(self.table.any(axis=1)):
+                    wider[row, : self.table.shape[1]] = self.table[row]
+                self.table = wider
+        return self.numbers[state]
 
     def _encodes(self, left: str, right: str) -> bool:
         """Whether merging the text of the two tokens gives back just these two."""
@@ -104,10 +103,10 @@ class WordTransducer:
             parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]]
         return parts
 
-    def compile(self, state: tuple, byte: int) -> tuple:
-        """The transition of `state` on a byte below 256, or on 256 + the last byte of a word:
-        (next row, change of the count, id and length of the last token)."""
-        text, past = state
+    def _compile(self, state: int, byte: int) -> None:
+        """Adds the transition of a state on a byte below 256, or on 256 + the last byte of a word:
+        next state, change in the number of tokens, id and length of the last token."""
+        text, past = self.states[state]
         ends = byte >= 256
         text += bytes([byte & 255])
         vocabulary = self.final if ends else self.plain
@@ -121,71 +120,109 @@ class WordTransducer:
                 break
         else:
             raise ValueError(f"no token ends {text!r}")
-        change = count + 1
-        if ends:
-            return self.start, change, number, size
-        keep = next(k for k in range(min(len(text), self.longest), -1, -1) if text[len(text) - k :] in self.prefixes)
-        following = ((token, 0), *((t, c - change) for t, c in past))[: keep + 1]
-        return self._row((text[len(text) - keep :], following)), change, number, size
-
-    def count_word(self, word: bytes) -> int:
-        """The number of tokens of one word of the split pattern, by running the transducer."""
-        row, total = self.start, 0
-        for byte in word[:-1]:
-            row, change, _, _ = row[byte]
-            total += change
-        return total + row[256 + word[-1]][1]
-
-    def word_ids(self, word: bytes) -> bytes:
-        """The ids of one word, four bytes each: the last token of every prefix is read off the
-        transitions, then followed back from the end."""
-        row, last = self.start, []
-        for byte in word[:-1]:
-            step = row[byte]
-            row = step[0]
-            last.append(step)
-        step = row[256 + word[-1]]
-        out, at = step[2], len(word) - step[3]
-        while at:
-            step = last[at - 1]
-            out = step[2] + out
-            at -= step[3]
-        return out
-
-    def parts(self, text: str) -> list[str | int]:
-        """The text as the vocabulary's rules see it: stretches in normal form and lower case,
-        and the ids of special strings between them."""
-        if self.cut is None or self.cut.search(text) is None:
-            return [self._normal(text)]
-        return [self.special[p] if p in self.special else self._normal(p) for p in self.cut.split(text)]
+        change, following = count + 1, 0
+        if not ends:
+            keep = next(k for k in range(min(len(text), self.longest), -1, -1) if text[len(text) - k :] in self.prefixes)
+            following = self._number((text[len(text) - keep :], ((token, 0), *((t, c - change) for t, c in past))[: keep + 1]))
+        if self.used == len(self.steps):
+            self.steps = np.concatenate([self.steps, np.zeros_like(self.steps)])
+        self.steps[self.used] = following, change, number, size
+        self.table[byte, state] = self.used
+        self.used += 1
+
+    def run(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of tokens of each word of the split pattern, and all their ids in order.
+
+        All words take their first byte together, then their second, and so on.
+        """
+        if len(self.states) > self.max_states:
+            self.reset()
+        data = np.frombuffer(b"".join(words), np.uint8)
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        start = np.cumsum(size) - size
+        order = np.argsort(-size, kind="stable")
+        begin, length = start[order], size[order]
+        taken = np.zeros(len(data), np.int32)
+        state = np.zeros(len(words), np.int64)
+        for j in range(int(size.max(initial=0))):
+            n = int(np.searchsorted(-length, -j))
+            at = begin[:n] + j
+            byte = data[at] + 256 * (length[:n] == j + 1)
+            step = self.table[byte, state[:n]]
+            if (new := step == 0).any():
+                for pair in np.unique(byte[new] << 32 | state[:n][new]):
+                    self._compile(int(pair & 0xFFFFFFFF), int(pair >> 32))
+                step = self.table[byte, state[:n]]
+            taken[at] = step
+            state = self.steps[step, 0].astype(np.int64)
+        changes = np.concatenate([[0], np.cumsum(self.steps[taken, 1], dtype=np.int64)])
+        counts = changes[start + size] - changes[start]
+        # The last token of the whole word, then the last one of what stands before it, and so on.
+        ids = np.empty(counts.sum(), "<u4")
+        first = np.cumsum(counts) - counts
+        at, place = start + size - 1, first + counts - 1
+        while len(at):
+            step = taken[at]
+            ids[place] = self.steps[step, 2]
+            at, place = at - self.steps[step, 3], place - 1
+            left = place >= first
+            at, place, first = at[left], place[left], first[left]
+        return counts, ids
 
     def _normal(self, text: str) -> str:
-        # A capital sigma is lowered by itself, without regard to its place in the word.
-        return (text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")).lower()
-
-    def count(self, text: str) -> int:
-        """Tokens of a text; exact for any text, also without white space."""
-        return sum(1 if isinstance(p, int) else sum(map(self.counts.__getitem__, p.replace("\n", " ").split(" "))) for p in self.parts(text))
-
-    def ids(self, text: str) -> np.ndarray:
-        """Token ids of a text, as unsigned 32-bit little-endian numbers."""
-        found = [struct.pack("<I", p) if isinstance(p, int) else b"".join(map(self.encoded.__getitem__, p.replace("\n", " ").split(" "))) for p in self.parts(text)]
-        return np.frombuffer(b"".join(found), "<u4")
-
-
-class _Words(dict):
-    """What `work` gives for each word between spaces; the first `most` words are kept."""
-
-    __slots__ = ("owner", "work", "most", "total")
-
-    def __init__(self, owner: WordTransducer, work: Callable, total: Callable, most: int):
-        self.owner, self.work, self.total, self.most = owner, work, total, most
-
-    def __missing__(self, word: str):
-        if len(self.owner.rows) > self.owner.max_states:
-            self.owner.reset()
-        work = self.work
-        found = self.total([work(w.encode()) for w in self.owner.split.findall(word)])
-        if len(self) < self.most and len(word) < 64:
-            self[word] = found
-        return found
+        """The text as the rules see it. A capital sigma is lowered by itself, without regard to its
+        place in the word."""
+        return (text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")).lower().replace("\n", " ")
+
+    def _pieces(self, word: str) -> Sequence[str]:
+        """The split pattern's words in what stands between two spaces; mostly letters alone, or
+        letters and one mark."""
+        if word.isalpha():
+            return (word,)
+        if word[-1:] in (",", ".", "!", "?") and word[:-1].isalpha():
+            return word[:-1], word[-1]
+        return self.split.findall(word)
+
+    def _with_special(self, text: str) -> np.ndarray:
+        """The ids of a text that holds special strings, each of which is one id."""
+        return np.concatenate([np.array([self.special[p]], "<u4") if p in self.special else self.run([w.encode() for w in self.split.findall(self._normal(p))])[1] for p in self.cut.split(text)])
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text, as unsigned 32-bit little-endian numbers.
+
+        Texts are taken in blocks of some megabytes, so memory follows the block or the longest
+        text, and each distinct word of a block is looked up once.
+        """
+        for block in blocks(texts):
+            apart = {i: self._with_special(t) for i, t in enumerate(block) if "<|" in t and self.cut and self.cut.search(t)}
+            lists = pc.split_pattern(pa.array(["" if i in apart else self._normal(t) for i, t in enumerate(block)], pa.large_string()), " ")
+            words = lists.flatten().dictionary_encode()
+            found = list(map(self._pieces, words.dictionary.to_numpy(zero_copy_only=False)))
+            counts, distinct = self.run([w.encode() for f in found for w in f])
+            ends = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], np.cumsum(list(map(len, found)), dtype=np.int64)])]
+            begin, size = ends[:-1], np.diff(ends)
+            word = words.indices.to_numpy()
+            sizes = size[word]
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            # The ids of every word in turn, gathered from those of the distinct words.
+            ids = distinct[np.repeat(begin[word] - ends[:-1], sizes) + np.arange(ends[-1])]
+            bounds = ends[lists.offsets.to_numpy()]
+            for i in range(len(block)):
+                yield apart[i] if i in apart else ids[bounds[i] : bounds[i + 1]]
+
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each text."""
+        return [len(ids) for ids in self.encode(texts)]
+
+
+def blocks(texts: list[str], chars: int = 4_000_000) -> Iterator[list[str]]:
+    """The texts in order, in runs of about so many characters."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text)
+        size += len(text)
+        if size >= chars:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
