@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.llm import packing, tokens
+from ticketlens.llm import packing, quality, simhash, tokens
 from ticketlens.llm.tables import table
 
 
@@ -31,7 +31,8 @@ def extract_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def link_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Fingerprint and near-duplicate class of every document: three-word shingles, three bits."""
+    return simhash.link_documents(table(spark, sf_dir, "documents"), shingle=3, radius=3)
 
 
 def find_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,7 +40,9 @@ def find_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """The quality ledger of every document with the verdicts of the base and the current policy."""
+    entries = quality.ledger(table(spark, sf_dir, "documents"))
+    return entries.select("*", (~quality.passes("base")).alias("base_failed"), (quality.passes("base") & quality.passes("v1")).alias("kept"))
 
 
 def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
