@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.llm import packing, quality, simhash, tokens
+from ticketlens.llm import packing, quality, secrets, simhash, templates, tokens
 from ticketlens.llm.tables import table
 
 
@@ -23,7 +23,9 @@ def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Secrets of every document: known forms, and strings that character models hold for random."""
+    docs = table(spark, sf_dir, "documents")
+    return secrets.scan(docs, secrets.train(secrets.labelled_samples(docs)))
 
 
 def extract_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,7 +38,8 @@ def link_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def find_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """The documents that hold a benchmark question, as it is or with other numbers and names."""
+    return templates.find_leaks(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
 
 
 def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
