@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.llm import packing, quality, secrets, simhash, templates, tokens
+from ticketlens.llm import packing, passages, quality, secrets, simhash, templates, tokens
 from ticketlens.llm.tables import table
 
 
@@ -49,7 +49,8 @@ def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """What is left of every document without the passages of 35 words that occur elsewhere."""
+    return passages.remove_repeats(table(spark, sf_dir, "documents"))
 
 
 def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
