@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticketlens.llm import packing, passages, quality, secrets, simhash, templates, tokens
+from ticketlens.llm import packing, pages, passages, quality, secrets, simhash, templates, tokens, warc
 from ticketlens.llm.tables import table
+from ticketlens.session import run_dir
 
 
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -19,7 +21,12 @@ def count_document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Every page written to web archives and read back: type, length and digest of its record."""
+    path = run_dir(spark, "archives")
+    warc.write_archives(table(spark, sf_dir, "pages"), path)
+    number = lambda column: F.regexp_extract(column, r"^<urn:page:(\d+|-\d+)>$", 1).try_cast("long")
+    records = warc.read_archives(spark, path)
+    return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "url", "reason")
 
 
 def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,7 +36,8 @@ def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def extract_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """The main text of every page, without menus, adverts and what its site repeats."""
+    return pages.extract(table(spark, sf_dir, "pages"))
 
 
 def link_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
