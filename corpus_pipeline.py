@@ -1,12 +1,53 @@
-"""The corpus pipeline: raw documents in, packed training sequences out."""
+"""The corpus pipeline: raw documents in, packed training sequences out.
+
+Each stage takes what its predecessor kept and its decisions take effect. All but the last return the
+columns of documents.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ticketlens.llm import packing, privacy, quality, simhash, templates, tokens
 from ticketlens.llm.tables import parked, table
 
-STAGES: list = []
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that pass the current quality policy."""
+    entries = quality.ledger(docs, keep=tuple(docs.columns))
+    return entries.where(quality.passes("base") & quality.passes("v1")).select(docs.columns)
+
+
+def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each near-duplicate class."""
+    return simhash.keep_one_of_each(docs, shingle=3, radius=3)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no benchmark question, also not with other numbers or names."""
+    leaks = templates.find_leaks(docs, table(spark, sf_dir, "benchmark")).select("text_hash").distinct()
+    return docs.join(leaks, F.xxhash64("text") == F.col("text_hash"), "left_anti")
+
+
+def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with personal data replaced by its kind and n_chars brought up to date."""
+    clean = privacy.redact(docs, privacy.train_tagger(privacy.ordinary_words(docs)))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents' tokens, packed into sequences of at most 2048."""
+    return packing.pack(packing.token_pieces(docs, tokens.read_spec()))
+
+
+STAGES = [
+    ("quality rules", keep_good_quality),
+    ("near duplicates", keep_one_of_copies),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("personal data", redact_personal_data),
+    ("packing", pack_sequences),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

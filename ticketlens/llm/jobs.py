@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import packing, pages, passages, quality, secrets, simhash, templates, tokens, warc
+from ticketlens.llm import packing, pages, passages, privacy, quality, secrets, simhash, templates, tokens, warc
 from ticketlens.llm.tables import table
 from ticketlens.session import run_dir
 
@@ -62,4 +62,6 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Personal data of every document: known forms, and what a trained tagger adds."""
+    docs = table(spark, sf_dir, "documents")
+    return privacy.find_personal_data(docs, privacy.train_tagger(privacy.ordinary_words(docs)))

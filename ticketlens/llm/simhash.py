@@ -168,3 +168,14 @@ def link_documents(docs: DataFrame, shingle: int = 3, radius: int = 3, key: str
     lowest = named.groupBy("class").agg(F.min("k").alias("component_id"))
     labels = named.join(lowest, "class").select("fp", "component_id")
     return stored.join(labels, "fp").select(F.col("k").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """The rows of `docs` without near duplicates: of each class that `link_documents` finds, one row.
+
+    Rows are told apart by their place, so null and repeated keys do no harm; for that they are stored
+    with their numbers first.
+    """
+    numbered = parked(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    kept = link_documents(numbered, shingle, radius, key="_row").where("_row = component_id").select("_row")
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)

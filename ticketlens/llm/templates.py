@@ -58,7 +58,8 @@ def question_windows(benchmark: DataFrame, item: str = "item_id", text: str = "t
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that hold a benchmark question: key, item_id, `covered` (the share of the
-    question's windows found) and `exact`, false where placeholders are filled otherwise.
+    question's windows found), `exact`, false where placeholders are filled otherwise, and `text_hash`,
+    the document text's xxhash64.
 
     Windows count along an alignment of question and document in which each value of the question
     always stands against the same value of the document. Null texts, and questions shorter than a
@@ -90,4 +91,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     )
     exact = F.forall("slots", lambda s: s["asked"] == s["got"])
     share = F.size(F.array_distinct(F.flatten(F.collect_list("ats")))) / F.col("n_windows")
-    return aligned.groupBy("k", "t", "item", "n_windows").agg(share.alias("covered"), F.bool_and(exact).alias("exact")).where(F.col("covered") >= COVERED).select(F.col("k").alias(key), F.col("item").alias("item_id"), "covered", "exact")
+    return aligned.groupBy("k", "t", "item", "n_windows").agg(share.alias("covered"), F.bool_and(exact).alias("exact")).where(F.col("covered") >= COVERED).select(F.col("k").alias(key), F.col("item").alias("item_id"), "covered", "exact", F.col("t").alias("text_hash"))
