@@ -145,10 +145,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wit
     key_type = docs.schema[key].dataType.simpleString()
     source = _source(docs, key, text)
     shipped = parked(_shipped(source, repeated_marks(docs, text), key_type), "super-k-mers")
+    # Stored first, so that the join below shuffles both sides anew and a string found in very many
+    # documents can be split over tasks.
+    masks = parked(repeated_windows(shipped), "masks")
     # A text's marked runs are no more than its words.
     found = (
         shipped.select("k", "t", "first", "m", F.xxhash64("packed").alias("string"))
-        .join(repeated_windows(shipped), ["m", "string"])
+        .join(masks, ["m", "string"])
         .groupBy("k", "t")
         .agg(F.sort_array(F.collect_set(F.struct("first", "mask"))).alias("found"))
         .select(F.col("k").alias("fk"), F.col("t").alias("ft"), F.col("found.first").alias("first"), F.col("found.mask").alias("mask"))
