@@ -21,8 +21,9 @@ KINDS = (
 #: Strings long enough to be judged by the character models.
 CANDIDATE, LEAST = r"[A-Za-z0-9+/_=-]+", 20
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: Rows of the bounded training sample: random strings, and documents whose words are ordinary.
-RANDOM_STRINGS, SAMPLE_DOCUMENTS = 5_000, 2_000
+#: The bounded training sample: random strings, and the documents and characters of each whose words
+#: are ordinary.
+RANDOM_STRINGS, SAMPLE_DOCUMENTS, SAMPLE_CHARS = 5_000, 200, 2_000
 #: Mean log-likelihood ratio per character pair from which a string counts as random.
 THRESHOLD = 0.5
 
@@ -69,8 +70,10 @@ def train(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
 def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
     """Training strings: digests in hexadecimal and base 64 are random, words of the first
     SAMPLE_DOCUMENTS documents, alone and joined as identifiers, are ordinary."""
-    drawn = docs.sparkSession.range(RANDOM_STRINGS).select(F.explode(F.expr("array(sha1(cast(id as string)), base64(unhex(sha2(cast(id as string), 256))))")).alias("value"), F.lit(True).alias("random"))
-    words = docs.select(text).limit(SAMPLE_DOCUMENTS).select(F.regexp_extract_all(text, F.lit("[A-Za-z]{3,}"), F.lit(0)).alias("w"))
+    spark = docs.sparkSession
+    drawn = spark.range(RANDOM_STRINGS).select(F.explode(F.expr("array(sha1(cast(id as string)), base64(unhex(sha2(cast(id as string), 256))))")).alias("value"), F.lit(True).alias("random"))
+    sample = " ".join(t or "" for (t,) in docs.select(F.substring(text, 1, SAMPLE_CHARS)).limit(SAMPLE_DOCUMENTS).collect())
+    words = spark.range(1).select(F.regexp_extract_all(F.lit(sample), F.lit("[A-Za-z]{3,}"), F.lit(0)).alias("w"))
     plain = words.select(F.explode(F.expr("transform(w, (x, i) -> concat(x, case i % 3 when 0 then '_' when 1 then '-' else '' end, coalesce(get(w, i + 1), '')))")).alias("value"), F.lit(False).alias("random"))
     return drawn.union(plain)
 
