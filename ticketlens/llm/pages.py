@@ -95,12 +95,31 @@ def parse(html: str) -> list[Element]:
     return done
 
 
+def _within(elements: list[Element]) -> str:
+    """The element that holds the main text: an article, else `main`, else the whole page."""
+    tags = {e.tag for e in elements}
+    return next((t for t in ("article", "main") if t in tags), "html")
+
+
+def removable(elements: list[Element]) -> Iterator[Element]:
+    """The elements that go if they recur on the site: all but the prose of an article, and what lies
+    in elements that hold no main text anyway."""
+    within = _within(elements)
+    waiting = [(elements[-1], False)]
+    while waiting:
+        e, inside = waiting.pop()
+        inside = inside or within != "html" and e.tag == within
+        if e.parent and e.parts and not (inside and e.tag in _PROSE):
+            yield e
+        if e.tag not in _APART and not e.marked:
+            waiting += [(p, inside) for p in e.parts if isinstance(p, Element)]
+
+
 def main_text(html: str, recurring: set[int]) -> str:
     """The page's text without the subtrees in `recurring` and without elements that hold no main
     text: that of its articles, or else of its `main`, or else of the whole body."""
     elements = parse(html)
-    tags = {e.tag for e in elements}
-    within = next((t for t in ("article", "main") if t in tags), "html")
+    within = _within(elements)
     out: list[str] = []
     waiting: list[tuple[str | Element, bool]] = [(elements[-1], within == "html")]
     while waiting:
@@ -135,7 +154,7 @@ def extract(pages: DataFrame, least: int = RECURRING) -> DataFrame:
         for batch in batches:
             rows = []
             for host, page, html in zip(batch["host"], batch["page"], batch["html"]):
-                rows += {(host, page, e.hash, e.parent.hash) for e in parse(html) if e.parent and e.parts}
+                rows += {(host, page, e.hash, e.parent.hash) for e in removable(parse(html))}
             yield pd.DataFrame(rows, columns=["host", "page", "subtree", "around"])
 
     seen = parked(source.select("host", "page", "html").mapInPandas(hashed, "host string, page long, subtree long, around long"), "subtrees")

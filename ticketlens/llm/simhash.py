@@ -173,9 +173,9 @@ def link_documents(docs: DataFrame, shingle: int = 3, radius: int = 3, key: str
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """The rows of `docs` without near duplicates: of each class that `link_documents` finds, one row.
 
-    Rows are told apart by their place, so null and repeated keys do no harm; for that they are stored
-    with their numbers first.
+    Rows are told apart by 128 bits of hashes over all columns, so null and repeated keys do no harm.
     """
-    numbered = parked(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    kept = link_documents(numbered, shingle, radius, key="_row").where("_row = component_id").select("_row")
-    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
+    row = F.concat(*(F.hex(F.xxhash64(F.lit(seed), *docs.columns)) for seed in (1, 2)))
+    numbered = docs.withColumn("_row", row)
+    kept = link_documents(numbered, shingle, radius, key="_row").where("_row = component_id").select("_row").distinct()
+    return numbered.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
