@@ -26,7 +26,8 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark question, also not with other numbers or names."""
-    leaks = templates.find_leaks(docs, table(spark, sf_dir, "benchmark")).select("text_hash").distinct()
+    # Stored first: few documents leak, and the planner then sees that they needn't be shuffled.
+    leaks = parked(templates.find_leaks(docs, table(spark, sf_dir, "benchmark")).select("text_hash").distinct(), "leaks")
     return docs.join(leaks, F.xxhash64("text") == F.col("text_hash"), "left_anti")
 
 
