@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
-from conftest import messages, ticket
+from message_rows import messages, ticket
 from pyspark.sql import functions as F
 
 from ticketlens import jobs

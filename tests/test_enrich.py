@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import messages, rows_by, ticket
+from message_rows import messages, rows_by, ticket
 
 from ticketlens.operators.enrich import (
     PriorityLevels,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from conftest import T0, messages, rows_by, ticket
+from message_rows import T0, messages, rows_by, ticket
 
 from ticketlens.model import MESSAGE_SCHEMA
 from ticketlens.operators import history
@@ -142,3 +142,23 @@ def test_escalations_follow_priority_levels(spark):
     versions = history.ticket_versions(parse_payloads(messages(spark, payloads), keep=("timestamp",)))
     got = [(r.offset, r.from_priority, r.to_priority, r.from_level, r.to_level) for r in history.escalations(versions, PriorityLevels().level_of).collect()]
     assert sorted(got) == [(101, "low", "high", 1, 3), (104, "HIGH", "medium", 1, 2)]
+
+
+def test_state_survives_a_merge_that_stopped_before_its_marks(spark, tmp_path, monkeypatch):
+    batch = _enriched(messages(spark, [ticket(ticket_id=f"T{i}", type="incident") for i in range(5)]))
+    state = TicketStateTable(str(tmp_path / "state"))
+    marks = state.marks_path
+    state.marks_path = str(tmp_path / "lost-marks")
+    state.merge(batch)
+    state.marks_path = marks
+    state.merge(batch)
+    assert state.current(spark).count() == 5
+
+
+def test_stream_batches_may_arrive_out_of_offset_order(spark, tmp_path):
+    batch = _enriched(messages(spark, [ticket(ticket_id=f"T{i}", type="incident") for i in range(6)]))
+    state = TicketStateTable(str(tmp_path / "state"))
+    state.merge(batch.where("offset >= 103"), batch_id=0)
+    state.merge(batch.where("offset < 103"), batch_id=1)
+    state.merge(batch.where("offset < 103"), batch_id=1)
+    assert {r.versions for r in state.current(spark).collect()} == {1} and state.current(spark).count() == 6

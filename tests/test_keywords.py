@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from conftest import messages, ticket
+from message_rows import messages, ticket
 
 from ticketlens import jobs
 from ticketlens.operators.keywords import approx_top_words, subject_words, top_words, word_counts

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import messages, rows_by, ticket
+from message_rows import messages, rows_by, ticket
 
 from ticketlens.operators.messages import decode_messages, encode_enriched, encode_ticket, parse_payloads
 from ticketlens.operators.enrich import PriorityLevels, TeamRules, enrich
@@ -76,3 +76,9 @@ def test_published_payload_round_trips(spark):
     back = parse_payloads(published.selectExpr("partition", "offset", "cast(null as binary) as key", "value"))
     cols = ["partition", "offset", "ticket_id", "client_id", "created_at", "subject", "type", "priority"]
     assert sorted(back.select(cols).collect()) == sorted(tickets.select(cols).collect())
+
+
+def test_two_objects_in_one_payload_are_no_ticket(spark):
+    payloads = [b'{"type":"incident"}{"type":"question"}', b'{"type":"incident"},{"type":"question"}', b'{"type":"incident"}']
+    got = parse_payloads(messages(spark, payloads)).orderBy("offset").collect()
+    assert [r.type for r in got] == [None, None, "incident"]

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import duckdb
 import pytest
-from conftest import messages
+from message_rows import messages
 
 from ticketlens import jobs
 from ticketlens.functions.text import TOPIC_FOR_TEAM_SQL
@@ -17,10 +17,10 @@ from ticketlens.operators.offsets import CONSUMER_LAG_SQL, SNAPSHOT_BOUNDS_SQL
 from ticketlens.operators.reports import TOTAL_TICKETS_SQL
 
 
-@pytest.mark.parametrize("broadcast_rows", [offsets.BROADCAST_POSITIONS, 0])
-def test_lag_covers_missing_expired_and_caught_up_positions(spark, monkeypatch, broadcast_rows):
-    # A bound of 0 forces the salted join used for very many groups and partitions.
-    monkeypatch.setattr(offsets, "BROADCAST_POSITIONS", broadcast_rows)
+@pytest.mark.parametrize("block", [offsets.BLOCK, 3])
+def test_lag_covers_missing_expired_and_caught_up_positions(spark, monkeypatch, block):
+    # Blocks of three offsets put positions and messages into different blocks.
+    monkeypatch.setattr(offsets, "BLOCK", block)
     msgs = messages(spark, ["{}"] * 6, partitions=[0, 0, 0, 1, 1, 1])
     # Offsets 100-102 in partition 0 and 103-105 in partition 1.
     at = datetime(2026, 3, 3)
@@ -30,6 +30,7 @@ def test_lag_covers_missing_expired_and_caught_up_positions(spark, monkeypatch,
             ("g1", "client_tickets", 1, 106, at, None),
             ("g2", "client_tickets", 0, 5, at, "old"),
             ("g2", "client_tickets", 9, 1, at, None),
+            ("g1", "another_topic", 0, 900, at, None),
         ],
         CONSUMER_OFFSETS_SCHEMA,
     )

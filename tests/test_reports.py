@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from conftest import messages, rows_by, ticket
+from message_rows import messages, rows_by, ticket
 from pyspark.sql import functions as F
 
 from ticketlens import jobs
@@ -127,3 +127,10 @@ def test_report_plans_have_no_python_and_prune_the_scan(spark, data_dir):
     # Only the payload is read (and the topic, whose filter is pushed into the scan).
     assert "ReadSchema: struct<value:binary,topic:string>" in scan
     assert "EqualTo(topic,client_tickets)" in scan
+
+
+def test_ranks_of_many_types_have_no_gaps(spark):
+    many = spark.range(1_000_000).selectExpr("cast(id as string) type", "id % 7 nombre_tickets")
+    ranked = reports.number_rows(many, F.col("nombre_tickets").desc(), F.col("type"))
+    row = ranked.selectExpr("count(*)", "count(distinct rank)", "min(rank)", "max(rank)", "count(distinct type)").first()
+    assert tuple(row) == (1_000_000, 1_000_000, 1, 1_000_000, 1_000_000)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import messages, rows_by, ticket
+from message_rows import messages, rows_by, ticket
 
 from ticketlens.model import INGEST_TOPIC
 from ticketlens.operators import history, keywords, quality, reports

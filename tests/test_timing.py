@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from conftest import messages, rows_by, ticket
+from message_rows import messages, rows_by, ticket
 
 from ticketlens import jobs
 from ticketlens.operators import timing

@@ -227,15 +227,18 @@ def topic_for_team(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Inputs(spark, sf_dir).teams.select("support_team", topic_name("support_team").alias("topic"))
 
 
-def insights_summary(spark: SparkSession, sf_dir: str, as_of: datetime | None = None) -> DataFrame:
+def insights_summary(spark: SparkSession, sf_dir: str, as_of: datetime | None = None, out_dir: str | None = None) -> DataFrame:
     """The run summary from one scan of the topic: one aggregate gives the type, team and
     word reports it is built from. Its rows (one per distinct type, team and word) are
-    checkpointed to the shared folder, so the three reports read them, not the topic."""
+    checkpointed to the shared folder, so the three reports read them, not the topic. The
+    summary is also written as one JSON document."""
     shared_dir(spark)
     enriched = Inputs(spark, sf_dir).enriched()
     totals = reports.report_totals(reports.report_rows(enriched)).checkpoint(eager=True)
     as_col: Column | None = F.lit(as_of).cast("timestamp") if as_of else None
-    return reports.summary_from_totals(totals, as_col)
+    summary = reports.summary_from_totals(totals, as_col).checkpoint(eager=True)
+    tables.write_summary(summary, _out(spark, out_dir, "summary"))
+    return summary
 
 
 def report_consistency(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -251,7 +254,7 @@ def report_consistency(spark: SparkSession, sf_dir: str, out_dir: str | None = N
     row = check.first()
     if not row["consistent"]:
         raise AssertionError(f"reports disagree: {row.asDict()}")
-    return check
+    return spark.createDataFrame([row], check.schema)
 
 
 # Routing and publishing ----------------------------------------------------------------
@@ -305,8 +308,7 @@ def analyze_tickets(spark: SparkSession, sf_dir: str, out_dir: str | None = None
 def topic_snapshot_bounds(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     inp = Inputs(spark, sf_dir)
     out = _out(spark, out_dir, "bounds")
-    snap = analyzer.take_snapshot(inp.messages, inp.rules(), inp.levels(), out)
-    tables.write_table(offsets.snapshot_bounds(snap), out, analyzer.BOUNDS_TABLE)
+    tables.write_table(offsets.snapshot_bounds(inp.messages), out, analyzer.BOUNDS_TABLE)
     return spark.read.parquet(tables.table_path(out, analyzer.BOUNDS_TABLE))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ticketlens.model import ENRICHED_COLUMNS, MESSAGE_ID, TICKET_FIELDS, TICKET_SCHEMA
 
@@ -29,9 +30,11 @@ def ticket_struct(text: Column) -> Column:
 
     Names match exactly and the last of a repeated name wins; numbers, booleans and
     nested values become their JSON text; single quotes are accepted. Anything that is not
-    one JSON object gives a null struct or a struct of nulls.
+    one JSON object, such as two objects after each other, gives a null struct or a struct
+    of nulls. Read as the only member of an array, the text can't end before its last sign.
     """
-    return F.from_json(text, TICKET_SCHEMA)
+    members = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(TICKET_SCHEMA))
+    return F.when(F.size(members) == 1, F.get(members, F.lit(0)))
 
 
 def parse_payloads(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

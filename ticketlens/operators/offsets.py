@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Reader groups and topic partitions are metadata, a few per deployment; larger lists are
-# refused rather than collected.
-MAX_GROUPS = 10_000
-
+from ticketlens.model import INGEST_TOPIC
 
 # The snapshot bounds in SQL over the message table, for testing against another engine.
 SNAPSHOT_BOUNDS_SQL = """
@@ -51,7 +48,7 @@ WITH bounds AS (
 ),
 committed AS (
     SELECT group_id, "partition", max(committed_offset) AS committed_offset
-    FROM consumer_offsets GROUP BY group_id, "partition"
+    FROM consumer_offsets WHERE topic = 'client_tickets' GROUP BY group_id, "partition"
 ),
 pairs AS (
     SELECT g.group_id, b."partition", b.first_offset, b.last_offset
@@ -86,55 +83,39 @@ def partition_skew(messages: DataFrame) -> DataFrame:
     )
 
 
-# Positions (groups times partitions) up to this many rows are broadcast to the scan.
-BROADCAST_POSITIONS = 1_000_000
-# Buckets each topic partition is split into when the positions are too many to broadcast.
-SALT_BUCKETS = 64
+# Offsets that one block of the lag counts spans.
+BLOCK = 1 << 20
 
 
 def pending_counts(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Per (group_id, partition) of ``positions``, the messages with offset >= ``_from``.
 
-    Every message meets the positions of its partition. When the positions table is
-    small enough (it grows with groups times partitions, never with messages) it is
-    broadcast and the count runs map-side. Otherwise each partition's messages are spread
-    over SALT_BUCKETS buckets by offset and the positions copied to every bucket, so no
-    topic partition, however large, lands in one task; the bucket counts are summed.
+    Messages are counted once per partition and block of offsets. A position adds up the
+    blocks after its own; single messages are only compared in blocks that hold a position.
     """
-    rows = messages.select("partition", "offset")
-    n = positions.limit(BROADCAST_POSITIONS + 1).count()
-    if n <= BROADCAST_POSITIONS:
-        joined = rows.join(F.broadcast(positions), "partition")
-        return joined.groupBy("group_id", "partition").agg(F.count_if(F.col("offset") >= F.col("_from")).alias("pending"))
-    salted = rows.withColumn("_bucket", F.pmod(F.col("offset"), F.lit(SALT_BUCKETS)).cast("int"))
-    copies = positions.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-    per_bucket = salted.join(copies, ["partition", "_bucket"]).groupBy("group_id", "partition", "_bucket").agg(
-        F.count_if(F.col("offset") >= F.col("_from")).alias("pending")
+    block = F.floor(F.col("offset") / BLOCK)
+    rows = messages.select("partition", "offset", block.alias("_block"))
+    own = positions.withColumn("_own", F.floor(F.col("_from") / BLOCK))
+    blocks = rows.groupBy("partition", "_block").agg(F.count(F.lit(1)).alias("n"))
+    later = own.join(blocks, "partition").where(F.col("_block") > F.col("_own")).select("group_id", "partition", "n")
+    edges = own.select("partition", F.col("_own").alias("_block"), "_from").distinct()
+    within = (
+        rows.join(edges, ["partition", "_block"])
+        .where(F.col("offset") >= F.col("_from"))
+        .groupBy("partition", "_from")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    return per_bucket.groupBy("group_id", "partition").agg(F.sum("pending").alias("pending"))
-
+    same = own.join(within, ["partition", "_from"]).select("group_id", "partition", "n")
+    return later.union(same).groupBy("group_id", "partition").agg(F.sum("n").alias("pending"))
 
-def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Per reader group and topic partition: committed position (null if none), end of the
-    partition (largest offset + 1) and messages at or above the position still to read.
 
-    Group ids are read into a literal list (checked to be small), so every partition gets
-    one row per group without a join; the exact pending count is :func:`pending_counts`.
-    """
-    groups = [r.group_id for r in offsets.select("group_id").distinct().limit(MAX_GROUPS + 1).collect()]
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} reader groups")
-    bounds = snapshot_bounds(messages)
-    if not groups:
-        return bounds.select(
-            F.lit(None).cast("string").alias("group_id"),
-            "partition",
-            F.lit(None).cast("bigint").alias("committed_offset"),
-            (F.col("last_offset") + 1).alias("end_offset"),
-            F.lit(0).cast("bigint").alias("pending"),
-        ).where(F.lit(False))
-    pairs = bounds.select(F.explode(F.array(*[F.lit(g) for g in sorted(groups)])).alias("group_id"), "partition", "first_offset", "last_offset")
-    positions = pairs.join(committed_positions(offsets), ["group_id", "partition"], "left")
+def consumer_lag(messages: DataFrame, offsets: DataFrame, topic: str = INGEST_TOPIC) -> DataFrame:
+    """Per reader group and topic partition: committed position on ``topic`` (null if none),
+    end of the partition (largest offset + 1) and messages at or above the position still to
+    read. Every group has a row for every partition."""
+    pairs = snapshot_bounds(messages).join(offsets.select("group_id").distinct())
+    committed = committed_positions(offsets.where(F.col("topic") == F.lit(topic)))
+    positions = pairs.join(committed, ["group_id", "partition"], "left")
     from_offset = F.when(F.col("committed_offset") >= F.col("first_offset"), F.col("committed_offset")).otherwise(
         F.col("first_offset")
     )

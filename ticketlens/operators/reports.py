@@ -54,14 +54,15 @@ def number_rows(df: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
     A global sort range-partitions the rows; each row's number is the count of rows in
     earlier sorted partitions plus its place in its own. Only one count per partition
     meets the rows (a broadcast of at most one row per partition), so no task ever holds
-    more than its share of the rows, unlike a window without a partition key. The input
-    is checkpointed first (to the session's shared checkpoint folder), so the work that
-    produced it runs once although the numbering reads it twice.
+    more than its share of the rows, unlike a window without a partition key. The sorted
+    rows are checkpointed with their places (to the session's shared checkpoint folder):
+    sorting twice could draw the partitions differently and lose or repeat numbers.
     """
     shared_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    ranked = df.orderBy(*order).select(
-        F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_seq"), *df.columns
+    ranked = (
+        df.orderBy(*order)
+        .select(F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_seq"), *df.columns)
+        .checkpoint(eager=True)
     )
     per_part = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = per_part.select(

@@ -15,6 +15,8 @@ LATE_AFTER_SECONDS = 3600
 FUTURE_SLACK_SECONDS = 300
 
 _EPOCH_MILLIS = r"^[0-9]{11,14}$"
+# A time alone would be read as a time of today.
+_FULL_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
 
 
@@ -29,7 +31,7 @@ def created_timestamp(c: Column | str) -> Column:
     return (
         F.when(text.rlike(_EPOCH_MILLIS), F.timestamp_millis(text.cast("bigint")))
         .when(text.rlike(_DAY_FIRST), F.try_to_timestamp(text, F.lit("dd/MM/yyyy HH:mm")))
-        .otherwise(text.try_cast("timestamp"))
+        .when(text.rlike(_FULL_DATE), text.try_cast("timestamp"))
     )
 
 

@@ -70,10 +70,11 @@ def resume_route(
     return routed
 
 
-def batch_name(starts) -> str:
-    """A name for the messages read from these start positions; a rerun from the same
-    positions gets the same name and so replaces, not duplicates, its output."""
-    text = ",".join(f"{r.partition}:{r.start_offset}" for r in sorted(starts, key=lambda r: r.partition))
+def batch_name(committed) -> str:
+    """A name for the run that follows these committed positions. A rerun before the next
+    commit gets the same name, also when partitions have been added since, and so replaces,
+    not duplicates, its output."""
+    text = ",".join(f"{r.partition}:{r.committed_offset}" for r in sorted(committed, key=lambda r: r.partition))
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
@@ -95,7 +96,8 @@ def resume_ingest(
     again replaces its partial output instead of adding to it.
     """
     todo, starts = _pending(spark, transport, store, group, topic)
-    name = batch_name(starts)
+    committed = store.positions(spark).where((F.col("group_id") == group) & (F.col("topic") == topic))
+    name = batch_name(committed.select("partition", "committed_offset").collect())
     rows = enrich(todo, rules, levels).select(*MESSAGE_ID, *ENRICHED_COLUMNS).withColumn("ingest_batch", F.lit(name))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_batch").parquet(table_path)
     _commit(store, starts, group, topic, spark)

@@ -3,13 +3,15 @@
 Each merge writes a new version of the table (an append-only dataset partitioned by
 ``version``) together with the per-partition offset up to which messages were merged.
 The offset marks are written last and name the current version, so a merge that dies
-midway leaves the previous version current. Messages at or below a partition's mark are
+midway leaves the previous version current; every merge draws a version number of its own,
+so rows it left behind never join a later version. Messages at or below a partition's mark are
 skipped, which makes merging the same messages again a no-op and lets a restarted stream
 replay a micro-batch safely.
 """
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -27,6 +29,10 @@ STATE_DDL = (
 MARKS_DDL = "partition int, next_offset bigint, version bigint"
 
 
+# The mark of the next micro-batch stands under this partition number.
+STREAM_MARK = -1
+
+
 class TicketStateTable:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
@@ -55,29 +61,39 @@ class TicketStateTable:
             "partition", "next_offset"
         )
 
-    def merge(self, enriched: DataFrame) -> int:
+    def merge(self, enriched: DataFrame, batch_id: int | None = None) -> int:
         """Merge enriched messages (with partition, offset and timestamp); return the version.
 
         A ticket's row is replaced only by a later message (timestamp, then offset, then
         partition); ``versions`` adds the new messages of the ticket. The messages not yet
         merged are written once to a staging folder inside the table, so the input is
         parsed once however many aggregates read it.
+
+        Micro-batches of a stream may bring messages out of offset order. They are known by
+        ``batch_id`` instead of their offsets: one that was merged before changes nothing.
         """
         spark = enriched.sparkSession
         v = self.version(spark)
         marks = self.marks(spark)
         # One row per topic partition: a broadcast bounded by the topic's configuration.
-        fresh = (
-            enriched.join(F.broadcast(marks), "partition", "left")
-            .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
-            .drop("next_offset")
-        )
+        if batch_id is None:
+            fresh = (
+                enriched.join(marks, "partition", "left")
+                .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
+                .drop("next_offset")
+            )
+        else:
+            if not marks.where((F.col("partition") == STREAM_MARK) & (F.col("next_offset") > batch_id)).isEmpty():
+                return v
+            fresh = enriched
         staged = f"{self.path}/staging/{uuid.uuid4().hex}"
         fresh.select(*STATE_COLUMNS[:-1]).write.parquet(staged)
         fresh = spark.read.parquet(staged)
         if fresh.isEmpty():
             return v
         new_marks = fresh.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+        if batch_id is not None:
+            new_marks = new_marks.union(spark.range(1).select(F.lit(STREAM_MARK), F.lit(batch_id + 1).cast("bigint")))
         current = self.current(spark)
         incoming = latest_versions(fresh)
         carried = [c for c in ENRICHED_COLUMNS if c != "ticket_id"]
@@ -90,7 +106,8 @@ class TicketStateTable:
             F.col("_latest.timestamp").alias("timestamp"),
             F.col("versions").cast("bigint").alias("versions"),
         )
-        nxt = v + 1
+        # The merge count, then 31 random bits.
+        nxt = ((v >> 31) + 1 << 31) | secrets.randbits(31)
         rows.withColumn("version", F.lit(nxt).cast("bigint")).write.mode("append").partitionBy("version").parquet(
             self.rows_path
         )

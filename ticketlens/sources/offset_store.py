@@ -1,6 +1,6 @@
 """Committed reader positions, kept as an append-only Parquet log of commits.
 
-Each commit appends one row per (group, partition) with a commit time; the current
+Each commit appends one row per (group, partition) with the next commit number; the current
 position of a pair is its latest commit. Nothing is ever rewritten, so a crash mid-commit
 leaves the previous positions in force.
 """
@@ -50,6 +50,7 @@ class OffsetStore:
 
     def commit(self, positions: DataFrame, group: str, topic: str, metadata: str | None = None) -> None:
         """Append new positions (``partition``, ``committed_offset``) for ``group``."""
+        last = self._commits(positions.sparkSession).agg(F.max("commit_seq")).first()[0]
         rows = positions.select(
             F.lit(group).alias("group_id"),
             F.lit(topic).alias("topic"),
@@ -57,6 +58,6 @@ class OffsetStore:
             F.col("committed_offset").cast("bigint"),
             F.current_timestamp().alias("committed_at"),
             F.lit(metadata).cast("string").alias("metadata"),
-            (F.unix_micros(F.current_timestamp())).alias("commit_seq"),
+            F.lit((last or 0) + 1).cast("bigint").alias("commit_seq"),
         )
         rows.write.mode("append").parquet(self.path)

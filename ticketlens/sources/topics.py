@@ -46,7 +46,6 @@ class Transport:
             "subscribe": topic,
             "startingOffsets": starting,
             "endingOffsets": ending,
-            "failOnDataLoss": "false",
             **self.options,
         }
 

@@ -16,6 +16,7 @@ the first start, so set ``spark.sql.shuffle.partitions`` before it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -97,8 +98,10 @@ def stream_route(
     """Enrich and route each arriving message to its team topic, once.
 
     Over Kafka the sink is at-least-once (consumers drop repeats by ticket_id). Over the
-    file transport each topic is a folder ``topic=<name>`` of the file sink under the
-    transport's root, holding the source partition and offset, key and value.
+    file transport each micro-batch is appended to the folders ``topic=<name>`` under the
+    transport's root, with the source partition and offset, key and value, beside what batch
+    jobs append there. Batches sent are noted in the checkpoint folder, so a restart skips
+    them; a stop between sending and noting sends one batch again.
     """
     routed = routed_rows(messages, rules, levels)
     if route_to.kind == "kafka":
@@ -110,7 +113,19 @@ def stream_route(
             .trigger(**(trigger or AVAILABLE_NOW))
             .start()
         )
-    return _start_append(routed, route_to.location, checkpoint, trigger, partition_by=("topic",))
+    sent = f"{checkpoint.rstrip('/')}/sent"
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        try:
+            if not spark.read.schema("batch_id bigint").parquet(sent).where(F.col("batch_id") == batch_id).isEmpty():
+                return
+        except AnalysisException:
+            pass  # nothing sent yet
+        batch.write.mode("append").partitionBy("topic").parquet(route_to.location)
+        spark.range(batch_id, batch_id + 1).toDF("batch_id").write.mode("append").parquet(sent)
+
+    return routed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(send).trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
 def stream_enriched(
@@ -199,15 +214,15 @@ def stream_ticket_state(
 ) -> StreamingQuery:
     """Merge each micro-batch into the ticket state table.
 
-    The table skips messages at or below the offsets it has already merged per
-    partition, so a micro-batch replayed after a restart changes nothing.
+    The table knows the micro-batches it has merged, so one replayed after a restart
+    changes nothing, and files may arrive in any order.
     """
     enriched = enrich(messages, rules, levels, keep=("timestamp",))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            state.merge(batch)
+            state.merge(batch, batch_id)
         finally:
             batch.unpersist()
 
