@@ -74,8 +74,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     # Only documents with a hit are read again, for the words behind the placeholders. A document's
     # hits are no more than its words.
     held = hits.groupBy("k", "t").agg(F.collect_list(F.struct("place", "window")).alias("hits")).withColumnsRenamed({"k": "held_k", "t": "held_t"})
+    # The texts are first narrowed down by the keys alone, which are far smaller than the hits.
+    keys = parked(hits.select(F.col("k").alias("key_k"), F.col("t").alias("key_t")).distinct(), "keys")
     shown = (
         docs.select(*same, F.col(text).alias("body"))
+        .join(keys, F.col("k").eqNullSafe(F.col("key_k")) & (F.col("t") == F.col("key_t")), "left_semi")
         .join(held, F.col("k").eqNullSafe(F.col("held_k")) & (F.col("t") == F.col("held_t")))
         .select("k", "t", F.explode(let(words(F.col("body")), lambda own: F.transform("hits", lambda h: F.struct(h["place"].alias("place"), h["window"].alias("window"), F.slice(own, h["place"] + 1, WINDOW).alias("got"))))).alias("hit"))
         .select("k", "t", "hit.*")
