@@ -178,4 +178,6 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3) -> Data
     row = F.concat(*(F.hex(F.xxhash64(F.lit(seed), *docs.columns)) for seed in (1, 2)))
     numbered = docs.withColumn("_row", row)
     kept = link_documents(numbered, shingle, radius, key="_row").where("_row = component_id").select("_row").distinct()
-    return numbered.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    # Most rows are kept, so the texts meet the kept rows by a shuffle at every size; dropping repeated
+    # rows then needs no other one.
+    return numbered.join(kept.hint("merge"), "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
