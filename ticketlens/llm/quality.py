@@ -7,10 +7,11 @@ no second look at the texts.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,27 +43,46 @@ def _without(data: bytes, drop: bytes) -> int:
     return len(data) - len(data.translate(None, drop))
 
 
+def _in_repeated_windows(numbers: np.ndarray) -> int:
+    """The words that lie in a window found twice or more, given each word's first position.
+
+    Windows are told apart by one exact integer each, so a very long text needs a few bytes a word.
+    """
+    if len(numbers) <= WINDOW:
+        return 0
+    distinct = size = len(numbers)
+    key = numbers
+    for i in range(1, WINDOW):
+        if size * distinct >= 1 << 63:
+            key = np.unique(key, return_inverse=True)[1]
+            size = len(key)
+        key, size = key[:-1] * distinct + numbers[i:], size * distinct
+    ordered = np.sort(key)
+    if (ordered[1:] != ordered[:-1]).all():
+        return 0
+    _, window, times = np.unique(key, return_inverse=True, return_counts=True)
+    again = times[window] > 1
+    edges = np.zeros(len(numbers) + 1, np.int64)
+    edges[: len(again)] += again
+    edges[WINDOW : WINDOW + len(again)] -= again
+    return int(np.count_nonzero(np.cumsum(edges)))
+
+
 def measure(text: str) -> tuple[int, ...]:
     """The measurements of one text, in the order of MEASURES."""
     data = text.encode("utf-8", "surrogatepass")
     words = data.split()
     lines = [line for line in data.split(b"\n") if line.strip(_SPACE)]
-    windows = Counter(zip(*(words[i:] for i in range(WINDOW))))
-    repeated = 0
-    if len(windows) < len(words) - WINDOW + 1:
-        covered = -1
-        for i, window in enumerate(zip(*(words[i:] for i in range(WINDOW)))):
-            if windows[window] > 1:
-                repeated += i + WINDOW - 1 - max(covered, i - 1)
-                covered = i + WINDOW - 1
+    number: dict[bytes, int] = {}
+    numbers = np.fromiter(map(number.setdefault, words, count()), np.int64, len(words))
     capitals = _without(data, _CAPITALS)
     return (
         len(words),
         len(text) - _without(data, _SPACE),
         _without(data, b"#*$%&|<>"),
         len(lines) - len(set(lines)),
-        repeated,
-        len(set(words)),
+        _in_repeated_windows(numbers),
+        len(number),
         capitals,
         capitals + _without(data, _SMALL),
         data.count(b"!"),
