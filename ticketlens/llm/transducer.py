@@ -34,7 +34,7 @@ class WordTransducer:
     `max_states`, so memory is bounded whatever the text.
     """
 
-    def __init__(self, spec: str, max_states: int = 150_000):
+    def __init__(self, spec: str, max_states: int = 100_000):
         tokenizer = json.loads(spec)
         model = tokenizer["model"]
         self.suffix = model["end_of_word_suffix"]
