@@ -9,6 +9,7 @@ from ticketlens.operators.enrich import (
     PriorityLevels,
     TeamRules,
     enrich,
+    misrouted,
     team_queue,
     triage_view,
     with_priority,
@@ -63,3 +64,13 @@ def test_views_filter_exactly(spark):
     assert sum(queues) == enriched.count()
     assert team_queue(enriched, "équipe incident").count() == 0
     assert triage_view(enriched).columns == ["partition", "offset", "ticket_id", "type", "priority", "support_team", "subject"]
+
+
+def test_misrouted_finds_case_and_edge_spaces_only(spark):
+    rows = [ticket(type=" Incident\n", priority="low"), ticket(type="incident", priority="HIGH"), ticket(type="QUESTION", priority=" low"), ticket(type="billing", priority="urgent"), None]
+    rules, levels = TeamRules(), PriorityLevels()
+    got = rows_by(misrouted(enrich(messages(spark, rows), rules, levels), rules, levels), "offset")
+    assert {k: (r["type"], r["right_team"], r["right_level"]) for k, r in got.items()} == {
+        100: (" Incident\n", "Équipe Incident", 1),
+        101: ("incident", "Équipe Incident", 3),
+    }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from message_rows import T0, messages, rows_by, ticket
+from pyspark.sql import functions as F
 
 from ticketlens.model import MESSAGE_SCHEMA
 from ticketlens.operators import history
@@ -162,3 +163,18 @@ def test_stream_batches_may_arrive_out_of_offset_order(spark, tmp_path):
     state.merge(batch.where("offset < 103"), batch_id=1)
     state.merge(batch.where("offset < 103"), batch_id=1)
     assert {r.versions for r in state.current(spark).collect()} == {1} and state.current(spark).count() == 6
+
+
+def test_reopened_lists_returns_over_both_topics(spark):
+    types = {"a": ["incident", "incident", "question", "incident"], "b": [None, "question", None, "question"], "c": ["question", "incident"]}
+    payloads = [(k, t) for k, ts in types.items() for t in ts]
+    rows = messages(spark, [ticket(ticket_id=k, type=t) for k, t in payloads] + [ticket(type="incident"), None])
+    later = messages(spark, [ticket(ticket_id="c", type="question")]).withColumn("timestamp", F.lit(T0 + timedelta(hours=1))).withColumn("topic", F.lit("updates"))
+    got = rows_by(history.reopened(parse_payloads(rows.union(later), keep=("timestamp", "topic"))), "ticket_id")
+    assert {k: (r["types"], r["returns"]) for k, r in got.items()} == {
+        "a": (["incident", "question", "incident"], 1),
+        "b": ([None, "question", None, "question"], 2),
+        "c": (["question", "incident", "question"], 1),
+    }
+    assert got["a"]["last_returned_at"] == T0 + timedelta(seconds=3)
+    assert got["c"]["last_returned_at"] == T0 + timedelta(hours=1)

@@ -85,3 +85,12 @@ def test_kafka_transport_options():
     assert opts["subscribe"] == "client_tickets" and opts["startingOffsets"] == "earliest" and opts["endingOffsets"] == "latest"
     assert opts["kafka.bootstrap.servers"] == "broker:9092" and opts["kafka.security.protocol"] == "SSL"
     assert kafka.kafka_write_options() == {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}
+
+
+def test_unread_by_gives_what_one_group_read_and_the_other_did_not(spark):
+    rows = messages(spark, ["x"] * 12, partitions=[i % 3 for i in range(12)])
+    positions = [("router", 0, 103), ("reader", 0, 109), ("router", 1, 5), ("reader", 1, 104), ("router", 2, 111), ("reader", 2, 105)]
+    committed = spark.createDataFrame([(g, "client_tickets", p, o) for g, p, o in positions] + [("router", "other", 0, 900)], "group_id string, topic string, partition int, committed_offset long")
+    got = offsets.unread_by(rows, committed, "router", "reader")
+    assert got.columns == rows.columns
+    assert sorted((r.partition, r.offset) for r in got.collect()) == [(0, 103), (0, 106), (1, 101)]

@@ -19,13 +19,15 @@ from ticketlens.model import (
     ANALYSER_GROUP,
     INGEST_TOPIC,
     MESSAGE_ID,
+    MESSAGE_SCHEMA,
     ROUTER_GROUP,
 )
-from ticketlens.operators import history, keywords, offsets, quality, reports, timing
+from ticketlens.operators import history, keywords, offsets, quality, reports, sessions, timing
 from ticketlens.operators.enrich import (
     PriorityLevels,
     TeamRules,
     enrich,
+    misrouted,
     preview,
     team_queue as queue_of,
     triage_view as triage_of,
@@ -62,6 +64,11 @@ class Inputs:
     def messages(self) -> DataFrame:
         return self.transport.read(self.spark, INGEST_TOPIC)
 
+    @property
+    def updates(self) -> DataFrame:
+        """Messages of the topic that carries later changes to tickets."""
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path("ticket_updates"))
+
     @property
     def teams(self) -> DataFrame:
         return self.spark.read.parquet(self.path("support_teams"))
@@ -154,6 +161,12 @@ def team_high_priority_queue(
     return with_priority(queue_of(Inputs(spark, sf_dir).enriched(), team), priority)
 
 
+def misrouted_tickets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tickets with a wrong team or level only because of case or edge spaces."""
+    inp = Inputs(spark, sf_dir)
+    return misrouted(inp.enriched(), inp.rules(), inp.levels())
+
+
 def ticket_preview(spark: SparkSession, sf_dir: str, n: int = 20) -> DataFrame:
     enriched = Inputs(spark, sf_dir).enriched(keep=("timestamp",))
     return preview(triage_of(enriched, keep=("timestamp",)), n)
@@ -333,6 +346,12 @@ def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     return offsets.consumer_lag(inp.messages, inp.consumer_offsets)
 
 
+def read_topic_range(spark: SparkSession, sf_dir: str, behind: str = ROUTER_GROUP, ahead: str = ANALYSER_GROUP) -> DataFrame:
+    """The messages that one reader group has read and another has not, as stored."""
+    inp = Inputs(spark, sf_dir)
+    return offsets.unread_by(inp.messages, inp.consumer_offsets, behind, ahead).select(*MESSAGE_ID, "timestamp", "key", "value")
+
+
 def resume_route_from_offsets(spark: SparkSession, sf_dir: str, group: str = ROUTER_GROUP, out_dir: str | None = None) -> DataFrame:
     inp = Inputs(spark, sf_dir)
     out = _out(spark, out_dir, "resume-route")
@@ -426,5 +445,16 @@ def escalated_tickets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return history.escalations(history.ticket_versions(inp.tickets(keep=("timestamp",))), inp.levels().level_of)
 
 
+def reopened_tickets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tickets whose type went back to an earlier value, over the ticket and the update topic."""
+    inp = Inputs(spark, sf_dir)
+    return history.reopened(parse_payloads(inp.messages.union(inp.updates), keep=("timestamp", "topic")))
+
+
+def client_sessions(spark: SparkSession, sf_dir: str, gap_minutes: int = sessions.GAP_MINUTES) -> DataFrame:
+    """Each client's messages grouped into sessions, parted by pauses longer than the gap."""
+    return sessions.client_sessions(Inputs(spark, sf_dir).tickets(keep=("timestamp",)), gap_minutes)
+
+
 def partition_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
     return offsets.partition_skew(Inputs(spark, sf_dir).messages)

@@ -138,6 +138,23 @@ def team_queue(enriched: DataFrame, team: str) -> DataFrame:
     return enriched.where(F.col("support_team") == F.lit(team))
 
 
+def misrouted(enriched: DataFrame, rules: TeamRules, levels: PriorityLevels) -> DataFrame:
+    """Tickets that get another team or level once their type and priority are lower-cased and
+    freed of white space at the edges, with the team and level they should have."""
+    clean = lambda name: F.btrim(F.lower(name), F.lit(" \t\n\x0b\x0c\r"))
+    right = enriched.select(
+        *MESSAGE_ID,
+        "ticket_id",
+        "type",
+        "priority",
+        "support_team",
+        rules.team_of(clean("type")).alias("right_team"),
+        "priority_level",
+        levels.level_of(clean("priority")).alias("right_level"),
+    )
+    return right.where((F.col("right_team") != F.col("support_team")) | (F.col("right_level") != F.col("priority_level")))
+
+
 def preview(triage: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows of the triage view in topic order (timestamp, partition, offset),
     numbered from 1. Needs a ``timestamp`` column; a top-n, so it runs as one ordered take."""

@@ -48,9 +48,10 @@ def ticket_history(tickets: DataFrame) -> DataFrame:
     return versions.select(*MESSAGE_ID, "ticket_id", "version", "timestamp", "type", "priority", changed.alias("changed"))
 
 
-def ticket_versions(tickets: DataFrame) -> DataFrame:
+def ticket_versions(tickets: DataFrame, arrival: tuple[str, ...] = VERSION_ORDER) -> DataFrame:
     """Every message with a ticket_id, its version number and the type and priority of
-    the version before it (null for version 1). Needs ``timestamp``.
+    the version before it (null for version 1). ``arrival`` names the columns that order a
+    ticket's versions; they are kept. Needs ``timestamp``.
 
     One ticket may carry a large share of all messages, so its versions are never
     gathered in one task. The messages are range-sorted by (ticket_id, timestamp, offset,
@@ -61,8 +62,9 @@ def ticket_versions(tickets: DataFrame) -> DataFrame:
     gives it the count and the last type and priority before it.
     """
     shared_dir(tickets.sparkSession)
-    order = ("ticket_id",) + VERSION_ORDER
-    rows = tickets.where(F.col("ticket_id").isNotNull()).select(*MESSAGE_ID, "ticket_id", "timestamp", "type", "priority")
+    order = ("ticket_id",) + arrival
+    kept = tuple(c for c in arrival if c not in VERSION_ORDER)
+    rows = tickets.where(F.col("ticket_id").isNotNull()).select(*MESSAGE_ID, *kept, "ticket_id", "timestamp", "type", "priority")
     placed = (
         rows.orderBy(*order)
         .select(F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_seq"), *rows.columns)
@@ -88,6 +90,7 @@ def ticket_versions(tickets: DataFrame) -> DataFrame:
     in_pair = Window.partitionBy("_pid", "ticket_id").orderBy("_seq")
     numbered = placed.join(F.broadcast(openers), ["_pid", "ticket_id"], "left").select(
         *MESSAGE_ID,
+        *kept,
         "ticket_id",
         "timestamp",
         "type",
@@ -104,6 +107,7 @@ def ticket_versions(tickets: DataFrame) -> DataFrame:
     prev_priority = F.when(F.col("_pair_start"), F.col("_prev.priority")).otherwise(F.col("_lag_priority"))
     return numbered.select(
         *MESSAGE_ID,
+        *kept,
         "ticket_id",
         "version",
         "timestamp",
@@ -129,6 +133,30 @@ def escalations(versions: DataFrame, level_of) -> DataFrame:
     ).where(F.col("to_level") > F.col("from_level"))
 
 
+def reopened(tickets: DataFrame) -> DataFrame:
+    """Tickets whose type went back to an earlier value after another one: their types in order
+    without neighbouring repeats, how often an earlier type returned, and when it last did.
+
+    ``tickets`` may hold several topics; versions are ordered by timestamp, topic, offset and
+    partition. Only versions that change the type are gathered per ticket. Null is a type like
+    any other. Needs ``timestamp`` and ``topic``.
+    """
+    arrival = ("timestamp", "topic", "offset", "partition")
+    changes = ticket_versions(tickets, arrival).where((F.col("version") == 1) | ~F.col("type").eqNullSafe(F.col("prev_type")))
+    per_type = changes.groupBy("ticket_id", "type").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("timestamp").alias("_last"), F.collect_list(F.struct(*arrival, "type")).alias("_entries")
+    )
+    return (
+        per_type.groupBy("ticket_id")
+        .agg(
+            F.array_sort(F.flatten(F.collect_list("_entries")))["type"].alias("types"),
+            F.sum(F.col("_n") - 1).alias("returns"),
+            F.max(F.when(F.col("_n") > 1, F.col("_last"))).alias("last_returned_at"),
+        )
+        .where(F.col("returns") > 0)
+    )
+
+
 def payload_digest(c: str = "value"):
     """SHA-256 of the payload bytes: equal exactly when the bytes are equal (null stays
     null), so grouping shuffles 32 bytes instead of the payload."""

@@ -40,6 +40,19 @@ def start_positions(bounds: DataFrame, offsets: DataFrame, group: str) -> DataFr
     return joined.select("partition", "first_offset", "last_offset", start.alias("start_offset"))
 
 
+def between(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The messages at or above their partition's ``start_offset`` and below its ``end_offset``."""
+    found = messages.join(ranges.select("partition", "start_offset", "end_offset"), "partition")
+    return found.where("offset >= start_offset and offset < end_offset").select(messages.columns)
+
+
+def unread_by(messages: DataFrame, offsets: DataFrame, behind: str, ahead: str, topic: str = INGEST_TOPIC) -> DataFrame:
+    """The messages that group ``ahead`` has read and group ``behind`` has not."""
+    bounds, committed = snapshot_bounds(messages), offsets.where(F.col("topic") == F.lit(topic))
+    ends = start_positions(bounds, committed, ahead).select("partition", F.col("start_offset").alias("end_offset"))
+    return between(messages, start_positions(bounds, committed, behind).join(ends, "partition"))
+
+
 # Reader-group lag in SQL over the message and committed-position tables.
 CONSUMER_LAG_SQL = """
 WITH bounds AS (

@@ -7,8 +7,6 @@ partition's end at the start of the run, processes them, and then commits ``end
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,33 +14,25 @@ from ticketlens.functions.text import topic_for_team
 from ticketlens.model import ENRICHED_COLUMNS, INGEST_TOPIC, MESSAGE_ID
 from ticketlens.operators.enrich import PriorityLevels, TeamRules, enrich
 from ticketlens.operators.messages import encode_enriched
-from ticketlens.operators.offsets import snapshot_bounds, start_positions
+from ticketlens.operators.offsets import between, snapshot_bounds, start_positions
+from ticketlens.session import shared_dir
 from ticketlens.sources import tables
 from ticketlens.sources.offset_store import OffsetStore
 from ticketlens.sources.topics import Transport, routed_messages
 
-# Topic partitions are few; their start positions are read to name an ingest batch.
-MAX_PARTITIONS = 100_000
-
 
-def _pending(spark: SparkSession, transport: Transport, store: OffsetStore, group: str, topic: str):
+def _pending(spark: SparkSession, transport: Transport, store: OffsetStore, group: str, topic: str) -> tuple[DataFrame, DataFrame]:
+    """The messages to process, and the offset range planned for each partition, which is stored
+    so that messages arriving during the run don't move it."""
+    shared_dir(spark)
     messages = transport.read(spark, topic)
     starts = start_positions(snapshot_bounds(messages), store.positions(spark).where(F.col("topic") == topic), group)
-    starts = starts.limit(MAX_PARTITIONS + 1).collect()
-    if len(starts) > MAX_PARTITIONS:
-        raise ValueError("too many topic partitions")
-    ranges = spark.createDataFrame(
-        [(r.partition, r.start_offset, r.last_offset) for r in starts], "partition int, start_offset bigint, last_offset bigint"
-    )
-    todo = messages.join(F.broadcast(ranges), "partition").where(
-        (F.col("offset") >= F.col("start_offset")) & (F.col("offset") <= F.col("last_offset"))
-    )
-    return todo.drop("start_offset", "last_offset"), starts
+    ranges = starts.select("partition", "start_offset", (F.col("last_offset") + 1).alias("end_offset")).checkpoint()
+    return between(messages, ranges), ranges
 
 
-def _commit(store: OffsetStore, starts, group: str, topic: str, spark: SparkSession) -> None:
-    nxt = spark.createDataFrame([(r.partition, r.last_offset + 1) for r in starts], "partition int, committed_offset bigint")
-    store.commit(nxt, group, topic)
+def _commit(store: OffsetStore, ranges: DataFrame, group: str, topic: str) -> None:
+    store.commit(ranges.select("partition", F.col("end_offset").alias("committed_offset")), group, topic)
 
 
 def resume_route(
@@ -58,7 +48,7 @@ def resume_route(
 ) -> DataFrame:
     """Route the messages past ``group``'s positions, then commit; return what was routed
     (partition, offset, topic, key, value)."""
-    todo, starts = _pending(spark, transport, store, group, topic)
+    todo, ranges = _pending(spark, transport, store, group, topic)
     staged = enrich(todo, rules, levels).select(
         *MESSAGE_ID, topic_for_team("support_team").alias("topic"), "key", encode_enriched().alias("value")
     )
@@ -66,16 +56,16 @@ def resume_route(
     staged.write.mode("overwrite").parquet(path)
     routed = spark.read.parquet(path)
     (route_to or transport).append(routed.select(*routed_messages(F.col("topic"), F.col("key"), F.col("value"))))
-    _commit(store, starts, group, topic, spark)
+    _commit(store, ranges, group, topic)
     return routed
 
 
-def batch_name(committed) -> str:
+def batch_name(committed: DataFrame) -> str:
     """A name for the run that follows these committed positions. A rerun before the next
     commit gets the same name, also when partitions have been added since, and so replaces,
     not duplicates, its output."""
-    text = ",".join(f"{r.partition}:{r.committed_offset}" for r in sorted(committed, key=lambda r: r.partition))
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
+    row = committed.agg(F.count(F.lit(1)), *(F.bit_xor(F.xxhash64(F.lit(i), "partition", "committed_offset")) for i in (1, 2))).first()
+    return "-".join(f"{(n or 0) & (1 << 64) - 1:x}" for n in row)
 
 
 def resume_ingest(
@@ -95,10 +85,10 @@ def resume_ingest(
     (dynamic partition overwrite), so a run that died before committing and is started
     again replaces its partial output instead of adding to it.
     """
-    todo, starts = _pending(spark, transport, store, group, topic)
+    todo, ranges = _pending(spark, transport, store, group, topic)
     committed = store.positions(spark).where((F.col("group_id") == group) & (F.col("topic") == topic))
-    name = batch_name(committed.select("partition", "committed_offset").collect())
+    name = batch_name(committed)
     rows = enrich(todo, rules, levels).select(*MESSAGE_ID, *ENRICHED_COLUMNS).withColumn("ingest_batch", F.lit(name))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_batch").parquet(table_path)
-    _commit(store, starts, group, topic, spark)
+    _commit(store, ranges, group, topic)
     return spark.read.parquet(table_path).where(F.col("ingest_batch") == F.lit(name)).select(*MESSAGE_ID, *ENRICHED_COLUMNS)
