@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import json
 
-from message_rows import messages, ticket
+from message_rows import T0, messages, ticket
 from pyspark.sql import functions as F
 
 from ticketlens import jobs
-from ticketlens.model import CONSUMER_OFFSETS_SCHEMA, INGEST_TOPIC
-from ticketlens.operators.messages import parse_payloads
-from ticketlens.operators.enrich import PriorityLevels, TeamRules
-from ticketlens.plans.resume import resume_ingest, resume_route
+from ticketlens.functions.text import topic_for_team
+from ticketlens.model import CONSUMER_OFFSETS_SCHEMA, ENRICHED_COLUMNS, INGEST_TOPIC
+from ticketlens.operators.messages import encode_enriched, parse_payloads
+from ticketlens.operators.enrich import PriorityLevels, TeamRules, enrich
+from ticketlens.plans.resume import resume_archive, resume_ingest, resume_route
 from ticketlens.session import run_dir
 from ticketlens.sources.offset_store import OffsetStore
-from ticketlens.sources.topics import Transport
+from ticketlens.sources.topics import Transport, routed_messages
 
 PAYLOADS = [ticket(ticket_id=f"t{i}", type=t, priority="high") for i, t in enumerate(["incident", "question", "feature_request", "billing"])]
 
@@ -100,3 +101,37 @@ def test_resume_ingest_leaves_each_message_once(spark):
     assert resume_ingest(spark, source, store, "ticket-analyser", TeamRules(), PriorityLevels(), table).count() == 0
     stored = spark.read.parquet(table)
     assert stored.count() == 5 and stored.select("offset").distinct().count() == 5
+
+
+def test_archive_keeps_messages_unchanged_and_once(spark):
+    work = run_dir(spark, "archive-test")
+    odd = [None, b"", b"\xff\xfe", ticket(ticket_id="a"), ticket(ticket_id="a")]
+    messages(spark, odd, keys=[None, b"k", b"", None, None], partitions=[0, 0, 0, 1, 1]).write.parquet(f"{work}/in")
+    source = Transport.files(f"{work}/topics", bound={INGEST_TOPIC: f"{work}/in"})
+    # The archiver is ahead of what partition 1 holds, and has read the first message of partition 0.
+    at = [("archiver", INGEST_TOPIC, 0, 101, T0, None), ("archiver", INGEST_TOPIC, 1, 200, T0, None)]
+    initial = spark.createDataFrame(at, CONSUMER_OFFSETS_SCHEMA)
+    store = OffsetStore(f"{work}/offsets", initial=initial)
+    archive = f"{work}/archive"
+    # A run whose commit is lost, then its restart.
+    resume_archive(spark, source, OffsetStore(f"{work}/lost", initial=initial), "archiver", archive)
+    rows = resume_archive(spark, source, store, "archiver", archive)
+    want = source.read(spark, INGEST_TOPIC).where("partition = 0 and offset > 100")
+    assert sorted(map(tuple, rows.select(want.columns).collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert {str(r.day) for r in rows.collect()} == {"2026-03-02"}
+    assert spark.read.parquet(archive).count() == 2
+    assert resume_archive(spark, source, store, "archiver", archive).count() == 0
+    assert {r.partition: r.committed_offset for r in store.positions(spark).collect()} == {0: 103, 1: 200}
+
+
+def test_inboxes_hold_every_ticket_once_however_often_sent(spark):
+    source = messages(spark, [ticket(ticket_id="a", type="incident"), ticket(ticket_id="a", type="incident", priority="high"), None, ""], keys=[b"k", b"k", None, b""])
+    enriched = enrich(source, TeamRules(), PriorityLevels())
+    topics = Transport.files(run_dir(spark, "inbox-test"))
+    routed = enriched.select(*routed_messages(topic_for_team("support_team"), F.col("key"), encode_enriched()))
+    for _ in range(3):
+        topics.append(routed)
+    inbox = jobs.read_team_inboxes(spark, topics, TeamRules())
+    assert inbox.columns == ["topic", *ENRICHED_COLUMNS]
+    assert sorted(map(tuple, inbox.drop("topic").collect()), key=repr) == sorted(map(tuple, enriched.select(*ENRICHED_COLUMNS).collect()), key=repr)
+    assert {r.topic for r in inbox.where("ticket_id is null").collect()} == {"tickets_equipe_support_general"}

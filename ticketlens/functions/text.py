@@ -72,3 +72,8 @@ ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 def iso_timestamp(c: Column | str) -> Column:
     """ISO-8601 text with six fraction digits and no zone, in the session time zone."""
     return F.date_format(_col(c), ISO_MICROS)
+
+
+def utc_date(c: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))

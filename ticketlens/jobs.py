@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from ticketlens.functions.text import topic_for_team as topic_name
 from ticketlens.model import (
     ANALYSER_GROUP,
+    ARCHIVER_GROUP,
     INGEST_TOPIC,
     MESSAGE_ID,
     MESSAGE_SCHEMA,
     ROUTER_GROUP,
 )
-from ticketlens.operators import history, keywords, offsets, quality, reports, sessions, timing
+from ticketlens.operators import history, keywords, offsets, quality, reports, sessions, suggest, timing
 from ticketlens.operators.enrich import (
     PriorityLevels,
     TeamRules,
@@ -36,8 +38,9 @@ from ticketlens.operators.enrich import (
 )
 from ticketlens.operators.messages import decode_messages as decode_of
 from ticketlens.operators.messages import encode_enriched, encode_ticket, parse_payloads
+from ticketlens.operators.messages import team_inboxes as inboxes_of
 from ticketlens.plans import analyzer
-from ticketlens.plans.resume import resume_ingest, resume_route
+from ticketlens.plans.resume import resume_archive, resume_ingest, resume_route
 from ticketlens.plans.state import TicketStateTable
 from ticketlens.session import run_dir, shared_dir
 from ticketlens.sources import jsonlines, tables
@@ -291,6 +294,12 @@ def route_tickets(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
     return sent
 
 
+def read_team_inboxes(spark: SparkSession, transport: Transport, rules: TeamRules) -> DataFrame:
+    """The inbox of every configured team, read back from the team topics."""
+    topics = [r.topic for r in rules.table(spark).select(topic_name("support_team").alias("topic")).distinct().collect()]
+    return inboxes_of(reduce(DataFrame.union, [transport.read(spark, topic) for topic in topics]))
+
+
 def publish_tickets(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the parsed tickets as key-less JSON messages to a fresh ingest topic."""
     out = _out(spark, out_dir, "publish")
@@ -366,6 +375,15 @@ def resume_ingest_from_offsets(spark: SparkSession, sf_dir: str, group: str = AN
     return resume_ingest(spark, inp.transport, store, group, inp.rules(), inp.levels(), tables.table_path(out, "tickets_enriched"))
 
 
+def archive_topic(spark: SparkSession, sf_dir: str, group: str = ARCHIVER_GROUP, out_dir: str | None = None) -> DataFrame:
+    """Append the messages that the archiver has not read yet to an archive divided by day, as
+    stored, before the topic expires them; return them."""
+    inp = Inputs(spark, sf_dir)
+    out = _out(spark, out_dir, "archive")
+    store = OffsetStore(f"{out}/offsets", initial=inp.consumer_offsets)
+    return resume_archive(spark, inp.transport, store, group, tables.table_path(out, "message_archive"))
+
+
 # Versions, duplicates and validation -----------------------------------------------------
 
 
@@ -420,6 +438,13 @@ def unknown_category_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.unknown_category_values(inp.tickets(), types, priorities)
 
 
+def suggest_ticket_type(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A type for every message by its subject, learned from the types that agents gave."""
+    inp = Inputs(spark, sf_dir)
+    types = [t[1] for t in inp.rules().teams if t[1] is not None]
+    return suggest.suggest_types(inp.tickets(), parse_payloads(inp.updates, keep=("timestamp",)), types)
+
+
 # Creation times and volume -----------------------------------------------------------------
 
 

@@ -100,6 +100,7 @@ SUMMARY_DOCUMENT = "insights_summary"
 # Reader groups of the shipped deployment.
 ANALYSER_GROUP = "ticket-analyser"
 ROUTER_GROUP = "ticket-router"
+ARCHIVER_GROUP = "ticket-archiver"
 
 # Size of the top-word report.
 TOP_WORDS = 10

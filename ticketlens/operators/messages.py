@@ -8,6 +8,8 @@ from pyspark.sql.types import ArrayType
 
 from ticketlens.model import ENRICHED_COLUMNS, MESSAGE_ID, TICKET_FIELDS, TICKET_SCHEMA
 
+ENRICHED_DDL = ", ".join(f"{c} {'int' if c == 'priority_level' else 'string'}" for c in ENRICHED_COLUMNS)
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Key and payload bytes as UTF-8 text, beside the message id; broker metadata dropped.
@@ -57,6 +59,16 @@ def encode_enriched(columns: tuple[str, ...] = ENRICHED_COLUMNS) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in columns]))
 
 
+def team_inboxes(routed: DataFrame) -> DataFrame:
+    """Every ticket in the messages of the team topics once per topic, however often it was sent.
+
+    Members left out of a payload are null. Messages are repeats when their topic and all
+    nine members are equal, so each version of a ticket keeps its row.
+    """
+    read = routed.select("topic", F.from_json(F.col("value").cast("string"), ENRICHED_DDL).alias("_t"))
+    return read.select("topic", "_t.*").distinct()
+
+
 def encode_ticket() -> Column:
     """The ingest payload: the six ticket fields as one JSON object, null fields kept."""
     return F.to_json(F.struct(*[F.col(c) for c in TICKET_FIELDS]), {"ignoreNullFields": "false"})

@@ -1,4 +1,4 @@
-"""Resumable routing and ingest driven by committed reader positions.
+"""Resumable routing, ingest and archiving driven by committed reader positions.
 
 A run reads, per topic partition, the messages from the group's start position (its
 committed offset, or the first stored offset when it has none or it expired) up to the
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.functions.text import topic_for_team
+from ticketlens.functions.text import topic_for_team, utc_date
 from ticketlens.model import ENRICHED_COLUMNS, INGEST_TOPIC, MESSAGE_ID
 from ticketlens.operators.enrich import PriorityLevels, TeamRules, enrich
 from ticketlens.operators.messages import encode_enriched
@@ -32,7 +32,8 @@ def _pending(spark: SparkSession, transport: Transport, store: OffsetStore, grou
 
 
 def _commit(store: OffsetStore, ranges: DataFrame, group: str, topic: str) -> None:
-    store.commit(ranges.select("partition", F.col("end_offset").alias("committed_offset")), group, topic)
+    """Move the group to the end of each partition that had new messages."""
+    store.commit(ranges.where("start_offset < end_offset").select("partition", F.col("end_offset").alias("committed_offset")), group, topic)
 
 
 def resume_route(
@@ -68,6 +69,20 @@ def batch_name(committed: DataFrame) -> str:
     return "-".join(f"{(n or 0) & (1 << 64) - 1:x}" for n in row)
 
 
+def _append_batch(spark: SparkSession, rows: DataFrame, committed: DataFrame, path: str, batch_column: str, *divided_by: str) -> DataFrame:
+    """Append rows to the table at ``path`` as the batch that follows ``committed``; return them
+    as stored. Only the batch's own folders are overwritten (dynamic partition overwrite), so a
+    run that died before committing and is started again replaces its partial output."""
+    name = batch_name(committed)
+    batch = rows.withColumn(batch_column, F.lit(name))
+    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*divided_by, batch_column).parquet(path)
+    return spark.read.schema(batch.schema).parquet(path).where(F.col(batch_column) == F.lit(name)).select(rows.columns)
+
+
+def _committed(spark: SparkSession, store: OffsetStore, group: str, topic: str) -> DataFrame:
+    return store.positions(spark).where((F.col("group_id") == group) & (F.col("topic") == topic))
+
+
 def resume_ingest(
     spark: SparkSession,
     transport: Transport,
@@ -79,16 +94,25 @@ def resume_ingest(
     topic: str = INGEST_TOPIC,
 ) -> DataFrame:
     """Append enriched rows for the messages past ``group``'s positions to the table at
-    ``table_path``, then commit; return the appended rows.
+    ``table_path``, partitioned by ``ingest_batch``, then commit; return the appended rows."""
+    todo, ranges = _pending(spark, transport, store, group, topic)
+    rows = enrich(todo, rules, levels).select(*MESSAGE_ID, *ENRICHED_COLUMNS)
+    appended = _append_batch(spark, rows, _committed(spark, store, group, topic), table_path, "ingest_batch")
+    _commit(store, ranges, group, topic)
+    return appended
+
 
-    The table is partitioned by ``ingest_batch``. Each run overwrites only its own batch
-    (dynamic partition overwrite), so a run that died before committing and is started
-    again replaces its partial output instead of adding to it.
+def resume_archive(
+    spark: SparkSession, transport: Transport, store: OffsetStore, group: str, table_path: str, topic: str = INGEST_TOPIC
+) -> DataFrame:
+    """Append the messages past ``group``'s positions, unchanged, to the archive at
+    ``table_path``, then commit; return the appended messages.
+
+    The archive is partitioned by ``day`` (the UTC date of the message's timestamp) and
+    ``archive_batch``, so readers of a few days open only their folders.
     """
     todo, ranges = _pending(spark, transport, store, group, topic)
-    committed = store.positions(spark).where((F.col("group_id") == group) & (F.col("topic") == topic))
-    name = batch_name(committed)
-    rows = enrich(todo, rules, levels).select(*MESSAGE_ID, *ENRICHED_COLUMNS).withColumn("ingest_batch", F.lit(name))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_batch").parquet(table_path)
+    rows = todo.select(utc_date("timestamp").alias("day"), "topic", *MESSAGE_ID, "timestamp", "timestampType", "key", "value")
+    appended = _append_batch(spark, rows, _committed(spark, store, group, topic), table_path, "archive_batch", "day")
     _commit(store, ranges, group, topic)
-    return spark.read.parquet(table_path).where(F.col("ingest_batch") == F.lit(name)).select(*MESSAGE_ID, *ENRICHED_COLUMNS)
+    return appended
