@@ -46,7 +46,7 @@ from ticketlens.session import run_dir, shared_dir
 from ticketlens.sources import jsonlines, tables
 from ticketlens.sources.offset_store import OffsetStore
 from ticketlens.sources.synthetic import generate_tickets
-from ticketlens.sources.topics import Transport, routed_messages
+from ticketlens.sources.topics import Transport
 
 
 @dataclass
@@ -93,6 +93,11 @@ class Inputs:
         return enrich(self.messages, self.rules(), self.levels(), keep=keep)
 
 
+def _source_id() -> list[Column]:
+    """The message that a sent message is made from."""
+    return [F.col(c).alias(f"source_{c}") for c in MESSAGE_ID]
+
+
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or run_dir(spark, name)
 
@@ -125,14 +130,14 @@ def enriched_tickets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_ticket_topic(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Enrich the topic, replace ``tickets_enriched`` and return it with message ids.
 
-    The enriched rows are written once, with partition and offset, as the run's snapshot;
-    the table and the returned rows are both read from it.
+    The offset range is fixed first, so the table and the returned rows hold the same messages.
     """
     out = _out(spark, out_dir, "ingest")
     inp = Inputs(spark, sf_dir)
-    snap = analyzer.take_snapshot(inp.messages, inp.rules(), inp.levels(), out)
-    tables.write_enriched(snap, out)
-    return analyzer.snapshot_enriched(snap)
+    rules, levels = inp.rules(), inp.levels()
+    snapshot = analyzer.take_snapshot(inp.messages, out)
+    analyzer.store_enriched(snapshot, rules, levels, out)
+    return enrich(snapshot, rules, levels)
 
 
 def ingest_ticket_files(spark: SparkSession, path: str, sf_dir: str) -> DataFrame:
@@ -260,7 +265,8 @@ def insights_summary(spark: SparkSession, sf_dir: str, as_of: datetime | None =
 def report_consistency(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check one snapshot's reports against each other; raise when they disagree."""
     inp = Inputs(spark, sf_dir)
-    snap = analyzer.take_snapshot(inp.messages, inp.rules(), inp.levels(), _out(spark, out_dir, "consistency"))
+    out = _out(spark, out_dir, "consistency")
+    snap = analyzer.store_enriched(analyzer.take_snapshot(inp.messages, out), inp.rules(), inp.levels(), out)
     check = reports.report_consistency(
         reports.total_tickets(snap),
         reports.stats_by_type(snap),
@@ -284,14 +290,15 @@ def route_tickets(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
     """Append every message to its team topic (one write), and return what was sent."""
     inp = Inputs(spark, sf_dir)
     out = _out(spark, out_dir, "route")
-    routed = inp.enriched().select(
-        *MESSAGE_ID, topic_name("support_team").alias("topic"), "key", encode_enriched().alias("value")
+    routed = inp.enriched().select(*_source_id(), topic_name("support_team").alias("topic"), "key", encode_enriched().alias("value"))
+    sent = Transport.files(f"{out}/topics").append_traced(routed)
+    return sent.select(
+        F.col("source_partition").alias("partition"),
+        F.col("source_offset").alias("offset"),
+        "topic",
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
     )
-    path = tables.table_path(out, "routed")
-    routed.write.mode("overwrite").parquet(path)
-    sent = spark.read.parquet(path)
-    Transport.files(f"{out}/topics").append(sent.select(*routed_messages(F.col("topic"), F.col("key"), F.col("value"))))
-    return sent
 
 
 def read_team_inboxes(spark: SparkSession, transport: Transport, rules: TeamRules) -> DataFrame:
@@ -304,17 +311,8 @@ def publish_tickets(spark: SparkSession, sf_dir: str, out_dir: str | None = None
     """Publish the parsed tickets as key-less JSON messages to a fresh ingest topic."""
     out = _out(spark, out_dir, "publish")
     tickets = Inputs(spark, sf_dir).tickets()
-    messages = tickets.select(
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-        F.lit(None).cast("binary").alias("key"),
-        encode_ticket().cast("binary").alias("value"),
-    )
-    path = tables.table_path(out, "published")
-    messages.write.mode("overwrite").parquet(path)
-    sent = spark.read.parquet(path)
-    Transport.files(f"{out}/topics").append(sent.select(F.lit(INGEST_TOPIC).alias("topic"), "key", "value"))
-    return sent
+    messages = tickets.select(*_source_id(), F.lit(INGEST_TOPIC).alias("topic"), F.lit(None).cast("binary").alias("key"), encode_ticket().alias("value"))
+    return Transport.files(f"{out}/topics").append_traced(messages).select("source_partition", "source_offset", "key", "value")
 
 
 # The analyser run ----------------------------------------------------------------------

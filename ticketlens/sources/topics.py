@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketlens.model import MESSAGE_SCHEMA
 
@@ -90,11 +91,23 @@ class Transport:
         if self.kind == "kafka":
             routed.select("topic", "key", "value").write.format("kafka").options(**self.kafka_write_options()).save()
             return
+        self._append_files(routed.select("topic", "key", "value"))
+
+    def append_traced(self, routed: DataFrame) -> DataFrame:
+        """Append rows as :meth:`append` does, to a file transport, and return them as stored.
+        Further columns of ``routed`` are stored beside the message; readers of the topic don't
+        see them."""
+        first, stored = self._append_files(routed)
+        return routed.sparkSession.read.schema(stored).parquet(self.location).where(F.col("offset") >= F.lit(first))
+
+    def _append_files(self, routed: DataFrame) -> tuple[int, StructType]:
+        """Write the rows; return the first offset they can have and the columns written."""
         spark = routed.sparkSession
         base = self.log_end(spark)
         messages = self._file_messages(routed, base)
         messages.write.mode("append").partitionBy("topic").parquet(self.location)
         self._record_log_end(spark, base, messages.rdd.getNumPartitions())
+        return base, messages.schema
 
     @property
     def _log_end_path(self) -> str:
@@ -119,8 +132,9 @@ class Transport:
         per-task step with no sort or shuffle.
         """
         part = F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(self.partitions)).cast("int")
+        further = [c for c in routed.columns if c not in ("topic", "key", "value")]
         rows = routed.select(
-            F.col("topic"), F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
+            "topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), *further
         )
         return rows.select(
             "key",
@@ -130,6 +144,7 @@ class Transport:
             (F.lit(base).cast("bigint") + F.monotonically_increasing_id()).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
+            *further,
         )
 
     def _record_log_end(self, spark: SparkSession, base: int, tasks: int) -> None:
