@@ -83,7 +83,8 @@ def _shipped(source: DataFrame, marks: np.ndarray, key_type: str) -> DataFrame:
 
 
 def _count_bucket(rows: list[tuple]) -> Iterator[tuple]:
-    """For the strings of one bucket or slice: (m, string, window's place, digest, repeated)."""
+    """For the strings of one bucket or slice: (m, string, window's place, digest, repeated). In a slice,
+    each distinct window gives its digest once."""
     windows = []
     for i, (_, _, packed, copies, _) in enumerate(rows):
         ends = [j for j, b in enumerate(packed) if b == 32] + [len(packed)]
@@ -96,12 +97,11 @@ def _count_bucket(rows: list[tuple]) -> Iterator[tuple]:
         while end < len(windows) and windows[end][0] == text:
             total += windows[end][3]
             end += 1
+        digest = hashlib.blake2b(text, digest_size=16).digest() if rows[0][4] > 1 else None
         for _, i, j, _ in windows[at:end]:
-            m, string, _, _, slices = rows[i]
-            if total > 1:
-                yield m, string, j, None, True
-            elif slices > 1:
-                yield m, string, j, hashlib.blake2b(text, digest_size=16).digest(), False
+            if total > 1 or digest:
+                yield *rows[i][:2], j, digest, total > 1
+            digest = None
         at = end
 
 
@@ -124,14 +124,14 @@ def repeated_windows(shipped: DataFrame) -> DataFrame:
     also start elsewhere.
 
     Copies of a string are counted before they are shuffled. Where a bucket is split, windows that are
-    single in their slice are compared across slices by digest.
+    single in their slice are compared by digest with all windows of the other slices.
     """
     strings = shipped.groupBy("m", "packed").agg(F.count("*").alias("copies")).withColumn("string", F.xxhash64("packed"))
     full = parked(shipped.groupBy("m").agg(F.count("*").alias("n")).where(F.col("n") > BUCKET_ROWS).selectExpr("m", f"ceil(n / {BUCKET_ROWS}) slices"), "full-buckets")
     sliced = strings.join(full, "m", "left").withColumn("slices", F.coalesce("slices", F.lit(1))).withColumn("slice", F.pmod("string", F.col("slices")))
     counted = parked(sliced.repartition("m", "slice").sortWithinPartitions("m", "slice").mapInPandas(_buckets, "m long, string long, place int, digest binary, repeated boolean"), "windows")
-    single = counted.where("not repeated")
-    across = single.join(single.groupBy("digest").count().where("count > 1"), "digest", "left_semi")
+    elsewhere = counted.where("digest is not null").groupBy("digest").count().where("count > 1")
+    across = counted.where("not repeated").join(elsewhere, "digest", "left_semi").select(counted.columns)
     return counted.where("repeated").unionByName(across).groupBy("m", "string").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("mask"))
 
 
