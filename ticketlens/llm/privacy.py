@@ -27,8 +27,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NO_DIGITS = {i: None for i in range(128) if not chr(i).isdigit()}
 _TRIGGER = re.compile("[0-9@]")
-_IS_TRIGGER = np.zeros(256, bool)
-_IS_TRIGGER[[*range(48, 58), 64]] = True
+#: The same, or an @ spelt out, as in some e-mail addresses.
+_SPELT = re.compile("[0-9@]|(?<![A-Za-z0-9])at(?![A-Za-z0-9])", re.I)
+_AT = re.compile(r"\s?[(\[]at[)\]]|\sat\s", re.I)
 
 
 def luhn(digits: str) -> bool:
@@ -111,7 +112,8 @@ def train_tagger(words: list[str], texts: int = TRAINING_TEXTS, epochs: int = EP
 def tagged_spans(texts: list[str], tagger: Tagger, batch: int = 2048) -> list[list[Span]]:
     """The spans that the tagger finds in each whole text.
 
-    Every kind holds a digit or an @, so windows without either are skipped. Windows overlap by half.
+    Every kind holds a digit, an @ or the word "at" for it, so windows without any are skipped. Windows
+    overlap by half.
     Spans of one kind that overlap across windows are parts of one; of overlapping kinds the longer
     stays.
     """
@@ -129,10 +131,10 @@ def tagged_spans(texts: list[str], tagger: Tagger, batch: int = 2048) -> list[li
         waiting.clear()
 
     for i, text in enumerate(texts):
-        if not _TRIGGER.search(text):
+        cells = np.array([m.start() for m in _SPELT.finditer(text)], np.int64) // STRIDE
+        if not len(cells):
             continue
         data = _encoded(text)
-        cells = np.flatnonzero(_IS_TRIGGER[data]) // STRIDE
         for start in np.unique(np.concatenate([np.maximum(cells - 1, 0), cells])) * STRIDE:
             window = np.zeros(LENGTH, np.int64)
             part = data[start : start + LENGTH]
@@ -160,7 +162,13 @@ def _reconciled(text: str, found: list[Span]) -> list[Span]:
             end += 1
         while start and text[start - 1].isalnum() and text[start].isalnum():
             start -= 1
-        if end - start >= 7 and _TRIGGER.search(text, start, end) and not _overlaps(kept, start, end):
+        # The whole word before a spelt-out @ belongs to the address, and no other.
+        at = _AT.search(text, start, end) if kind == "email" else None
+        if at and (before := text[start : at.start()].split()):
+            start = text.rindex(before[-1], start, at.start())
+            while start and text[start - 1] in _LOCAL:
+                start -= 1
+        if end - start >= 7 and (_SPELT if kind == "email" else _TRIGGER).search(text, start, end) and not _overlaps(kept, start, end):
             kept.append((start, end, kind))
     return sorted(kept)
 
