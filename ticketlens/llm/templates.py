@@ -22,6 +22,12 @@ LITERAL = 4
 UNITS = "km/h|km|cm|mm|m|kg|mg|g|ml|l|ms|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inches|pounds?|dollars?|euros?|cents?|usd|eur|percent|%|€|\\$"
 
 _SPACE = r"[ \t\n\x0B\f\r]"
+_MARKS = """.,;:!?"')"""
+
+
+def _plain(text: Column) -> Column:
+    """The text in lower case without the marks at its words' ends; a word of marks alone stays."""
+    return F.lower(F.regexp_replace(text, rf"(?<=[^ \t\n\x0B\f\r{_MARKS}])[{_MARKS}]+(?={_SPACE}|$)", ""))
 
 
 def template(text: Column) -> Column:
@@ -33,7 +39,7 @@ def template(text: Column) -> Column:
     named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\d,;:][ \n].)\p{Ll}+", "<name>")
     counted = F.regexp_replace(named, r"\d+(?:[.,]\d+)*", "<number>")
     measured = F.regexp_replace(counted, rf"(?i)<number>( ?)(?:{UNITS})(?![\p{{L}}\d])", "<number>$1<unit>")
-    return F.lower(F.regexp_replace(measured, rf"""[.,;:!?"')]+(?<=[^ \t\n\x0B\f\r].)(?={_SPACE}|$)""", ""))
+    return _plain(measured)
 
 
 def words(text: Column) -> Column:
