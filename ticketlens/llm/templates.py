@@ -18,6 +18,7 @@ WINDOW = 8
 COVERED = 0.5
 #: Words in a window that aren't placeholders, at least; fewer say nothing about a question.
 LITERAL = 4
+NO_WINDOWS = "cast(array() as array<struct<place:int,window:bigint>>)"
 #: Units that may follow a number.
 UNITS = "km/h|km|cm|mm|m|kg|mg|g|ml|l|ms|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inches|pounds?|dollars?|euros?|cents?|usd|eur|percent|%|€|\\$"
 
@@ -46,20 +47,28 @@ def words(text: Column) -> Column:
     return F.filter(F.split(text, f"{_SPACE}+"), lambda w: w != "")
 
 
-def _windows(found: Column) -> Column:
-    """A hash for each window of the words; texts shorter than a window have none."""
-    hashes = lambda w: F.transform(F.sequence(F.lit(1), F.size(w) - WINDOW + 1), lambda i: F.xxhash64(F.slice(w, i, WINDOW)))
-    return let(found, lambda w: F.when(F.size(w) >= WINDOW, hashes(w)).otherwise(F.expr("cast(array() as array<bigint>)")))
+def _windows(found: Column, size: int) -> Column:
+    """Place and hash of each window of `size` words; texts with fewer words have none."""
+    window = lambda w: lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(w, i + 1, size)).alias("window"))
+    return let(found, lambda w: F.when(F.size(w) >= size, F.transform(F.sequence(F.lit(0), F.size(w) - size), window(w))).otherwise(F.expr(NO_WINDOWS)))
 
 
 def question_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
     """Each window of each question: `item`, `at`, `window` (its hash), `n_windows`, and the template
-    words `form` with the plain words `asked` behind them."""
-    parts = benchmark.select(F.col(item).alias("item"), words(template(F.col(text))).alias("form"), words(F.col(text)).alias("asked"))
+    words `form` with the plain words `asked` behind them.
+
+    A question shorter than a window is one window, hashed by its plain words too, since its first word
+    may look like a name where a text goes on before it. Where a question has no window with enough literal
+    words, `typed` is false and its windows are hashed by their plain words, which must then be equal.
+    """
+    parts = benchmark.select(F.col(item).alias("item"), words(template(F.col(text))).alias("form"), words(F.col(text)).alias("asked"), words(_plain(F.col(text))).alias("plain"))
     here = lambda column: F.slice(column, F.col("at") + 1, WINDOW).alias(column)
-    placed = parts.select("*", _windows(F.col("form")).alias("hashes")).select("*", F.posexplode("hashes").alias("at", "window"))
-    cut = placed.select("item", "at", "window", here("form"), here("asked")).where(F.size(F.filter("form", lambda w: ~w.startswith("<"))) >= LITERAL)
-    return cut.join(cut.groupBy("item").agg(F.countDistinct("at").alias("n_windows")), "item")
+    placed = parts.where(F.size("form") > 0).select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.size("form") - WINDOW, F.lit(0)))).alias("at"))
+    cut = placed.select("item", "at", here("form"), here("asked"), here("plain")).withColumn("typed", F.size(F.filter("form", lambda w: ~w.startswith("<"))) >= LITERAL)
+    usable = cut.join(cut.groupBy("item").agg(F.max("typed").alias("typed")), ["item", "typed"])
+    both = F.when(F.col("typed") & (F.size("form") < WINDOW), F.array(F.lit(True), F.lit(False))).otherwise(F.array("typed"))
+    hashed = usable.withColumn("typed", F.explode(both)).select("item", "at", F.xxhash64(F.when(F.col("typed"), F.col("form")).otherwise(F.col("plain"))).alias("window"), "form", "asked", "typed")
+    return hashed.join(hashed.groupBy("item").agg(F.countDistinct("at").alias("n_windows")), "item")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -68,14 +77,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     the document text's xxhash64.
 
     Windows count along an alignment of question and document in which each value of the question
-    always stands against the same value of the document. Null texts, and questions shorter than a
-    window, match nothing; documents with equal key and text give one row. The questions' windows are
+    always stands against the same value of the document. Null and empty texts match nothing; documents with equal key and text give one row. The questions' windows are
     stored first, so the planner knows their size: it broadcasts them when that is below its limit
     and shuffles both sides by hash otherwise.
     """
     questions = parked(question_windows(benchmark), "questions")
     same = [F.col(key).alias("k"), F.xxhash64(text).alias("t")]
-    hashed = docs.where(F.col(text).isNotNull()).select(*same, F.posexplode(_windows(words(template(F.col(text))))).alias("place", "window"))
+    # One row for each window length in use, twice at most.
+    kinds = questions.select(F.size("form"), "typed").distinct().collect()
+    windows = [_windows(words((template if typed else _plain)(F.col(text))), size) for size, typed in sorted(kinds)]
+    hashed = docs.where(F.col(text).isNotNull()).select(*same, F.inline(F.concat(*windows) if windows else F.expr(NO_WINDOWS)))
     hits = parked(hashed.join(questions.select("window").distinct(), "window", "left_semi").distinct(), "hits")
     # Only documents with a hit are read again, for the words behind the placeholders. A document's
     # hits are no more than its words.
