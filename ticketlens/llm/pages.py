@@ -31,6 +31,8 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 _APART = frozenset("head nav aside footer form button select menu dialog".split())
 #: Prose; inside an article it stays even if it recurs, since sites publish texts more than once.
 _PROSE = frozenset("article main body html p h1 h2 h3 h4 h5 h6 blockquote pre li ul ol dl dt dd table tr td th tbody figure br".split())
+#: Elements that are kept whatever their labels say.
+_FRAME = frozenset("html body main article".split())
 #: Words in the class, id or role of elements that hold menus, notices, adverts and comments.
 _LABELS = re.compile(
     r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|sidebar|menu|nav\w*|breadcrumbs?|comments?|respond|footer|share|social|related|newsletter|subscribe|popup|modal|complementary|contentinfo|search)(?![a-z])"""
@@ -42,12 +44,24 @@ _CLOSES = {"li": "li", "tr": "tr", "td": "td", "th": "td", "dt": "dd", "dd": "dt
 
 
 class Element:
-    __slots__ = ("tag", "marked", "parts", "hash", "parent")
+    """`size` counts the words of prose, without links; `heads` tells whether a main text may begin in
+    it."""
+
+    __slots__ = ("tag", "marked", "parts", "hash", "parent", "size", "heads")
 
     def __init__(self, tag: str, marked: bool, parent: Element | None):
         self.tag, self.marked, self.parent = tag, marked, parent
         self.parts: list[str | Element] = []
-        self.hash = 0
+        self.hash = self.size = 0
+        self.heads = False
+
+    def measure(self) -> None:
+        """Sets the measures from those of the parts."""
+        inner = [p for p in self.parts if isinstance(p, Element)]
+        own = sum(len(p.split()) for p in self.parts if isinstance(p, str))
+        self.heads = self.tag in ("main", "h1") or self.tag == "article" and not self.marked or any(p.heads for p in inner)
+        if self.tag not in _APART and self.tag != "a" and (self.heads or not self.marked or self.tag in _FRAME):
+            self.size = own + sum(p.size for p in inner)
 
 
 def parse(html: str) -> list[Element]:
@@ -63,6 +77,7 @@ def parse(html: str) -> list[Element]:
         while len(open_elements) > keep:
             e = open_elements.pop()
             e.hash = xxhash.xxh64_intdigest("\x00".join([e.tag, *(p.strip() if isinstance(p, str) else f"{p.hash:x}" for p in e.parts)]).encode("utf-8", "surrogatepass")) >> 1
+            e.measure()
             done.append(e)
 
     for m in _TOKEN.finditer(html):
@@ -95,33 +110,56 @@ def parse(html: str) -> list[Element]:
     return done
 
 
-def _within(elements: list[Element]) -> str:
-    """The element that holds the main text: an article, else `main`, else the whole page."""
-    tags = {e.tag for e in elements}
-    return next((t for t in ("article", "main") if t in tags), "html")
+def _dropped(e: Element, page: Element) -> bool:
+    """Whether the element holds no main text. A labelled one that holds most of the page's prose, with
+    its heading or article, is a part of the layout and stays."""
+    return e.tag in _APART or e.marked and e.tag not in _FRAME and not (e.heads and 2 * e.size > page.size)
+
+
+def _within(page: Element) -> str:
+    """The element that holds the main text: articles or else `main`, if most of the prose that isn't
+    dropped is in them, else the whole page."""
+    sizes, lost, waiting = {"article": 0, "main": 0}, 0, [(page, "")]
+    while waiting:
+        e, inside = waiting.pop()
+        if _dropped(e, page):
+            lost += e.size
+            if inside:
+                sizes[inside] -= e.size
+            continue
+        if e.tag in sizes and inside != "article" and e.tag != inside:
+            sizes[e.tag] += e.size
+            inside = e.tag
+        waiting += [(p, inside) for p in e.parts if isinstance(p, Element)]
+    return next((t for t, size in sizes.items() if 2 * size > page.size - lost), "html")
+
+
+def _may_recur(e: Element, prose: bool) -> bool:
+    """Whether the element goes if it recurs on the site; inside an article (`prose`) its prose stays."""
+    return e.parent is not None and not (prose and e.tag in _PROSE)
 
 
 def removable(elements: list[Element]) -> Iterator[Element]:
-    """The elements that go if they recur on the site: all but the prose of an article, and what lies
-    in elements that hold no main text anyway."""
-    within = _within(elements)
-    waiting = [(elements[-1], False)]
+    """The elements that go if they recur on the site, and those that hold no main text anyway."""
+    page = elements[-1]
+    within = _within(page)
+    waiting = [(page, False)]
     while waiting:
         e, inside = waiting.pop()
         inside = inside or within != "html" and e.tag == within
-        if e.parent and e.parts and not (inside and e.tag in _PROSE):
+        if e.parts and _may_recur(e, inside):
             yield e
-        if e.tag not in _APART and not e.marked:
+        if not _dropped(e, page):
             waiting += [(p, inside) for p in e.parts if isinstance(p, Element)]
 
 
 def main_text(html: str, recurring: set[int]) -> str:
     """The page's text without the subtrees in `recurring` and without elements that hold no main
     text: that of its articles, or else of its `main`, or else of the whole body."""
-    elements = parse(html)
-    within = _within(elements)
+    page = parse(html)[-1]
+    within = _within(page)
     out: list[str] = []
-    waiting: list[tuple[str | Element, bool]] = [(elements[-1], within == "html")]
+    waiting: list[tuple[str | Element, bool]] = [(page, within == "html")]
     while waiting:
         part, inside = waiting.pop()
         if isinstance(part, str):
@@ -129,9 +167,9 @@ def main_text(html: str, recurring: set[int]) -> str:
                 out.append(unescape(part))
             continue
         inside = inside or part.tag == within
-        if part.tag in _APART or part.tag == "header" and within == "html" or part.marked and part.tag not in ("html", "body", "main", "article"):
+        if _dropped(part, page) or part.tag == "header" and within == "html":
             continue
-        if part.hash in recurring and not (inside and within != "html" and part.tag in _PROSE) and part.parent:
+        if part.hash in recurring and _may_recur(part, inside and within != "html"):
             continue
         if part.tag not in _INLINE:
             out.append(" ")
