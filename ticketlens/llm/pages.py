@@ -16,6 +16,8 @@ from ticketlens.llm.tables import parked
 
 #: Pages of one host, and different surroundings on them, from which a subtree counts as the site's.
 RECURRING = 10
+#: Share of the host's pages on which it must also be.
+SHARE = 0.05
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -31,6 +33,8 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 _APART = frozenset("head nav aside footer form button select menu dialog".split())
 #: Prose; inside an article it stays even if it recurs, since sites publish texts more than once.
 _PROSE = frozenset("article main body html p h1 h2 h3 h4 h5 h6 blockquote pre li ul ol dl dt dd table tr td th tbody figure br".split())
+#: Parts of tables and lists, which say something only where they stand.
+_CELLS = frozenset("td th tr tbody thead tfoot caption li dt dd".split())
 #: Elements that are kept whatever their labels say.
 _FRAME = frozenset("html body main article".split())
 #: Words in the class, id or role of elements that hold menus, notices, adverts and comments.
@@ -45,20 +49,25 @@ _CLOSES = {"li": "li", "tr": "tr", "td": "td", "th": "td", "dt": "dd", "dd": "dt
 
 class Element:
     """`size` counts the words of prose, without links; `heads` tells whether a main text may begin in
-    it."""
+    it; `links` is the number of links in an element that holds nothing else; `firm` elements are
+    pieces of running text, a table or a list."""
 
-    __slots__ = ("tag", "marked", "parts", "hash", "parent", "size", "heads")
+    __slots__ = ("tag", "marked", "parts", "hash", "parent", "size", "heads", "links", "firm")
 
     def __init__(self, tag: str, marked: bool, parent: Element | None):
         self.tag, self.marked, self.parent = tag, marked, parent
         self.parts: list[str | Element] = []
-        self.hash = self.size = 0
-        self.heads = False
+        self.hash = self.size = self.links = 0
+        self.heads, self.firm = False, tag in _VOID
 
     def measure(self) -> None:
         """Sets the measures from those of the parts."""
         inner = [p for p in self.parts if isinstance(p, Element)]
         own = sum(len(p.split()) for p in self.parts if isinstance(p, str))
+        solid = [p for p in inner if p.tag not in _VOID]
+        self.links = len(solid) if not own and all(p.tag == "a" for p in solid) else 0
+        self.firm = self.tag in _INLINE or self.tag in _CELLS and self.links < (1 if self.tag == "li" else 2)
+        self.firm = self.firm and all(p.firm for p in inner)
         self.heads = self.tag in ("main", "h1") or self.tag == "article" and not self.marked or any(p.heads for p in inner)
         if self.tag not in _APART and self.tag != "a" and (self.heads or not self.marked or self.tag in _FRAME):
             self.size = own + sum(p.size for p in inner)
@@ -135,8 +144,11 @@ def _within(page: Element) -> str:
 
 
 def _may_recur(e: Element, prose: bool) -> bool:
-    """Whether the element goes if it recurs on the site; inside an article (`prose`) its prose stays."""
-    return e.parent is not None and not (prose and e.tag in _PROSE)
+    """Whether the element goes if it recurs on the site. Pieces of running text, tables and lists stay,
+    but not the links of a list of links; inside an article (`prose`) all its prose stays."""
+    if not e.parent or prose and e.tag in _PROSE:
+        return False
+    return not e.firm or e.tag == "a" and e.parent.links > 1 and e.parent.tag not in _PROSE and e.parent.tag not in _INLINE
 
 
 def removable(elements: list[Element]) -> Iterator[Element]:
@@ -178,11 +190,11 @@ def main_text(html: str, recurring: set[int]) -> str:
     return " ".join("".join(out).split())
 
 
-def extract(pages: DataFrame, least: int = RECURRING) -> DataFrame:
+def extract(pages: DataFrame, least: int = RECURRING, share: float = SHARE) -> DataFrame:
     """page_id, url and main text of every page, with its length in code points.
 
-    Subtrees are hashed on every page and counted per host; those on at least `least` pages, in as
-    many different surroundings, belong to the site and are deleted. (A text published again brings
+    Subtrees are hashed on every page and counted per host; those on at least `least` pages and a
+    `share` of the host's, in `least` different surroundings, belong to the site and are deleted. (A text published again brings
     its surroundings along.) A null html counts as empty and gives an empty text; pages without a url
     form a host of their own. Repeated rows each get their row.
     """
@@ -192,12 +204,14 @@ def extract(pages: DataFrame, least: int = RECURRING) -> DataFrame:
         for batch in batches:
             rows = []
             for host, page, html in zip(batch["host"], batch["page"], batch["html"]):
-                rows += {(host, page, e.hash, e.parent.hash) for e in removable(parse(html))}
+                # Hashes aren't negative; -1 counts the page itself.
+                rows += {(host, page, -1, 0), *((host, page, e.hash, e.parent.hash) for e in removable(parse(html)))}
             yield pd.DataFrame(rows, columns=["host", "page", "subtree", "around"])
 
     seen = parked(source.select("host", "page", "html").mapInPandas(hashed, "host string, page long, subtree long, around long"), "subtrees")
-    counted = seen.groupBy("host", "subtree").agg(F.approx_count_distinct("page", 0.03).alias("pages"), F.approx_count_distinct("around", 0.03).alias("surroundings"))
-    site = counted.where((F.col("pages") >= least) & (F.col("surroundings") >= least)).select("host", "subtree")
+    hosts = seen.where("subtree = -1").groupBy("host").agg(F.approx_count_distinct("page", 0.03).alias("all_pages"))
+    counted = seen.where("subtree != -1").groupBy("host", "subtree").agg(F.approx_count_distinct("page", 0.03).alias("pages"), F.approx_count_distinct("around", 0.03).alias("surroundings"))
+    site = counted.where((F.col("pages") >= least) & (F.col("surroundings") >= least)).join(hosts, "host").where(F.col("pages") >= share * F.col("all_pages")).select("host", "subtree")
     # A page's subtrees are no more than its tags.
     drop = seen.join(site, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("recurring"))
 
