@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import json
 
 from message_rows import messages, rows_by, ticket
 
-from ticketlens.operators.messages import decode_messages, encode_enriched, encode_ticket, parse_payloads
-from ticketlens.operators.enrich import PriorityLevels, TeamRules, enrich
+from ticketlens.operators.messages import SEAL, decode_messages, encode_enriched, encode_ticket, parse_payloads
+from ticketlens.operators.enrich import PriorityLevels, TeamRules, enrich, with_type
+from ticketlens.operators.quality import quarantine
 
 PAYLOADS = [
     ticket(ticket_id="t1", client_id="c1", created_at="2026-03-02T09:00:00.000000", subject="Login Bug.", type="incident", priority="high"),
@@ -78,7 +81,19 @@ def test_published_payload_round_trips(spark):
     assert sorted(back.select(cols).collect()) == sorted(tickets.select(cols).collect())
 
 
-def test_two_objects_in_one_payload_are_no_ticket(spark):
-    payloads = [b'{"type":"incident"}{"type":"question"}', b'{"type":"incident"},{"type":"question"}', b'{"type":"incident"}']
-    got = parse_payloads(messages(spark, payloads)).orderBy("offset").collect()
-    assert [r.type for r in got] == [None, None, "incident"]
+def test_payloads_with_text_after_the_object_are_no_tickets(spark):
+    one = '{"type":"incident"}'
+    followed = [f"{one}{one}", f"{one},{one}", f"{one} rest", f"{one}] rest", f"{one}}}", f"{one},", f'{one}, {{"{SEAL}": "1"}}] rest']
+    alone = [one, f" {one}\n", '{"type":"incident","tags":[{"type":"x"}]}']
+    got = parse_payloads(messages(spark, followed + alone)).orderBy("offset").collect()
+    assert [r.type for r in got] == [None] * len(followed) + ["incident"] * len(alone)
+    assert quarantine(messages(spark, followed + alone)).count() == len(followed)
+
+
+def test_payloads_are_parsed_once(spark):
+    df = messages(spark, PAYLOADS)
+    for rows in (parse_payloads(df), enrich(df, TeamRules(), PriorityLevels()), quarantine(df), with_type(parse_payloads(df), "incident")):
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            rows.explain()
+        assert plan.getvalue().count("from_json(") == 1

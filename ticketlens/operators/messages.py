@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ticketlens.model import ENRICHED_COLUMNS, MESSAGE_ID, TICKET_FIELDS, TICKET_SCHEMA
 
 ENRICHED_DDL = ", ".join(f"{c} {'int' if c == 'priority_level' else 'string'}" for c in ENRICHED_COLUMNS)
 
+# Member that closes the array a payload is parsed in.
+SEAL = "end of payload"
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Key and payload bytes as UTF-8 text, beside the message id; broker metadata dropped.
@@ -27,16 +30,23 @@ def payload_text(value: Column | str = "value") -> Column:
     return F.try_validate_utf8(c.cast("string"))
 
 
-def ticket_struct(text: Column) -> Column:
-    """Parse JSON text against the fixed six-field schema.
+def with_ticket_fields(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the six ticket fields, read from JSON text with a fixed schema.
 
     Names match exactly and the last of a repeated name wins; numbers, booleans and
-    nested values become their JSON text; single quotes are accepted. Anything that is not
-    one JSON object, such as two objects after each other, gives a null struct or a struct
-    of nulls. Read as the only member of an array, the text can't end before its last sign.
+    nested values become their JSON text; single quotes are accepted. Text that is not
+    one JSON object and nothing else gives six nulls.
+
+    The text is read as the first of two members of an array. The second holds a hash of the
+    text: it is found in its place only if the text ended where its object did. The fields
+    come out of a generator, so no later filter or projection parses the text again.
     """
-    members = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(TICKET_SCHEMA))
-    return F.when(F.size(members) == 1, F.get(members, F.lit(0)))
+    sealed = StructType([*TICKET_SCHEMA.fields, StructField(SEAL, StringType())])
+    hashed = F.xxhash64("_text").cast("string")
+    members = F.concat(F.lit("["), F.col("_text"), F.lit(f', {{"{SEAL}": "'), hashed, F.lit('"}]'))
+    read = rows.select("*", text.alias("_text")).select(*rows.columns, hashed.alias("_hash"), F.from_json(members, ArrayType(sealed)).alias("_members"))
+    whole = (F.size("_members") == 2) & (F.get("_members", F.lit(1))[SEAL] == F.col("_hash"))
+    return read.select(*rows.columns, F.inline_outer(F.when(whole, F.slice("_members", 1, 1)))).drop(SEAL)
 
 
 def parse_payloads(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -44,13 +54,8 @@ def parse_payloads(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
     Unparseable payloads are kept as all-null tickets.
     """
-    parsed = messages.select(
-        *MESSAGE_ID,
-        *keep,
-        F.col("key").cast("string").alias("key"),
-        ticket_struct(payload_text("value")).alias("_t"),
-    )
-    return parsed.select(*MESSAGE_ID, *keep, "key", *[F.col("_t")[f].alias(f) for f in TICKET_FIELDS])
+    rows = messages.select(*MESSAGE_ID, *keep, F.col("key").cast("string").alias("_key"), F.col("value").alias("_value"))
+    return with_ticket_fields(rows, payload_text("_value")).select(*MESSAGE_ID, *keep, F.col("_key").alias("key"), *TICKET_FIELDS)
 
 
 def encode_enriched(columns: tuple[str, ...] = ENRICHED_COLUMNS) -> Column:

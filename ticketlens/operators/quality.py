@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.model import MESSAGE_ID, TICKET_FIELDS
-from ticketlens.operators.messages import payload_text, ticket_struct
+from ticketlens.operators.messages import payload_text, with_ticket_fields
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages holding no ticket (all six fields null), with their raw bytes and a reason:
     'null_payload', 'empty_payload' or 'no_ticket_fields'."""
-    t = ticket_struct(payload_text("value"))
-    parsed = messages.select(*MESSAGE_ID, "key", "value", t.alias("_t"))
-    no_ticket = F.coalesce(*[F.col("_t")[f] for f in TICKET_FIELDS]).isNull()
+    parsed = with_ticket_fields(messages.select(*MESSAGE_ID, "key", "value"), payload_text("value"))
+    no_ticket = F.coalesce(*TICKET_FIELDS).isNull()
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_payload"))
         .when(F.length("value") == 0, F.lit("empty_payload"))
