@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import packing, pages, passages, privacy, quality, secrets, simhash, templates, tokens, warc
+from ticketlens.llm import merkle, packing, pages, passages, privacy, quality, secrets, simhash, templates, tokens, warc
 from ticketlens.llm.tables import table
 from ticketlens.session import run_dir
 
@@ -65,3 +67,17 @@ def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data of every document: known forms, and what a trained tagger adds."""
     docs = table(spark, sf_dir, "documents")
     return privacy.find_personal_data(docs, privacy.train_tagger(privacy.ordinary_words(docs)))
+
+
+def prove_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hash-tree manifest of the documents, one tree per language, and a test of it: each row's
+    proof is folded with the row as it is or, for one row in three, with its text in lower case."""
+    docs = table(spark, sf_dir, "documents")
+    leaf = lambda text: merkle.row_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, leaf(lowered))
+    rows = docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), tampered.alias("claim"))
+    proofs = merkle.manifest(rows, tree="lang", key="doc_id")
+    checked = proofs.withColumn("folded_root", merkle.folded(F.coalesce("claim", "leaf"), F.col("path")))
+    siblings = F.transform("path", lambda level: F.concat(level["left"], level["right"]))
+    return checked.select("doc_id", "leaf", "subroot", "root", merkle.digest(siblings).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
