@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import merkle, packing, pages, passages, privacy, quality, secrets, simhash, templates, tokens, warc
+from ticketlens.llm import merkle, packing, pages, passages, privacy, quality, secrets, simhash, templates, tokens, vector_codes, warc
 from ticketlens.llm.tables import table
 from ticketlens.session import run_dir
 
@@ -81,3 +82,14 @@ def prove_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     checked = proofs.withColumn("folded_root", merkle.folded(F.coalesce("claim", "leaf"), F.col("path")))
     siblings = F.transform("path", lambda level: F.concat(level["left"], level["right"]))
     return checked.select("doc_id", "leaf", "subroot", "root", merkle.digest(siblings).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def compress_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as eight indexes into codebooks of sixteen entries, with the error made, the
+    error of all embeddings with its label, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(table(spark, sf_dir, "embeddings"), keep=("label",))
+    books = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    met = coded.join(by_label, F.col("label").eqNullSafe(F.col("same")))
+    return met.select("vec_id", code.alias("code"), "error", "label_error", F.lit(books).alias("codebooks_sha256"))
