@@ -8,7 +8,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import merkle, packing, pages, passages, privacy, quality, secrets, simhash, templates, tokens, vector_codes, warc
+from ticketlens.llm import backoff, merkle, packing, pages, passages, privacy, quality, secrets, simhash, templates, tokens, vector_codes, warc
 from ticketlens.llm.tables import table
 from ticketlens.session import run_dir
 
@@ -93,3 +93,10 @@ def compress_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
     met = coded.join(by_label, F.col("label").eqNullSafe(F.col("same")))
     return met.select("vec_id", code.alias("code"), "error", "label_error", F.lit(books).alias("codebooks_sha256"))
+
+
+def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log-probability of every document under a language model; one document in seven is held out
+    from learning it."""
+    docs = table(spark, sf_dir, "documents")
+    return backoff.score_texts(docs, held_out=F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
