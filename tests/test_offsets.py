@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import duckdb
@@ -15,6 +16,7 @@ from ticketlens.operators import offsets
 from ticketlens.operators.history import DEDUPE_MESSAGES_SQL
 from ticketlens.operators.offsets import CONSUMER_LAG_SQL, SNAPSHOT_BOUNDS_SQL
 from ticketlens.operators.reports import TOTAL_TICKETS_SQL
+from ticketlens.sources.topics import Transport, partition_ends
 
 
 @pytest.mark.parametrize("block", [offsets.BLOCK, 3])
@@ -78,8 +80,6 @@ def test_partition_skew_against_the_mean(spark):
 
 
 def test_kafka_transport_options():
-    from ticketlens.sources.topics import Transport
-
     kafka = Transport.kafka("broker:9092", **{"kafka.security.protocol": "SSL"})
     opts = kafka.kafka_read_options("client_tickets")
     assert opts["subscribe"] == "client_tickets" and opts["startingOffsets"] == "earliest" and opts["endingOffsets"] == "latest"
@@ -94,3 +94,27 @@ def test_unread_by_gives_what_one_group_read_and_the_other_did_not(spark):
     got = offsets.unread_by(rows, committed, "router", "reader")
     assert got.columns == rows.columns
     assert sorted((r.partition, r.offset) for r in got.collect()) == [(0, 103), (0, 106), (1, 101)]
+
+
+def test_kafka_reads_only_the_asked_offsets():
+    options = Transport.kafka("broker:9092").kafka_range_options("t", {3: (10, 20), 0: (5, 9)})
+    assert "subscribe" not in options and json.loads(options["assign"]) == {"t": [0, 3]}
+    assert json.loads(options["startingOffsets"]) == {"t": {"0": 5, "3": 10}}
+    assert json.loads(options["endingOffsets"]) == {"t": {"0": 9, "3": 20}}
+
+
+def test_partition_ends_come_from_the_broker():
+    """The consumer is a stand-in for Kafka's, with the calls that are used."""
+
+    class Partition(tuple):
+        partition = lambda self: self[1]
+
+    class List(list):
+        add = list.append
+
+    class Consumer:
+        partitionsFor = lambda self, topic: [Partition((topic, p)) for p in (0, 1, 2)]
+        beginningOffsets = lambda self, asked: {p: 100 for p in asked}
+        endOffsets = lambda self, asked: {p: 100 + 5 * p[1] for p in asked}
+
+    assert partition_ends(Consumer(), "t", lambda t, p: Partition((t, p)), List) == [(1, 100, 104, None), (2, 100, 109, None)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from message_rows import messages, rows_by, ticket
 
 from ticketlens.model import INGEST_TOPIC
@@ -70,6 +72,39 @@ def test_route_stream_routes_each_message_once(spark):
     assert _sorted(got.select(expected.columns)) == _sorted(expected)
 
 
+def test_a_stop_at_any_point_routes_each_message_once(spark):
+    root = run_dir(spark, "stopped-route")
+    source = f"{root}/topics/topic={INGEST_TOPIC}"
+    msgs = messages(spark, PAYLOADS, partitions=[0, 1] * 4)
+    topics = Transport.files(f"{root}/routed")
+
+    def run():
+        stream = live.message_stream(spark, Transport.files(f"{root}/topics"))
+        live.stream_route(stream, TeamRules(), PriorityLevels(), topics, f"{root}/cp").awaitTermination()
+
+    def found():
+        names = {r.topic for r in live.routed_rows(msgs, TeamRules(), PriorityLevels()).collect()}
+        return sorted((r.topic, r.partition, r.offset) for t in names for r in topics.read(spark, t).collect())
+
+    for batch, rows in enumerate((msgs.where("offset < 104"), msgs.where("offset >= 104"))):
+        rows.drop("topic").write.mode("append").parquet(source)
+        run()
+        once = found()
+        # As if the run had stopped after sending and before noting the batch: it is sent again.
+        for noted in (f"{root}/cp/commits/{batch}", f"{root}/cp/commits/.{batch}.crc"):
+            os.remove(noted.removeprefix("file:"))
+        run()
+        assert found() == once and len(once) == 4 * (batch + 1)
+    # As if it had stopped while sending: files that no commit names are not read.
+    live.routed_rows(msgs, TeamRules(), PriorityLevels()).write.mode("append").partitionBy("topic").parquet(f"{root}/routed")
+    assert found() == once
+    # What batch jobs append to the same topics is read beside it.
+    topics.append(spark.createDataFrame([(once[0][0], "k", "v")], "topic string, key string, value string"))
+    assert len(found()) == len(once) + 1
+    live.message_stream(spark, topics, once[0][0]).writeStream.format("parquet").option("checkpointLocation", f"{root}/cp2").trigger(availableNow=True).start(f"{root}/copy").awaitTermination()
+    assert spark.read.parquet(f"{root}/copy").count() == topics.read(spark, once[0][0]).count()
+
+
 def test_report_streams_equal_batch_reports(spark):
     root, msgs = _grow_and_run(spark, lambda s, r: live.stream_type_report(s, f"{r}/reports", f"{r}/cp"))
     got = spark.read.parquet(tables.table_path(f"{root}/reports", "stats_by_type"))

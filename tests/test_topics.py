@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import json
+import re
 
 from message_rows import T0, messages, ticket
 from pyspark.sql import functions as F
@@ -34,6 +37,25 @@ def test_file_transport_appends_with_increasing_offsets(spark):
     assert all(r.n == 2 and r.lo < r.hi for r in per_value)
 
 
+def test_ranges_are_read_by_block_and_row_group(spark):
+    transport = Transport.files(run_dir(spark, "range-test"), partitions=2)
+    batch = spark.range(60).selectExpr("'a' topic", "cast(null as string) key", "cast(id as string) value")
+    for _ in range(2):
+        transport.append(batch.repartition(3))
+    every = sorted((r.partition, r.offset, r.value) for r in transport.read(spark, "a").collect())
+    starts = {p: [o for q, o, _ in every if q == p] for p in (0, 1)}
+    ranges = {0: (starts[0][5], starts[0][9]), 1: (starts[1][-2], 1 << 62), 7: (0, 9)}
+    some = transport.read(spark, "a", ranges)
+    want = [r for r in every if r[0] in ranges and ranges[r[0]][0] <= r[1] < ranges[r[0]][1]]
+    assert sorted((r.partition, r.offset, r.value) for r in some.collect()) == want and len(want) == 6
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        some.explain("formatted")
+    assert re.search(r"PartitionFilters: .*block", plan.getvalue()) and re.search(r"PushedFilters: .*GreaterThanOrEqual\(offset", plan.getvalue())
+    assert len(some.inputFiles()) <= len(transport.read(spark, "a").inputFiles())
+    assert transport.read(spark, "a", {0: (5, 5)}).count() == 0
+
+
 def test_route_sends_each_message_to_exactly_one_topic(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     out = run_dir(spark, "route-test")

@@ -135,7 +135,7 @@ def ingest_ticket_topic(spark: SparkSession, sf_dir: str, out_dir: str | None =
     out = _out(spark, out_dir, "ingest")
     inp = Inputs(spark, sf_dir)
     rules, levels = inp.rules(), inp.levels()
-    snapshot = analyzer.take_snapshot(inp.messages, out)
+    snapshot = analyzer.take_snapshot(spark, inp.transport, out)
     analyzer.store_enriched(snapshot, rules, levels, out)
     return enrich(snapshot, rules, levels)
 
@@ -266,7 +266,7 @@ def report_consistency(spark: SparkSession, sf_dir: str, out_dir: str | None = N
     """Check one snapshot's reports against each other; raise when they disagree."""
     inp = Inputs(spark, sf_dir)
     out = _out(spark, out_dir, "consistency")
-    snap = analyzer.store_enriched(analyzer.take_snapshot(inp.messages, out), inp.rules(), inp.levels(), out)
+    snap = analyzer.store_enriched(analyzer.take_snapshot(spark, inp.transport, out), inp.rules(), inp.levels(), out)
     check = reports.report_consistency(
         reports.total_tickets(snap),
         reports.stats_by_type(snap),
@@ -328,7 +328,7 @@ def analyze_tickets(spark: SparkSession, sf_dir: str, out_dir: str | None = None
 def topic_snapshot_bounds(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     inp = Inputs(spark, sf_dir)
     out = _out(spark, out_dir, "bounds")
-    tables.write_table(offsets.snapshot_bounds(inp.messages), out, analyzer.BOUNDS_TABLE)
+    tables.write_table(inp.transport.bounds(spark, INGEST_TOPIC), out, analyzer.BOUNDS_TABLE)
     return spark.read.parquet(tables.table_path(out, analyzer.BOUNDS_TABLE))
 
 
@@ -356,7 +356,8 @@ def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
 def read_topic_range(spark: SparkSession, sf_dir: str, behind: str = ROUTER_GROUP, ahead: str = ANALYSER_GROUP) -> DataFrame:
     """The messages that one reader group has read and another has not, as stored."""
     inp = Inputs(spark, sf_dir)
-    return offsets.unread_by(inp.messages, inp.consumer_offsets, behind, ahead).select(*MESSAGE_ID, "timestamp", "key", "value")
+    ranges = offsets.unread_ranges(inp.transport.bounds(spark, INGEST_TOPIC), inp.consumer_offsets, behind, ahead)
+    return inp.transport.read(spark, INGEST_TOPIC, offsets.collected(ranges)).select(*MESSAGE_ID, "timestamp", "key", "value")
 
 
 def resume_route_from_offsets(spark: SparkSession, sf_dir: str, group: str = ROUTER_GROUP, out_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -16,6 +18,12 @@ GROUP BY "partition"
 """
 
 
+BOUNDS_DDL = "partition int, first_offset bigint, last_offset bigint, messages bigint"
+
+# Per partition of a topic, the first offset to read and the one to stop before.
+Ranges = dict[int, tuple[int, int]]
+
+
 def snapshot_bounds(messages: DataFrame) -> DataFrame:
     """Per topic partition: smallest and largest offset and the number of messages."""
     return messages.groupBy("partition").agg(
@@ -46,11 +54,27 @@ def between(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     return found.where("offset >= start_offset and offset < end_offset").select(messages.columns)
 
 
+def collected(ranges: DataFrame) -> Ranges:
+    """Ranges as values for the source: one row per partition, so as few as the topic has."""
+    return {r.partition: (r.start_offset, r.end_offset) for r in ranges.select("partition", "start_offset", "end_offset").collect()}
+
+
+def in_ranges(ranges: Ranges) -> Column:
+    """Whether a message lies in its partition's range, in a form that file readers can push down."""
+    inside = lambda p, start, end: (F.col("partition") == p) & (F.col("offset") >= start) & (F.col("offset") < end)
+    return reduce(Column.__or__, (inside(p, *ends) for p, ends in sorted(ranges.items())), F.lit(False))
+
+
+def unread_ranges(bounds: DataFrame, offsets: DataFrame, behind: str, ahead: str, topic: str = INGEST_TOPIC) -> DataFrame:
+    """Per partition, the offsets that group ``ahead`` has read and group ``behind`` has not."""
+    committed = offsets.where(F.col("topic") == F.lit(topic))
+    ends = start_positions(bounds, committed, ahead).select("partition", F.col("start_offset").alias("end_offset"))
+    return start_positions(bounds, committed, behind).join(ends, "partition")
+
+
 def unread_by(messages: DataFrame, offsets: DataFrame, behind: str, ahead: str, topic: str = INGEST_TOPIC) -> DataFrame:
     """The messages that group ``ahead`` has read and group ``behind`` has not."""
-    bounds, committed = snapshot_bounds(messages), offsets.where(F.col("topic") == F.lit(topic))
-    ends = start_positions(bounds, committed, ahead).select("partition", F.col("start_offset").alias("end_offset"))
-    return between(messages, start_positions(bounds, committed, behind).join(ends, "partition"))
+    return between(messages, unread_ranges(snapshot_bounds(messages), offsets, behind, ahead, topic))
 
 
 # Reader-group lag in SQL over the message and committed-position tables.

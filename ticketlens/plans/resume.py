@@ -14,21 +14,20 @@ from ticketlens.functions.text import topic_for_team, utc_date
 from ticketlens.model import ENRICHED_COLUMNS, INGEST_TOPIC, MESSAGE_ID
 from ticketlens.operators.enrich import PriorityLevels, TeamRules, enrich
 from ticketlens.operators.messages import encode_enriched
-from ticketlens.operators.offsets import between, snapshot_bounds, start_positions
-from ticketlens.session import shared_dir
+from ticketlens.operators.offsets import collected, start_positions
 from ticketlens.sources import tables
 from ticketlens.sources.offset_store import OffsetStore
 from ticketlens.sources.topics import Transport, routed_messages
 
 
 def _pending(spark: SparkSession, transport: Transport, store: OffsetStore, group: str, topic: str) -> tuple[DataFrame, DataFrame]:
-    """The messages to process, and the offset range planned for each partition, which is stored
-    so that messages arriving during the run don't move it."""
-    shared_dir(spark)
-    messages = transport.read(spark, topic)
-    starts = start_positions(snapshot_bounds(messages), store.positions(spark).where(F.col("topic") == topic), group)
-    ranges = starts.select("partition", "start_offset", (F.col("last_offset") + 1).alias("end_offset")).checkpoint()
-    return between(messages, ranges), ranges
+    """The messages to process, and the offset range planned for each partition. The ranges are
+    fixed first, so that messages arriving during the run don't move them, and only they are read."""
+    positions = store.positions(spark).where(F.col("topic") == topic)
+    starts = start_positions(transport.bounds(spark, topic), positions, group)
+    planned = collected(starts.select("partition", "start_offset", (F.col("last_offset") + 1).alias("end_offset")))
+    ranges = spark.createDataFrame([(p, *ends) for p, ends in planned.items()], "partition int, start_offset bigint, end_offset bigint")
+    return transport.read(spark, topic, planned), ranges
 
 
 def _commit(store: OffsetStore, ranges: DataFrame, group: str, topic: str) -> None:

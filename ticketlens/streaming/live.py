@@ -16,7 +16,6 @@ the first start, so set ``spark.sql.shuffle.partitions`` before it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -97,11 +96,9 @@ def stream_route(
 ) -> StreamingQuery:
     """Enrich and route each arriving message to its team topic, once.
 
-    Over Kafka the sink is at-least-once (consumers drop repeats by ticket_id). Over the
-    file transport each micro-batch is appended to the folders ``topic=<name>`` under the
-    transport's root, with the source partition and offset, key and value, beside what batch
-    jobs append there. Batches sent are noted in the checkpoint folder, so a restart skips
-    them; a stop between sending and noting sends one batch again.
+    Over Kafka the sink is at-least-once (consumers drop repeats by ticket_id). Over the file
+    transport the messages have the partition and offset of their source, and a stop at any
+    point leaves each once: readers follow the sink's commit log, which a restart completes.
     """
     routed = routed_rows(messages, rules, levels)
     if route_to.kind == "kafka":
@@ -113,19 +110,7 @@ def stream_route(
             .trigger(**(trigger or AVAILABLE_NOW))
             .start()
         )
-    sent = f"{checkpoint.rstrip('/')}/sent"
-
-    def send(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            if not spark.read.schema("batch_id bigint").parquet(sent).where(F.col("batch_id") == batch_id).isEmpty():
-                return
-        except AnalysisException:
-            pass  # nothing sent yet
-        batch.write.mode("append").partitionBy("topic").parquet(route_to.location)
-        spark.range(batch_id, batch_id + 1).toDF("batch_id").write.mode("append").parquet(sent)
-
-    return routed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(send).trigger(**(trigger or AVAILABLE_NOW)).start()
+    return _start_append(routed, route_to.location, checkpoint, trigger, partition_by=("topic",))
 
 
 def stream_enriched(
