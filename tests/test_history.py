@@ -178,3 +178,26 @@ def test_reopened_lists_returns_over_both_topics(spark):
     }
     assert got["a"]["last_returned_at"] == T0 + timedelta(seconds=3)
     assert got["c"]["last_returned_at"] == T0 + timedelta(hours=1)
+
+
+def test_merges_rewrite_only_touched_buckets_and_clean_up(spark, tmp_path):
+    state = TicketStateTable(str(tmp_path / "state"), buckets=8)
+    rows = [ticket(ticket_id=f"t{i}", type="question") for i in range(40)]
+    state.merge(_enriched(messages(spark, rows)))
+    first = state.manifest(spark)
+    assert set(first.folders) == set(range(8)) and first.marks == {0: 140}
+    batch = _enriched(messages(spark, [*rows, ticket(ticket_id="t3", type="incident"), "no ticket"]))
+    state.merge(batch)
+    second = state.manifest(spark)
+    moved = [b for b in range(8) if second.folders[b] != first.folders[b]]
+    assert len(moved) == 1 and second.marks == {0: 142}
+    there = lambda folder: (tmp_path / "state" / folder).exists()
+    # Readers of the state before may still read its folders; the merge after removes them.
+    assert there(first.folders[moved[0]]) and not list((tmp_path / "state").glob("staging*"))
+    state.merge(_enriched(messages(spark, [*rows, None, None, ticket(ticket_id="t3", type="billing")])))
+    assert not there(first.folders[moved[0]]) and there(second.folders[moved[0]])
+    # Another object, as after a restart, keeps the number of buckets and goes on from the manifest.
+    again = TicketStateTable(str(tmp_path / "state"))
+    assert again.merge(batch) == 3 and again.manifest(spark).buckets == 8
+    found = rows_by(again.current(spark), "ticket_id")
+    assert len(found) == 40 and (found["t3"]["type"], found["t3"]["versions"]) == ("billing", 3)

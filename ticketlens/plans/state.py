@@ -1,18 +1,19 @@
 """The ticket state table: one current row per ticket_id, merged batch after batch.
 
-Each merge writes a new version of the table (an append-only dataset partitioned by
-``version``) together with the per-partition offset up to which messages were merged.
-The offset marks are written last and name the current version, so a merge that dies
-midway leaves the previous version current; every merge draws a version number of its own,
-so rows it left behind never join a later version. Messages at or below a partition's mark are
-skipped, which makes merging the same messages again a no-op and lets a restarted stream
-replay a micro-batch safely.
+Tickets are divided into buckets by a hash of their id. A merge reads and rewrites only the
+buckets that its messages touch, each into a new folder. A manifest, one row of one file, then
+names the folder of every bucket together with the offsets up to which messages were merged.
+It is written last, so a merge that dies midway leaves the previous state current, and readers
+never see half a merge.
+
+Messages below a partition's offset in the manifest are skipped, which makes merging the same
+messages again a no-op and lets a restarted stream replay a micro-batch safely.
 """
 
 from __future__ import annotations
 
-import secrets
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,95 +25,117 @@ from ticketlens.operators.history import STATE_COLUMNS, VERSION_ORDER, latest_ve
 STATE_DDL = (
     "partition int, offset bigint, key string, ticket_id string, client_id string, created_at string, "
     "subject string, type string, priority string, support_team string, priority_level int, "
-    "timestamp timestamp, versions bigint, version bigint"
+    "timestamp timestamp, versions bigint"
 )
-MARKS_DDL = "partition int, next_offset bigint, version bigint"
+# `folders` has the current folder of each bucket that holds tickets, `marks` the next offset to
+# merge of each topic partition, `batches` the next micro-batch of a stream.
+MANIFEST_DDL = "version bigint, buckets int, folders map<int, string>, marks map<int, bigint>, next_batch bigint"
 
+BUCKETS = 64
 
-# The mark of the next micro-batch stands under this partition number.
-STREAM_MARK = -1
+
+@dataclass(frozen=True)
+class Manifest:
+    version: int = 0
+    buckets: int = BUCKETS
+    folders: dict = field(default_factory=dict)
+    marks: dict = field(default_factory=dict)
+    next_batch: int = 0
 
 
 class TicketStateTable:
-    def __init__(self, path: str):
+    def __init__(self, path: str, buckets: int = BUCKETS):
+        """``buckets`` counts for a new table; an existing one keeps its own number. Choose it so
+        that a bucket of the expected table is about a file's size."""
         self.path = path.rstrip("/")
-        self.rows_path = f"{self.path}/tickets"
         self.marks_path = f"{self.path}/marks"
+        self.buckets = buckets
+        # What this object wrote and a later merge replaced: (version that replaced it, folder).
+        self._replaced: list[tuple[int, str]] = []
+        self._written: set[str] = set()
 
-    def _read(self, spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    def manifest(self, spark: SparkSession) -> Manifest:
         try:
-            return spark.read.schema(ddl).parquet(path)
+            last = spark.read.schema(MANIFEST_DDL).parquet(self.marks_path).orderBy(F.desc("version")).first()
         except AnalysisException:
-            return spark.createDataFrame([], ddl)
+            last = None
+        return Manifest(*last) if last else Manifest(buckets=self.buckets)
 
     def version(self, spark: SparkSession) -> int:
-        v = self._read(spark, self.marks_path, MARKS_DDL).agg(F.max("version")).first()[0]
-        return int(v) if v is not None else 0
+        return self.manifest(spark).version
+
+    def _rows(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        if not folders:
+            return spark.createDataFrame([], STATE_DDL)
+        return spark.read.schema(STATE_DDL).parquet(*(f"{self.path}/{f}" for f in folders)).select(*STATE_COLUMNS)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The current rows of the state table."""
-        v = self.version(spark)
-        rows = self._read(spark, self.rows_path, STATE_DDL).where(F.col("version") == F.lit(v))
-        return rows.select(*STATE_COLUMNS)
-
-    def marks(self, spark: SparkSession) -> DataFrame:
-        v = self.version(spark)
-        return self._read(spark, self.marks_path, MARKS_DDL).where(F.col("version") == F.lit(v)).select(
-            "partition", "next_offset"
-        )
+        return self._rows(spark, sorted(self.manifest(spark).folders.values()))
 
     def merge(self, enriched: DataFrame, batch_id: int | None = None) -> int:
         """Merge enriched messages (with partition, offset and timestamp); return the version.
 
         A ticket's row is replaced only by a later message (timestamp, then offset, then
-        partition); ``versions`` adds the new messages of the ticket. The messages not yet
-        merged are written once to a staging folder inside the table, so the input is
-        parsed once however many aggregates read it.
+        partition); ``versions`` adds the new messages of the ticket. The messages not yet merged
+        are written once to a staging folder inside the table, so the input is parsed once.
 
         Micro-batches of a stream may bring messages out of offset order. They are known by
         ``batch_id`` instead of their offsets: one that was merged before changes nothing.
         """
         spark = enriched.sparkSession
-        v = self.version(spark)
-        marks = self.marks(spark)
-        # One row per topic partition: a broadcast bounded by the topic's configuration.
-        if batch_id is None:
-            fresh = (
-                enriched.join(marks, "partition", "left")
-                .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
-                .drop("next_offset")
-            )
-        else:
-            if not marks.where((F.col("partition") == STREAM_MARK) & (F.col("next_offset") > batch_id)).isEmpty():
-                return v
-            fresh = enriched
-        staged = f"{self.path}/staging/{uuid.uuid4().hex}"
-        fresh.select(*STATE_COLUMNS[:-1]).write.parquet(staged)
-        fresh = spark.read.parquet(staged)
-        if fresh.isEmpty():
-            return v
-        new_marks = fresh.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-        if batch_id is not None:
-            new_marks = new_marks.union(spark.range(1).select(F.lit(STREAM_MARK), F.lit(batch_id + 1).cast("bigint")))
-        current = self.current(spark)
-        incoming = latest_versions(fresh)
+        now = self.manifest(spark)
+        if batch_id is not None and batch_id < now.next_batch:
+            return now.version
+        fresh = enriched
+        if batch_id is None and now.marks:
+            marks = F.create_map(*(F.lit(x) for mark in now.marks.items() for x in mark))
+            fresh = enriched.where(F.col("offset") >= F.coalesce(F.try_element_at(marks, "partition"), F.lit(0)))
+
+        run = uuid.uuid4().hex[:12]
+        staged = f"staging-{run}"
+        fresh.select(*STATE_COLUMNS[:-1]).write.parquet(f"{self.path}/{staged}")
+        self._written.add(staged)
+        fresh = spark.read.schema(STATE_DDL).parquet(f"{self.path}/{staged}").drop("versions")
+        # One row per topic partition, and at most one per bucket.
+        ends = fresh.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).collect()
+        if not ends and batch_id is None:
+            self._remove(spark, staged)
+            return now.version
+        marks = {**now.marks, **{r.partition: max(r.next_offset, now.marks.get(r.partition, 0)) for r in ends}}
+        bucket = F.pmod(F.xxhash64("ticket_id"), F.lit(now.buckets)).cast("int")
+        touched = sorted(r.bucket for r in fresh.where("ticket_id is not null").select(bucket.alias("bucket")).distinct().collect())
+        incoming = latest_versions(fresh).withColumn("bucket", bucket)
+
+        before = self._rows(spark, [now.folders[b] for b in touched if b in now.folders]).withColumn("bucket", bucket)
         carried = [c for c in ENRICHED_COLUMNS if c != "ticket_id"]
-        both = current.unionByName(incoming)
-        merged = both.groupBy("ticket_id").agg(
-            F.max(F.struct(*VERSION_ORDER, *carried)).alias("_latest"), F.sum("versions").alias("versions")
-        )
-        rows = merged.select(
-            *[F.col(f"_latest.{c}").alias(c) if c != "ticket_id" else F.col("ticket_id") for c in ("partition", "offset") + ENRICHED_COLUMNS],
-            F.col("_latest.timestamp").alias("timestamp"),
-            F.col("versions").cast("bigint").alias("versions"),
-        )
-        # The merge count, then 31 random bits.
-        nxt = ((v >> 31) + 1 << 31) | secrets.randbits(31)
-        rows.withColumn("version", F.lit(nxt).cast("bigint")).write.mode("append").partitionBy("version").parquet(
-            self.rows_path
-        )
-        all_marks = marks.unionByName(new_marks).groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
-        all_marks.withColumn("version", F.lit(nxt).cast("bigint")).write.mode("append").partitionBy("version").parquet(
-            self.marks_path
+        merged = before.unionByName(incoming).groupBy("bucket", "ticket_id").agg(
+            F.max(F.struct(*VERSION_ORDER, *carried)).alias("_latest"), F.sum("versions").cast("bigint").alias("versions")
         )
-        return nxt
+        latest = [F.col(c) if c in ("ticket_id", "versions") else F.col(f"_latest.{c}").alias(c) for c in STATE_COLUMNS]
+        merged.select(*latest, "bucket").write.partitionBy("bucket").parquet(f"{self.path}/tickets-{run}")
+        new = {b: f"tickets-{run}/bucket={b}" for b in touched}
+        version = now.version + 1
+        after = (version, now.buckets, {**now.folders, **new}, marks, now.next_batch if batch_id is None else batch_id + 1)
+        spark.createDataFrame([after], MANIFEST_DDL).coalesce(1).write.mode("append").parquet(self.marks_path)
+
+        self._written.update(new.values())
+        self._remove(spark, staged)
+        self._replaced += [(version, now.folders[b]) for b in touched if b in now.folders]
+        self._clean(spark, version)
+        return version
+
+    def _clean(self, spark: SparkSession, version: int) -> None:
+        """Remove the folders that were replaced before the current merge. Those that it replaced
+        itself stay until the next, for readers that have just begun."""
+        for replaced, folder in self._replaced:
+            if replaced < version:
+                self._remove(spark, folder)
+        self._replaced = [r for r in self._replaced if r[0] == version]
+
+    def _remove(self, spark: SparkSession, folder: str) -> None:
+        """Remove a folder of the table, if this object wrote it; what earlier runs left stays."""
+        if folder in self._written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.discard(folder)
