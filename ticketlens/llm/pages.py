@@ -19,11 +19,15 @@ RECURRING = 10
 #: Share of the host's pages on which it must also be.
 SHARE = 0.05
 
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
+#: Comments, elements whose content is no text of the page, tags, and tags with an unpaired quote.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|textarea|title|noscript|template|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)"""
-    r"|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)"
+    r"|<(?P<raw>script|style|textarea|title|iframe)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<hidden>noscript|template)(?=[\s/>]){_ATTRIBUTES}>.*?</(?P=hidden)\s*>"
+    rf"|<svg(?=[\s/>]){_ATTRIBUTES}>(?:(?<=/>)|.*?</svg\s*>)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)"
+    r"|<(?P<end2>/?)(?P<tag2>[a-z][^\s/>]*)(?P<attributes2>[^>]*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
@@ -48,16 +52,16 @@ _CLOSES = {"li": "li", "tr": "tr", "td": "td", "th": "td", "dt": "dd", "dd": "dt
 
 
 class Element:
-    """`size` counts the words of prose, without links; `heads` tells whether a main text may begin in
-    it; `links` is the number of links in an element that holds nothing else; `firm` elements are
+    """`size` counts the words of prose, without links and without what labels set apart; `held` counts
+    those too, and `told` the words in paragraphs; `heads` tells whether a main text may begin in it; `links` is the number of links in an element that holds nothing else; `firm` elements are
     pieces of running text, a table or a list."""
 
-    __slots__ = ("tag", "marked", "parts", "hash", "parent", "size", "heads", "links", "firm")
+    __slots__ = ("tag", "marked", "parts", "hash", "parent", "size", "held", "told", "heads", "links", "firm")
 
     def __init__(self, tag: str, marked: bool, parent: Element | None):
         self.tag, self.marked, self.parent = tag, marked, parent
         self.parts: list[str | Element] = []
-        self.hash = self.size = self.links = 0
+        self.hash = self.size = self.held = self.told = self.links = 0
         self.heads, self.firm = False, tag in _VOID
 
     def measure(self) -> None:
@@ -69,7 +73,11 @@ class Element:
         self.firm = self.tag in _INLINE or self.tag in _CELLS and self.links < (1 if self.tag == "li" else 2)
         self.firm = self.firm and all(p.firm for p in inner)
         self.heads = self.tag in ("main", "h1") or self.tag == "article" and not self.marked or any(p.heads for p in inner)
-        if self.tag not in _APART and self.tag != "a" and (self.heads or not self.marked or self.tag in _FRAME):
+        if self.tag == "a" or self.tag in _APART and self.tag != "form":
+            return
+        self.held = own + sum(p.held for p in inner)
+        self.told = self.held if self.tag == "p" else sum(p.told for p in inner)
+        if self.heads or self.tag in _FRAME or self.tag != "form" and not self.marked:
             self.size = own + sum(p.size for p in inner)
 
 
@@ -93,10 +101,10 @@ def parse(html: str) -> list[Element]:
         if m.start() > at:
             open_elements[-1].parts.append(html[at : m.start()])
         at = m.end()
-        tag = (m[3] or m[6] or "").lower()
+        tag = (m["tag"] or m["tag2"] or "").lower()
         if not tag:
             continue
-        if m[2] or m[5]:
+        if m["end"] or m["end2"]:
             depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].tag == tag), None)
             if depth:
                 close(depth)
@@ -109,7 +117,7 @@ def parse(html: str) -> list[Element]:
                     break
                 if open_elements[i].tag not in _INLINE and open_elements[i].tag != "p":
                     break
-        element = Element(tag, _LABELS.search(m[4] or m[7] or "") is not None, open_elements[-1])
+        element = Element(tag, _LABELS.search(m["attributes"] or m["attributes2"] or "") is not None, open_elements[-1])
         open_elements[-1].parts.append(element)
         if tag not in _VOID:
             open_elements.append(element)
@@ -120,9 +128,14 @@ def parse(html: str) -> list[Element]:
 
 
 def _dropped(e: Element, page: Element) -> bool:
-    """Whether the element holds no main text. A labelled one that holds most of the page's prose, with
-    its heading or article, is a part of the layout and stays."""
-    return e.tag in _APART or e.marked and e.tag not in _FRAME and not (e.heads and 2 * e.size > page.size)
+    """Whether the element holds no main text. A labelled one, or a form, is a part of the layout and
+    stays if it holds most of the page's prose and its heading or article. On a page that has neither, it
+    stays if it holds most of all words; a form must then hold them in paragraphs."""
+    if e.tag != "form" and (e.tag in _APART or not e.marked or e.tag in _FRAME):
+        return e.tag in _APART
+    if e.heads or page.heads:
+        return not e.heads or 2 * e.size <= page.size
+    return 2 * e.held <= page.held or e.tag == "form" and 2 * e.told <= e.held
 
 
 def _within(page: Element) -> str:
@@ -179,7 +192,8 @@ def main_text(html: str, recurring: set[int]) -> str:
                 out.append(unescape(part))
             continue
         inside = inside or part.tag == within
-        if _dropped(part, page) or part.tag == "header" and within == "html":
+        # An article's header has its title; any other is the site's, in `main` unless the title is in it.
+        if _dropped(part, page) or part.tag == "header" and (within == "html" or within == "main" and not part.heads):
             continue
         if part.hash in recurring and _may_recur(part, inside and within != "html"):
             continue
