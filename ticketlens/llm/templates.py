@@ -54,27 +54,30 @@ def _windows(found: Column, size: int) -> Column:
 
 
 def question_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
-    """Each window of each question: `item`, `at`, `window` (its hash), `n_windows`, and the template
-    words `form` with the plain words `asked` behind them.
+    """Each window of each question: `item`, `at`, `window` (its hash), `n_windows`, the question's
+    `n_words` and how many of them are `literal`, no placeholders, and the window's template words `form`
+    with the plain words `asked` behind them.
 
     A question shorter than a window is one window, hashed by its plain words too, since its first word
     may look like a name where a text goes on before it. Where a question has no window with enough literal
     words, `typed` is false and its windows are hashed by their plain words, which must then be equal.
     """
     parts = benchmark.select(F.col(item).alias("item"), words(template(F.col(text))).alias("form"), words(F.col(text)).alias("asked"), words(_plain(F.col(text))).alias("plain"))
+    parts = parts.select("*", F.size("form").alias("n_words"), F.size(F.filter("form", lambda w: ~w.startswith("<"))).alias("literal"))
     here = lambda column: F.slice(column, F.col("at") + 1, WINDOW).alias(column)
     placed = parts.where(F.size("form") > 0).select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.size("form") - WINDOW, F.lit(0)))).alias("at"))
-    cut = placed.select("item", "at", here("form"), here("asked"), here("plain")).withColumn("typed", F.size(F.filter("form", lambda w: ~w.startswith("<"))) >= LITERAL)
+    cut = placed.select("item", "at", "n_words", "literal", here("form"), here("asked"), here("plain")).withColumn("typed", F.size(F.filter("form", lambda w: ~w.startswith("<"))) >= LITERAL)
     usable = cut.join(cut.groupBy("item").agg(F.max("typed").alias("typed")), ["item", "typed"])
     both = F.when(F.col("typed") & (F.size("form") < WINDOW), F.array(F.lit(True), F.lit(False))).otherwise(F.array("typed"))
-    hashed = usable.withColumn("typed", F.explode(both)).select("item", "at", F.xxhash64(F.when(F.col("typed"), F.col("form")).otherwise(F.col("plain"))).alias("window"), "form", "asked", "typed")
+    hashed = usable.withColumn("typed", F.explode(both)).select("item", "at", "n_words", "literal", F.xxhash64(F.when(F.col("typed"), F.col("form")).otherwise(F.col("plain"))).alias("window"), "form", "asked", "typed")
     return hashed.join(hashed.groupBy("item").agg(F.countDistinct("at").alias("n_windows")), "item")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that hold a benchmark question: key, item_id, `covered` (the share of the
-    question's windows found), `exact`, false where placeholders are filled otherwise, and `text_hash`,
-    the document text's xxhash64.
+    question's windows found), `exact`, false where placeholders are filled otherwise, `n_words` and
+    `literal` of the question, and `text_hash`, the document text's xxhash64. Questions of a few common
+    words are found in much ordinary text; `literal` tells them apart.
 
     Windows count along an alignment of question and document in which each value of the question
     always stands against the same value of the document. Null and empty texts match nothing; documents with equal key and text give one row. The questions' windows are
@@ -105,10 +108,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     filled = F.filter(F.zip_with("form", pairs, lambda f, p: F.when(f.contains("<"), p)), lambda p: p.isNotNull())
     aligned = (
         shown.join(questions, "window")
-        .groupBy("k", "t", "item", "n_windows", (F.col("place") - F.col("at")).alias("shift"))
+        .groupBy("k", "t", "item", "n_windows", "n_words", "literal", (F.col("place") - F.col("at")).alias("shift"))
         .agg(F.collect_set("at").alias("ats"), F.array_distinct(F.flatten(F.collect_list(filled))).alias("slots"))
         .where(F.size("slots") == F.size(F.array_distinct(F.col("slots.asked"))))
     )
     exact = F.forall("slots", lambda s: s["asked"] == s["got"])
     share = F.size(F.array_distinct(F.flatten(F.collect_list("ats")))) / F.col("n_windows")
-    return aligned.groupBy("k", "t", "item", "n_windows").agg(share.alias("covered"), F.bool_and(exact).alias("exact")).where(F.col("covered") >= COVERED).select(F.col("k").alias(key), F.col("item").alias("item_id"), "covered", "exact", F.col("t").alias("text_hash"))
+    return aligned.groupBy("k", "t", "item", "n_windows", "n_words", "literal").agg(share.alias("covered"), F.bool_and(exact).alias("exact")).where(F.col("covered") >= COVERED).select(F.col("k").alias(key), F.col("item").alias("item_id"), "covered", "exact", "n_words", "literal", F.col("t").alias("text_hash"))

@@ -7,6 +7,7 @@ there, and reports the bytes in between as a gap.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -28,7 +29,10 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 #: What ends a record, as a gzip member of its own, so that Spark's text writer can put it between rows.
 RECORD_END = gzip.compress(b"\r\n\r\n", mtime=0)
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
+_START = re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION))
 _STEP = 1 << 16
+#: Digest algorithms that are checked; payloads under another one are taken as they are.
+ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
 class Found(NamedTuple):
@@ -56,6 +60,21 @@ def _member(data: memoryview, start: int) -> tuple[bytes, int] | None:
     return b"".join(out), min(at, len(data)) - len(unpack.unused_data)
 
 
+def digest_bytes(label: str) -> tuple[str, bytes] | None:
+    """Algorithm and value of a digest such as `sha1:...`, spelt in base 32 or hexadecimal, in either
+    case; None if it can't be read."""
+    name, _, value = label.partition(":")
+    name = name.strip().lower().replace("-", "")
+    if name not in ALGORITHMS:
+        return None
+    size, value = hashlib.new(name).digest_size, value.strip().upper()
+    try:
+        found = bytes.fromhex(value) if len(value) == 2 * size else base64.b32decode(value + "=" * (-len(value) % 8))
+    except ValueError:
+        return None
+    return (name, found) if len(found) == size else None
+
+
 def _record(data: bytes, start: int) -> tuple[Found | None, str]:
     """The record at a version line, or why there is none."""
     head = data.find(b"\r\n\r\n", start)
@@ -72,59 +91,53 @@ def _record(data: bytes, start: int) -> tuple[Found | None, str]:
     payload = data[head + 4 : end]
     if headers.get("content-type", "").startswith("application/http"):
         payload = payload.partition(b"\r\n\r\n")[2]
-    kind, digest = headers.get("warc-type", "unknown"), headers.get("warc-payload-digest", "")
-    if kind != "revisit" and digest.startswith("sha1:") and digest[5:] != hashlib.sha1(payload).hexdigest():
+    kind, digest = headers.get("warc-type", "unknown"), digest_bytes(headers.get("warc-payload-digest", ""))
+    if kind != "revisit" and digest and digest[1] != hashlib.new(digest[0], payload).digest():
         return None, "wrong digest"
     return Found(start, min(end + 4, len(data)), kind, headers, payload), ""
 
 
-def _plain(data: bytes) -> Iterator[Found]:
-    """Records and gaps of uncompressed bytes."""
-    at = 0
-    while at < len(data):
-        if data[at : at + 2] == b"\r\n":
-            at += 2
-            continue
-        found, reason = _record(data, at) if data.startswith(VERSION, at) else (None, "no version line")
-        if not found:
-            following = at + 1
-            while (following := data.find(VERSION, following)) >= 0 and not _record(data, following)[0]:
-                following += 1
-            found = Found(at, following if following >= 0 else len(data), "gap", {}, reason=reason)
-        yield found
-        at = found.end
+def _valid(data: bytes, view: memoryview, at: int) -> tuple[list[Found], int, str]:
+    """What begins at a position and where it ends: a record, or the contents of a gzip member. Nothing,
+    and the reason, if a check fails."""
+    if data.startswith(VERSION, at):
+        found, reason = _record(data, at)
+        return ([found], found.end, "") if found else ([], at, reason)
+    member = _member(view, at) if data.startswith(MEMBER, at) else None
+    if member:
+        return [found._replace(start=at, end=member[1]) for found in salvage(member[0], nested=True)], member[1], ""
+    return [], at, "broken member" if data.startswith(MEMBER, at) else "no version line"
 
 
-def salvage(data: bytes) -> Iterator[Found]:
+def salvage(data: bytes, nested: bool = False) -> Iterator[Found]:
     """Every valid record of an archive file in order, compressed or not, and the gaps between them.
 
-    An empty file has neither. Records of a compressed file have the positions of their member.
+    Records are read one by one by their length, so what a payload holds doesn't matter. Only after a
+    failed check is the next member or version line searched that begins a valid one. An empty file has
+    neither records nor gaps. Records of a compressed file have the positions of their member; in one
+    (`nested`), no further members are looked for.
     """
     view, at = memoryview(data), 0
     while at < len(data):
-        member = _member(view, at) if data.startswith(MEMBER, at) else None
-        if member:
-            for found in _plain(member[0]):
-                yield found._replace(start=at, end=member[1])
-            at = member[1]
+        if data[at : at + 2] == b"\r\n":
+            at += 2
             continue
-        if data.startswith(VERSION, at) or data[at : at + 2] == b"\r\n":
-            following = data.find(MEMBER, at)
-            while following >= 0 and not _member(view, following):
-                following = data.find(MEMBER, following + 1)
-            end = following if following >= 0 else len(data)
-            for found in _plain(data[at:end]):
-                yield found._replace(start=found.start + at, end=found.end + at)
+        if nested and data.startswith(MEMBER, at):
+            records, end, reason = [], at, "no version line"
+        else:
+            records, end, reason = _valid(data, view, at)
+        if end > at:
+            yield from records
             at = end
             continue
-        following = at + 1
-        while m := re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION)).search(data, following):
+        following = at
+        while m := _START.search(data, following + 1):
             following = m.start()
-            if _member(view, following) if data.startswith(MEMBER, following) else _record(data, following)[0]:
+            # A payload's own member holds no record.
+            if not (nested and data.startswith(MEMBER, following)) and any(r.type != "gap" for r in _valid(data, view, following)[0]):
                 break
-            following += 1
         end = following if m else len(data)
-        yield Found(at, end, "gap", {}, reason="broken member" if data.startswith(MEMBER, at) else "no version line")
+        yield Found(at, end, "gap", {}, reason=reason)
         at = end
 
 
@@ -187,7 +200,9 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
                 for r in salvage(data):
                     h = r.headers
                     size = int(h["payload-length"]) if r.type == "revisit" and h.get("payload-length", "").isdigit() else len(r.payload)
-                    digest = h.get("warc-payload-digest", "").removeprefix("sha1:") if r.type == "revisit" else hashlib.sha1(r.payload).hexdigest()
+                    label = h.get("warc-payload-digest", "")
+                    known = digest_bytes(label)
+                    digest = hashlib.sha1(r.payload).hexdigest() if r.type != "revisit" else known[1].hex() if known else label
                     gap = r.type == "gap"
                     rows.append((name, r.start, r.end, r.type, h.get("warc-record-id"), h.get("warc-target-uri"), None if gap else size, None if gap else digest, h.get("warc-refers-to"), r.reason, *([r.payload] if with_payload else [])))
                 yield pd.DataFrame(rows, columns=names)
