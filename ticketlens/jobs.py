@@ -24,7 +24,7 @@ from ticketlens.model import (
     MESSAGE_SCHEMA,
     ROUTER_GROUP,
 )
-from ticketlens.operators import history, keywords, offsets, quality, reports, sessions, suggest, timing
+from ticketlens.operators import history, keywords, offsets, profile, quality, reports, sessions, suggest, timing
 from ticketlens.operators.enrich import (
     PriorityLevels,
     TeamRules,
@@ -480,5 +480,13 @@ def client_sessions(spark: SparkSession, sf_dir: str, gap_minutes: int = session
     return sessions.client_sessions(Inputs(spark, sf_dir).tickets(keep=("timestamp",)), gap_minutes)
 
 
+def rolling_ticket_profile(spark: SparkSession, sf_dir: str, days: int = 7, out_dir: str | None = None) -> DataFrame:
+    """Summarise the topic day by day, then profile each day together with those before it: messages,
+    distinct tickets and clients, and how long after creation tickets arrive."""
+    path = tables.table_path(_out(spark, out_dir, "profile"), "daily_summaries")
+    profile.add_to_summaries(Inputs(spark, sf_dir).tickets(keep=("timestamp",)), path)
+    return profile.rolling_profile(profile.read_summaries(spark, path), days)
+
+
 def partition_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
     return offsets.partition_skew(Inputs(spark, sf_dir).messages)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -184,6 +184,31 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
     return groups.select(F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"), "copies")
 
 
+# Messages seen lately: key and payload digest, and when their last copy was appended.
+SEEN_DDL = "key binary, digest string, last timestamp"
+
+
+def without_retries(messages: DataFrame, seen: DataFrame, reached: Column, delay_minutes: int) -> tuple[DataFrame, DataFrame]:
+    """The messages that repeat none from at most the delay before, and those to remember after the
+    time ``reached``. Copies have equal key and payload bytes, null equal to null.
+
+    Copies in the same delay-long slot of time are never further apart, so only the first of a slot can
+    pass; it does if the last copy of the slots before, or in ``seen``, is older than the delay. Copies
+    are thus summed per slot before any are put in order.
+    """
+    delay = delay_minutes * 60_000_000
+    slot = lambda time: F.floor(F.unix_micros(time) / F.lit(delay)).alias("_slot")
+    slots = messages.groupBy("key", payload_digest().alias("digest"), slot("timestamp")).agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("_first"), F.max("timestamp").alias("last")
+    )
+    known = slots.unionByName(seen.withColumn("_slot", slot("last")), allowMissingColumns=True)
+    before = F.lag("last").over(Window.partitionBy("key", "digest").orderBy("_slot", F.asc_nulls_first("_first")))
+    late = before.isNull() | (F.unix_micros("_first.timestamp") - F.unix_micros(before) > delay)
+    passed = known.select("_first", late.alias("_late")).where("_late and _first is not null").select("_first.partition", "_first.offset")
+    remembered = known.groupBy("key", "digest").agg(F.max("last").alias("last")).where(F.unix_micros(reached) - F.unix_micros("last") <= delay)
+    return messages.join(passed, ["partition", "offset"], "left_semi").select(*MESSAGE_ID, "timestamp", "key", "value"), remembered
+
+
 def duplicate_ticket_ids(tickets: DataFrame) -> DataFrame:
     """Ticket ids found in two or more messages, with message and distinct payload counts.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -11,20 +11,23 @@ from ticketlens.model import HIGH
 GAP_MINUTES = 30
 
 
-def client_sessions(tickets: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """One row per session: its client, first and last timestamp, messages, distinct tickets and
-    high-priority messages. A session goes on while each message follows the one before by at
-    most the gap. Messages without a client are left out. Needs ``timestamp``.
+# Messages summed per client, gap-long slot of time and ticket.
+SUMS_DDL = "client_id string, _slot bigint, ticket_id string, _first timestamp, _last timestamp, _messages bigint, _high bigint"
+
+
+def _slot(time, gap_minutes: int):
+    return F.floor(F.unix_micros(time) / F.lit(gap_minutes * 60_000_000))
+
+
+def session_sums(tickets: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """The messages of known clients, summed per client, slot and ticket. Needs ``timestamp``.
 
-    Two messages in the same gap-long slot of time always share a session, so messages are first
-    summed per client and slot. Only these sums are put in order, and a client's number of slots
-    follows the time covered, not its messages.
+    Two messages in the same gap-long slot of time always share a session, so only these sums need
+    to be put in order, and a client's number of slots follows the time covered, not its messages.
     """
-    gap = gap_minutes * 60_000_000
-    slot = F.floor(F.unix_micros("timestamp") / F.lit(gap))
-    sums = (
+    return (
         tickets.where(F.col("client_id").isNotNull())
-        .groupBy("client_id", slot.alias("_slot"), "ticket_id")
+        .groupBy("client_id", _slot("timestamp", gap_minutes).alias("_slot"), "ticket_id")
         .agg(
             F.min("timestamp").alias("_first"),
             F.max("timestamp").alias("_last"),
@@ -32,20 +35,51 @@ def client_sessions(tickets: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataF
             F.count_if(F.col("priority") == HIGH).alias("_high"),
         )
     )
+
+
+def _placed(sums: DataFrame, gap_minutes: int) -> DataFrame:
+    """The sums with the start of their session."""
     slots = sums.groupBy("client_id", "_slot").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     order = Window.partitionBy("client_id").orderBy("_slot")
     before = F.lag("_last").over(order)
-    opens = before.isNull() | (F.unix_micros("_first") - F.unix_micros(before) > gap)
-    placed = slots.withColumn("_opened", F.when(opens, F.col("_first"))).select(
+    opens = before.isNull() | (F.unix_micros("_first") - F.unix_micros(before) > gap_minutes * 60_000_000)
+    starts = slots.withColumn("_opened", F.when(opens, F.col("_first"))).select(
         "client_id", "_slot", F.last("_opened", ignorenulls=True).over(order).alias("session_start")
     )
-    return (
-        sums.join(placed, ["client_id", "_slot"])
-        .groupBy("client_id", "session_start")
-        .agg(
-            F.max("_last").alias("session_end"),
-            F.sum("_messages").alias("messages"),
-            F.count_distinct("ticket_id").alias("tickets"),
-            F.sum("_high").alias("high_priority"),
-        )
+    return sums.join(starts, ["client_id", "_slot"])
+
+
+def _sessions(placed: DataFrame) -> DataFrame:
+    return placed.groupBy("client_id", "session_start").agg(
+        F.max("_last").alias("session_end"),
+        F.sum("_messages").alias("messages"),
+        F.count_distinct("ticket_id").alias("tickets"),
+        F.sum("_high").alias("high_priority"),
+    )
+
+
+def summed_sessions(sums: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """One row per session, from the sums of its messages."""
+    return _sessions(_placed(sums, gap_minutes))
+
+
+def client_sessions(tickets: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """One row per session: its client, first and last timestamp, messages, distinct tickets and
+    high-priority messages. A session goes on while each message follows the one before by at
+    most the gap. Messages without a client are left out. Needs ``timestamp``."""
+    return summed_sessions(session_sums(tickets, gap_minutes), gap_minutes)
+
+
+def ended_sessions(sums: DataFrame, gap_minutes: int, reached: Column) -> tuple[DataFrame, DataFrame]:
+    """The sessions that no message after the time ``reached`` can continue, and the sums of the
+    others, put together to one row per session and ticket."""
+    placed = _placed(sums, gap_minutes)
+    ended = lambda end: F.unix_micros(reached) - F.unix_micros(end) > gap_minutes * 60_000_000
+    ends = placed.groupBy("client_id", "session_start").agg(F.max("_last").alias("_end")).where(~ended("_end"))
+    rest = (
+        placed.join(ends, ["client_id", "session_start"])
+        # All in the slot of the session's end, where its next message can fall.
+        .groupBy("client_id", _slot("_end", gap_minutes).alias("_slot"), "ticket_id")
+        .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_messages").alias("_messages"), F.sum("_high").alias("_high"))
     )
+    return _sessions(placed).where(ended("session_end")), rest

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.model import ENRICHED_COLUMNS
 from ticketlens.operators.history import STATE_COLUMNS, VERSION_ORDER, latest_versions
+from ticketlens.sources.tables import remove_folder
 
 STATE_DDL = (
     "partition int, offset bigint, key string, ticket_id string, client_id string, created_at string, "
@@ -136,6 +137,5 @@ class TicketStateTable:
     def _remove(self, spark: SparkSession, folder: str) -> None:
         """Remove a folder of the table, if this object wrote it; what earlier runs left stays."""
         if folder in self._written:
-            path = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            remove_folder(spark, f"{self.path}/{folder}")
             self._written.discard(folder)

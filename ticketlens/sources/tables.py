@@ -57,3 +57,9 @@ def write_summary(summary: DataFrame, out_dir: str) -> str:
 
 def read_summary(spark: SparkSession, out_dir: str, schema) -> DataFrame:
     return spark.read.schema(schema).json(summary_path(out_dir))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder and its files. Callers pass only folders that they wrote themselves."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
