@@ -12,20 +12,33 @@ a longer token swallows earlier ones), so running the transducer counts without
 from __future__ import annotations
 
 import json
+import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from tokenizers import normalizers
 
+#: Lower-casing as the tokenizer library does it.
+_LIBRARY = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 #: The byte at each position of the byte-level alphabet: printable bytes stand for themselves, the
 #: others for the code points from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_OF = {chr(b): b for b in _PRINTABLE} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
+@lru_cache(maxsize=1)
+def newer_letters() -> list[str]:
+    """Letters that the library lowers and Python doesn't, as it knows an older Unicode version."""
+    unknown = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) == "Cn"]
+    lowered = _LIBRARY.normalize_str("a".join(unknown)).split("a")
+    return [c for c, low in zip(unknown, lowered) if c != low]
+
+
 class WordTransducer:
     """Token counts and ids of text under a word-level BPE tokenizer file.
 
@@ -171,8 +184,13 @@ class WordTransducer:
 
     def _normal(self, text: str) -> str:
         """The text as the rules see it. A capital sigma is lowered by itself, without regard to its
-        place in the word."""
-        return (text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")).lower().replace("\n", " ")
+        place in the word. Texts with letters that Python can't lower are left to the library."""
+        if not text.isascii():
+            # Each look is short: none is needed in a text of narrower characters.
+            if any(letter in text for letter in newer_letters()):
+                return _LIBRARY.normalize_str(text).replace("\n", " ")
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        return text.lower().replace("\n", " ")
 
     def _pieces(self, word: str) -> Sequence[str]:
         """The split pattern's words in what stands between two spaces; mostly letters alone, or
