@@ -17,6 +17,8 @@ END_ID = 1
 #: Pieces that one group packs on average. Groups are drawn at random, so each sees the same mix of
 #: lengths and loses about one part-filled sequence.
 GROUP_PIECES = 8192
+#: Ids that a task holds before it hands them on.
+HELD_IDS = 500_000
 
 
 class BinTree:
@@ -62,14 +64,19 @@ def token_pieces(docs: DataFrame, spec: str, capacity: int = 2048, key: str = "d
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         machine = transducer(spec)
+        names = ["k", "start", "length", "ids_crc32", "doc_tokens", *ids_column]
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for k, ids in zip(batch["k"], machine.encode(batch["t"].fillna("").tolist())):
                 ids = np.append(ids, np.array([END_ID], "<u4"))
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     rows.append((k, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), *([piece.astype(np.int32)] if with_ids else [])))
-            yield pd.DataFrame(rows, columns=["k", "start", "length", "ids_crc32", "doc_tokens", *ids_column])
+                held += len(ids) * with_ids
+                if held > HELD_IDS:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, held = [], 0
+            yield pd.DataFrame(rows, columns=names)
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"k {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
@@ -81,16 +88,17 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
     groups drawn at random.
 
     The pieces in a sequence follow each other without gaps from offset 0. `pieces` needs a column
-    `length` of 1 to `capacity`; its rows are stored first, so that a repeated task draws the same
-    groups. Repeated rows are packed each on its own; an empty table gives no rows.
+    `length` of 1 to `capacity`; its rows are stored and numbered first, so that a repeated task draws
+    the same groups. Only numbers and lengths are packed; the other columns join the result. Repeated rows
+    are packed each on its own; an empty table gives no rows.
     """
-    stored = parked(pieces, "pieces")
+    stored = parked(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
     groups = max(1, -(-stored.count() // group_pieces))
-    drawn = stored.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+    drawn = stored.select("_piece", "length", F.pmod(F.xxhash64("_piece"), F.lit(groups)).alias("_group"))
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         bins, offsets = first_fit_decreasing(rows["length"].to_numpy(), capacity)
-        return rows.assign(sequence_id=(rows.pop("_group").to_numpy().astype(np.int64) << 32) + bins, offset=offsets)
+        return pd.DataFrame({"_piece": rows["_piece"], "sequence_id": (rows["_group"].to_numpy().astype(np.int64) << 32) + bins, "offset": offsets})
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema) + ", sequence_id long, offset long"
-    return drawn.groupBy("_group").applyInPandas(run, schema)
+    placed = drawn.groupBy("_group").applyInPandas(run, "_piece long, sequence_id long, offset long")
+    return stored.join(placed, "_piece").drop("_piece")
