@@ -24,7 +24,7 @@ from ticketlens.model import (
     MESSAGE_SCHEMA,
     ROUTER_GROUP,
 )
-from ticketlens.operators import history, keywords, offsets, profile, quality, reports, sessions, suggest, timing
+from ticketlens.operators import bursts, history, keywords, offsets, paths, profile, quality, reports, sessions, subjects, suggest, timing
 from ticketlens.operators.enrich import (
     PriorityLevels,
     TeamRules,
@@ -475,6 +475,26 @@ def reopened_tickets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return history.reopened(parse_payloads(inp.messages.union(inp.updates), keep=("timestamp", "topic")))
 
 
+def frequent_ticket_paths(spark: SparkSession, sf_dir: str, min_percent: int = paths.MIN_PERCENT) -> DataFrame:
+    """The sequences of types that many tickets go through, over the ticket and the update topic."""
+    inp = Inputs(spark, sf_dir)
+    tickets = parse_payloads(inp.messages.union(inp.updates), keep=("timestamp", "topic"))
+    return paths.frequent_paths(history.type_lists(tickets), min_percent)
+
+
+def ticket_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hours in which a team, or a word in its subjects, gets far more tickets than usual."""
+    return bursts.ticket_bursts(Inputs(spark, sf_dir).enriched(keep=("timestamp",)))
+
+
+def subject_templates(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every message the template of its subject, and write the templates with their counts."""
+    out = _out(spark, out_dir, "templates")
+    found = spark.read.parquet(tables.write_table(subjects.subject_templates(Inputs(spark, sf_dir).tickets()), out, "message_templates"))
+    tables.write_table(subjects.template_counts(found), out, "subject_templates")
+    return found
+
+
 def client_sessions(spark: SparkSession, sf_dir: str, gap_minutes: int = sessions.GAP_MINUTES) -> DataFrame:
     """Each client's messages grouped into sessions, parted by pauses longer than the gap."""
     return sessions.client_sessions(Inputs(spark, sf_dir).tickets(keep=("timestamp",)), gap_minutes)

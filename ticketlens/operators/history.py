@@ -133,6 +133,22 @@ def escalations(versions: DataFrame, level_of) -> DataFrame:
     ).where(F.col("to_level") > F.col("from_level"))
 
 
+# The order of a ticket's versions over several topics.
+ARRIVAL = ("timestamp", "topic", "offset", "partition")
+
+
+def _type_changes(tickets: DataFrame) -> DataFrame:
+    """The first version of each ticket and those whose type differs from the version before."""
+    return ticket_versions(tickets, ARRIVAL).where((F.col("version") == 1) | ~F.col("type").eqNullSafe(F.col("prev_type")))
+
+
+def type_lists(tickets: DataFrame) -> DataFrame:
+    """Each ticket's ``types`` in order, without neighbouring repeats; null is a type like any other.
+    ``tickets`` may hold several topics. Needs ``timestamp`` and ``topic``."""
+    entries = F.array_sort(F.collect_list(F.struct(*ARRIVAL, "type")))
+    return _type_changes(tickets).groupBy("ticket_id").agg(entries["type"].alias("types"))
+
+
 def reopened(tickets: DataFrame) -> DataFrame:
     """Tickets whose type went back to an earlier value after another one: their types in order
     without neighbouring repeats, how often an earlier type returned, and when it last did.
@@ -141,10 +157,8 @@ def reopened(tickets: DataFrame) -> DataFrame:
     partition. Only versions that change the type are gathered per ticket. Null is a type like
     any other. Needs ``timestamp`` and ``topic``.
     """
-    arrival = ("timestamp", "topic", "offset", "partition")
-    changes = ticket_versions(tickets, arrival).where((F.col("version") == 1) | ~F.col("type").eqNullSafe(F.col("prev_type")))
-    per_type = changes.groupBy("ticket_id", "type").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("timestamp").alias("_last"), F.collect_list(F.struct(*arrival, "type")).alias("_entries")
+    per_type = _type_changes(tickets).groupBy("ticket_id", "type").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("timestamp").alias("_last"), F.collect_list(F.struct(*ARRIVAL, "type")).alias("_entries")
     )
     return (
         per_type.groupBy("ticket_id")
