@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.columns import let
+from ticketlens.llm.columns import let, running
 
 #: Kind, pattern and the group whose length counts, with its least length, in listing order.
 KINDS = (
@@ -28,29 +28,42 @@ RANDOM_STRINGS, SAMPLE_DOCUMENTS, SAMPLE_CHARS = 5_000, 200, 2_000
 THRESHOLD = 0.5
 
 
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
+
+
 def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
     """The leftmost non-overlapping matches with their code point positions; short ones are dropped.
 
-    Positions follow from the lengths of the matches and of the stretches between them.
+    Positions are running sums of the lengths of the matches and of the stretches between them.
     """
 
     def placed(found: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-        sized = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-        step = F.zip_with(F.zip_with(found, gaps, lambda m, g: F.struct(F.length(m).alias("size"), F.length(g).alias("gap"), m.alias("value"))), sized, lambda s, v: F.struct(s["size"].alias("size"), s["gap"].alias("gap"), s["value"].alias("value"), F.length(v).alias("counted")))
-        start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string,value:string>>)").alias("out"))
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+        ends = running(F.zip_with(gaps, found, lambda g, m: F.length(g) + F.length(m)), lambda a, b: a + b)
+        spans = F.zip_with(ends, found, lambda end, m: F.struct((end - F.length(m)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), m.alias("value")))
+        if not group:
+            return F.filter(spans, lambda s: F.length(s["value"]) >= least)
+        sized = F.zip_with(spans, F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda s, v: F.when(F.length(v) >= least, s))
+        return F.filter(sized, lambda s: s.isNotNull())
 
-        def add(state: Column, s: Column) -> Column:
-            begin = state["at"] + s["gap"]
-            span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), (begin + s["size"]).alias("end"), F.lit(kind).alias("kind"), s["value"].alias("value"))
-            return F.struct((begin + s["size"]).alias("at"), F.when(s["counted"] >= least, F.concat(state["out"], F.array(span))).otherwise(state["out"]).alias("out"))
+    every = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return let(every, lambda found: F.when(F.exists(found, lambda m: F.length(m) >= least), placed(found)).otherwise(F.array())).cast(SPANS)
 
-        # The stretch after the last match has no match beside it.
-        return F.aggregate(F.filter(step, lambda s: s["size"].isNotNull()), start, add, lambda state: state["out"])
 
-    empty = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string,value:string>>)")
-    every = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return let(every, lambda found: F.when(F.exists(found, lambda m: F.length(m) >= least), placed(found)).otherwise(empty))
+def _apart(base: Column, long: Column) -> Column:
+    """The long strings that overlap no known form.
+
+    In order of their starts, a string overlaps one before it if the furthest end so far lies behind its
+    start, and one after it if the next entry starts before its end: long strings never overlap each other.
+    """
+    known = lambda s: s["rank"] < len(KINDS)
+
+    def judged(spans: Column) -> Column:
+        ends = running(F.transform(spans, lambda s: F.when(known(s), s["end"]).otherwise(0)), lambda a, b: F.greatest(a, b))
+        free = lambda s, i, reached: ~known(s) & (F.get(reached, i) <= s["start"]) & ~F.coalesce(F.get(spans, i + 1)["start"] < s["end"], F.lit(False))
+        return let(ends, lambda reached: F.filter(spans, lambda s, i: free(s, i, reached)))
+
+    return F.when(F.size(long) > 0, let(F.array_sort(F.concat(base, long)), judged)).otherwise(long)
 
 
 def train(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
@@ -67,24 +80,36 @@ def train(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
     return [math.log((seen.get((True, a, b), 0) + smoothing) / after[True, a]) - math.log((seen.get((False, a, b), 0) + smoothing) / after[False, a]) for a in range(size) for b in range(size)]
 
 
-def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Training strings: digests in hexadecimal and base 64 are random, words of the first
-    SAMPLE_DOCUMENTS documents, alone and joined as identifiers, are ordinary."""
+def labelled_samples(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Training strings. Digests in hexadecimal and base 64 are random. Ordinary are words of the
+    SAMPLE_DOCUMENTS documents with the smallest keys, alone and joined to identifiers and paths, and
+    numbers, dates, phone numbers and rules of marks."""
     spark = docs.sparkSession
-    drawn = spark.range(RANDOM_STRINGS).select(F.explode(F.expr("array(sha1(cast(id as string)), base64(unhex(sha2(cast(id as string), 256))))")).alias("value"), F.lit(True).alias("random"))
-    sample = " ".join(t or "" for (t,) in docs.select(F.substring(text, 1, SAMPLE_CHARS)).limit(SAMPLE_DOCUMENTS).collect())
+    numbered = spark.range(RANDOM_STRINGS)
+    drawn = numbered.select(F.explode(F.expr("array(sha1(cast(id as string)), base64(unhex(sha2(cast(id as string), 256))))")).alias("value"), F.lit(True).alias("random"))
+    # The keys are looked up alone, so that only the chosen rows' texts are read.
+    keys = [k for (k,) in docs.select(key).where(F.col(key).isNotNull()).orderBy(key).limit(SAMPLE_DOCUMENTS).collect()]
+    chosen = docs.where(F.col(key).isin(keys)).select(key, F.substring(text, 1, SAMPLE_CHARS).alias("start")).orderBy(key, "start").limit(SAMPLE_DOCUMENTS)
+    sample = " ".join(r.start or "" for r in chosen.collect())
     words = spark.range(1).select(F.regexp_extract_all(F.lit(sample), F.lit("[A-Za-z]{3,}"), F.lit(0)).alias("w"))
-    plain = words.select(F.explode(F.expr("transform(w, (x, i) -> concat(x, case i % 3 when 0 then '_' when 1 then '-' else '' end, coalesce(get(w, i + 1), '')))")).alias("value"), F.lit(False).alias("random"))
-    return drawn.union(plain)
+    joined = "transform(w, (x, i) -> concat(x, element_at(array('_', '-', '/', '=', ''), cast(i % 5 + 1 as int)), coalesce(get(w, i + 1), '')))"
+    plain = words.select(F.explode(F.expr(joined)).alias("value"), F.lit(False).alias("random"))
+    digits = "translate(sha2(cast(id as string), 256), 'abcdef', '012345')"
+    figures = [
+        f"substr({digits}, 1, 24)",
+        f"regexp_replace(substr({digits}, 1, 20), '(.{{4}})(?=.)', '$1-')",
+        "date_format(timestamp_seconds(id * 86461), 'yyyy-MM-dd-HH-mm-ss')",
+        "date_format(timestamp_seconds(id * 86461), 'yyyy/MM/dd/')",
+        "repeat(element_at(array('-', '=', '_', '+', '/'), cast(id % 5 + 1 as int)), 30)",
+    ]
+    return drawn.union(plain).union(numbered.select(F.explode(F.expr(f"array({', '.join(figures)})")), F.lit(False)))
 
 
 def randomness(value: Column, model: list[float]) -> Column:
-    """The mean log-likelihood ratio per character pair of a string over ALPHABET."""
-    size = len(ALPHABET)
-    ratios = F.lit(model)
-    place = lambda i: F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1))) - 1
-    total = F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda acc, i: acc + F.get(ratios, place(i) * size + place(i + 1)))
-    return total / (F.length(value) - 1)
+    """The mean log-likelihood ratio per character pair of a string of two or more over ALPHABET."""
+    places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    pairs = lambda p: F.zip_with(F.slice(p, 1, F.length(value) - 1), F.slice(p, 2, F.length(value) - 1), lambda a, b: F.get(F.lit(model), a * len(ALPHABET) + b))
+    return F.aggregate(let(places, pairs), F.lit(0.0), lambda total, ratio: total + ratio) / (F.length(value) - 1)
 
 
 def _listed(spans: Column) -> Column:
@@ -100,7 +125,7 @@ def scan(docs: DataFrame, model: list[float], key: str = "doc_id", text: str = "
     body = F.coalesce(text, F.lit(""))
     found = docs.select(F.col(key), *(_spans(body, kind, i, *rest).alias(kind) for i, (kind, *rest) in enumerate(KINDS)), _spans(body, "random", len(KINDS), CANDIDATE, 0, LEAST).alias("long"))
     known = found.withColumn("base", F.concat(*(kind for kind, *_ in KINDS)))
-    added = F.filter("long", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) & (randomness(s["value"], model) > THRESHOLD))
+    added = F.filter(_apart(F.col("base"), F.col("long")), lambda s: randomness(s["value"], model) > THRESHOLD)
     return known.withColumn("random", added).select(
         key,
         *(F.size(kind).cast("long").alias(f"n_{kind}") for kind, *_ in KINDS),
