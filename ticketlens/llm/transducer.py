@@ -74,9 +74,13 @@ class WordTransducer:
         """Forgets every compiled state but the start."""
         self.states: list[tuple] = []
         self.numbers: dict[tuple, int] = {}
-        # table[byte, state] is the transition's row in `steps`, 0 where none is compiled yet. The
-        # last byte of a word has its own rows, from 256 on.
-        self.table = np.zeros((512, 1 << 16), np.int32)
+        self.shared: dict[tuple, tuple] = {}
+        # table[rows[byte], state] is the transition's row in `steps`, 0 where none is compiled yet. The
+        # last byte of a word counts as one of its own, from 256 on. Only bytes met so far have a row;
+        # the others share row 0, which stays empty.
+        self.rows = np.zeros(512, np.int64)
+        self.filled = 1
+        self.table = np.zeros((64, 1 << 14), np.int32)
         self.steps = np.zeros((1 << 16, 4), np.int32)
         self.used = 1
         self._number((b"", ((None, 0),)))
@@ -86,17 +90,14 @@ class WordTransducer:
             self.numbers[state] = len(self.states)
             self.states.append(state)
             if len(self.states) > self.table.shape[1]:
-                wider = np.zeros((512, 2 * self.table.shape[1]), np.int32)
-                for row in np.flatnonzero(self.table.any(axis=1)):
-                    wider[row, : self.table.shape[1]] = self.table[row]
-                self.table = wider
+                self.table = np.pad(self.table, ((0, 0), (0, 1 << 14)))
         return self.numbers[state]
 
     def _encodes(self, left: str, right: str) -> bool:
         """Whether merging the text of the two tokens gives back just these two."""
         key = (left, right)
         if key not in self.pairs:
-            if len(self.pairs) > 500_000:
+            if len(self.pairs) > 100_000:
                 self.pairs.clear()
             self.pairs[key] = self._merged(self._symbols(left) + self._symbols(right)) == [left, right]
         return self.pairs[key]
@@ -136,11 +137,18 @@ class WordTransducer:
         change, following = count + 1, 0
         if not ends:
             keep = next(k for k in range(min(len(text), self.longest), -1, -1) if text[len(text) - k :] in self.prefixes)
-            following = self._number((text[len(text) - keep :], ((token, 0), *((t, c - change) for t, c in past))[: keep + 1]))
+            reach = ((token, 0), *((t, c - change) for t, c in past))[: keep + 1]
+            # Many states hold the same pairs, so each is kept once.
+            following = self._number((text[len(text) - keep :], tuple(self.shared.setdefault(p, p) for p in reach)))
         if self.used == len(self.steps):
             self.steps = np.concatenate([self.steps, np.zeros_like(self.steps)])
         self.steps[self.used] = following, change, number, size
-        self.table[byte, state] = self.used
+        if not self.rows[byte]:
+            if self.filled == len(self.table):
+                self.table = np.pad(self.table, ((0, 16), (0, 0)))
+            self.rows[byte] = self.filled
+            self.filled += 1
+        self.table[self.rows[byte], state] = self.used
         self.used += 1
 
     def run(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -161,11 +169,11 @@ class WordTransducer:
             n = int(np.searchsorted(-length, -j))
             at = begin[:n] + j
             byte = data[at] + 256 * (length[:n] == j + 1)
-            step = self.table[byte, state[:n]]
+            step = self.table[self.rows[byte], state[:n]]
             if (new := step == 0).any():
                 for pair in np.unique(byte[new] << 32 | state[:n][new]):
                     self._compile(int(pair & 0xFFFFFFFF), int(pair >> 32))
-                step = self.table[byte, state[:n]]
+                step = self.table[self.rows[byte], state[:n]]
             taken[at] = step
             state = self.steps[step, 0].astype(np.int64)
         changes = np.concatenate([[0], np.cumsum(self.steps[taken, 1], dtype=np.int64)])
@@ -233,7 +241,7 @@ class WordTransducer:
         return [len(ids) for ids in self.encode(texts)]
 
 
-def blocks(texts: list[str], chars: int = 4_000_000) -> Iterator[list[str]]:
+def blocks(texts: list[str], chars: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in order, in runs of about so many characters."""
     block, size = [], 0
     for text in texts:
