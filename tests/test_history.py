@@ -11,6 +11,7 @@ from ticketlens.model import MESSAGE_SCHEMA
 from ticketlens.operators import history
 from ticketlens.operators.enrich import PriorityLevels, TeamRules, enrich
 from ticketlens.operators.messages import parse_payloads
+from ticketlens.plans import state as state_module
 from ticketlens.plans.state import TicketStateTable
 from ticketlens.session import run_dir
 
@@ -201,3 +202,27 @@ def test_merges_rewrite_only_touched_buckets_and_clean_up(spark, tmp_path):
     assert again.merge(batch) == 3 and again.manifest(spark).buckets == 8
     found = rows_by(again.current(spark), "ticket_id")
     assert len(found) == 40 and (found["t3"]["type"], found["t3"]["versions"]) == ("billing", 3)
+
+
+def test_micro_batches_write_only_their_own_messages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state_module, "LAYERS", 3)
+    state = TicketStateTable(str(tmp_path / "state"))
+    rows = [ticket(ticket_id=f"t{i % 17}", type=f"type{i}") for i in range(20)]
+    everything = _enriched(messages(spark, rows))
+    written, known = [], set()
+    for i in range(10):
+        state.merge(everything.where(f"offset % 10 = {i}"), batch_id=i)
+        files = {str(f) for f in (tmp_path / "state").rglob("*.parquet") if "marks" not in str(f)}
+        new = sorted(files - known)
+        written.append(spark.read.parquet(*new).count())
+        known |= files
+    # Each third micro-batch puts three layers together, the ninth also three of those.
+    assert written[0] == written[1] == written[3] == written[9] == 2 and sum(written) < 20 * 4
+    want = rows_by(history.latest_versions(everything), "ticket_id")
+    assert rows_by(state.current(spark), "ticket_id") == want
+    # A merge without a micro-batch takes the layers in.
+    later = spark.createDataFrame([(None, ticket(ticket_id="t0"), "client_tickets", 0, 500, T0 + timedelta(days=1), 0)], MESSAGE_SCHEMA)
+    state.merge(_enriched(later))
+    got = rows_by(state.current(spark), "ticket_id")
+    assert (got["t0"]["offset"], got["t0"]["versions"]) == (500, want["t0"]["versions"] + 1) and len(got) == 17
+    assert not state.manifest(spark).layer_folders

@@ -7,7 +7,13 @@ It is written last, so a merge that dies midway leaves the previous state curren
 never see half a merge.
 
 Messages below a partition's offset in the manifest are skipped, which makes merging the same
-messages again a no-op and lets a restarted stream replay a micro-batch safely.
+messages again a no-op.
+
+A stream merges many micro-batches, each of which touches most buckets. Its merges therefore leave the
+buckets alone and add a layer, a version of its ticket for each message. LAYERS layers of one level are
+put together to one of the next, with one row per ticket, so a message is written again only once per
+level, however large the table has become. Readers take the latest row over buckets and layers; a merge
+without a micro-batch moves the layers into the buckets.
 """
 
 from __future__ import annotations
@@ -29,10 +35,14 @@ STATE_DDL = (
     "timestamp timestamp, versions bigint"
 )
 # `folders` has the current folder of each bucket that holds tickets, `marks` the next offset to
-# merge of each topic partition, `batches` the next micro-batch of a stream.
-MANIFEST_DDL = "version bigint, buckets int, folders map<int, string>, marks map<int, bigint>, next_batch bigint"
+# merge of each topic partition, `next_batch` the next micro-batch of a stream, `layers` the folders of
+# each level of layers.
+MANIFEST_DDL = (
+    "version bigint, buckets int, folders map<int, string>, marks map<int, bigint>, next_batch bigint, layers array<array<string>>"
+)
 
 BUCKETS = 64
+LAYERS = 32
 
 
 @dataclass(frozen=True)
@@ -42,6 +52,20 @@ class Manifest:
     folders: dict = field(default_factory=dict)
     marks: dict = field(default_factory=dict)
     next_batch: int = 0
+    layers: list | None = None
+
+    @property
+    def layer_folders(self) -> list[str]:
+        return [folder for level in self.layers or [] for folder in level]
+
+
+def _merged(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per ticket: its latest version, and the sum of ``versions``."""
+    carried = [c for c in ENRICHED_COLUMNS if c != "ticket_id"]
+    merged = rows.groupBy(*keys, "ticket_id").agg(
+        F.max(F.struct(*VERSION_ORDER, *carried)).alias("_latest"), F.sum("versions").cast("bigint").alias("versions")
+    )
+    return merged.select(*(F.col(c) if c in ("ticket_id", "versions") else F.col(f"_latest.{c}").alias(c) for c in STATE_COLUMNS), *keys)
 
 
 class TicketStateTable:
@@ -72,7 +96,9 @@ class TicketStateTable:
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The current rows of the state table."""
-        return self._rows(spark, sorted(self.manifest(spark).folders.values()))
+        now = self.manifest(spark)
+        rows = self._rows(spark, [*sorted(now.folders.values()), *now.layer_folders])
+        return _merged(rows) if now.layer_folders else rows
 
     def merge(self, enriched: DataFrame, batch_id: int | None = None) -> int:
         """Merge enriched messages (with partition, offset and timestamp); return the version.
@@ -86,10 +112,10 @@ class TicketStateTable:
         """
         spark = enriched.sparkSession
         now = self.manifest(spark)
-        if batch_id is not None and batch_id < now.next_batch:
-            return now.version
+        if batch_id is not None:
+            return now.version if batch_id < now.next_batch else self._add_layer(enriched, now, batch_id)
         fresh = enriched
-        if batch_id is None and now.marks:
+        if now.marks:
             marks = F.create_map(*(F.lit(x) for mark in now.marks.items() for x in mark))
             fresh = enriched.where(F.col("offset") >= F.coalesce(F.try_element_at(marks, "partition"), F.lit(0)))
 
@@ -99,36 +125,57 @@ class TicketStateTable:
         self._written.add(staged)
         fresh = spark.read.schema(STATE_DDL).parquet(f"{self.path}/{staged}").drop("versions")
         # One row per topic partition, and at most one per bucket.
-        ends = fresh.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).collect()
-        if not ends and batch_id is None:
+        marks = self._marks_after(fresh, now)
+        if marks is None:
             self._remove(spark, staged)
             return now.version
-        marks = {**now.marks, **{r.partition: max(r.next_offset, now.marks.get(r.partition, 0)) for r in ends}}
         bucket = F.pmod(F.xxhash64("ticket_id"), F.lit(now.buckets)).cast("int")
-        touched = sorted(r.bucket for r in fresh.where("ticket_id is not null").select(bucket.alias("bucket")).distinct().collect())
-        incoming = latest_versions(fresh).withColumn("bucket", bucket)
-
-        before = self._rows(spark, [now.folders[b] for b in touched if b in now.folders]).withColumn("bucket", bucket)
-        carried = [c for c in ENRICHED_COLUMNS if c != "ticket_id"]
-        merged = before.unionByName(incoming).groupBy("bucket", "ticket_id").agg(
-            F.max(F.struct(*VERSION_ORDER, *carried)).alias("_latest"), F.sum("versions").cast("bigint").alias("versions")
-        )
-        latest = [F.col(c) if c in ("ticket_id", "versions") else F.col(f"_latest.{c}").alias(c) for c in STATE_COLUMNS]
-        merged.select(*latest, "bucket").write.partitionBy("bucket").parquet(f"{self.path}/tickets-{run}")
+        layers = self._rows(spark, now.layer_folders)
+        ids = fresh.where("ticket_id is not null").select("ticket_id").union(layers.select("ticket_id"))
+        touched = sorted(r.bucket for r in ids.select(bucket.alias("bucket")).distinct().collect())
+        before = self._rows(spark, [now.folders[b] for b in touched if b in now.folders])
+        rows = before.unionByName(layers).unionByName(latest_versions(fresh)).withColumn("bucket", bucket)
+        _merged(rows, "bucket").write.partitionBy("bucket").parquet(f"{self.path}/tickets-{run}")
         new = {b: f"tickets-{run}/bucket={b}" for b in touched}
-        version = now.version + 1
-        after = (version, now.buckets, {**now.folders, **new}, marks, now.next_batch if batch_id is None else batch_id + 1)
-        spark.createDataFrame([after], MANIFEST_DDL).coalesce(1).write.mode("append").parquet(self.marks_path)
+        version = self._write_manifest(spark, Manifest(now.version + 1, now.buckets, {**now.folders, **new}, marks, now.next_batch, []))
 
         self._written.update(new.values())
         self._remove(spark, staged)
-        self._replaced += [(version, now.folders[b]) for b in touched if b in now.folders]
-        self._clean(spark, version)
+        self._clean(spark, version, [*(now.folders[b] for b in touched if b in now.folders), *now.layer_folders])
+        return version
+
+    def _add_layer(self, batch: DataFrame, now: Manifest, batch_id: int) -> int:
+        """Merge a micro-batch as a layer of its own, and put full levels together."""
+        spark, run = batch.sparkSession, uuid.uuid4().hex[:12]
+        marks = self._marks_after(batch, now) or now.marks
+        rows = batch.where("ticket_id is not null").withColumn("versions", F.lit(1).cast("bigint")).select(*STATE_COLUMNS)
+        layers, replaced = [list(level) for level in now.layers or []], []
+        for level in range(len(layers) + 1):
+            folder = f"layer-{run}-{level}"
+            rows.write.parquet(f"{self.path}/{folder}")
+            self._written.add(folder)
+            layers[level:] = [[*(layers[level] if level < len(layers) else []), folder], *layers[level + 1 :]]
+            if len(layers[level]) < LAYERS:
+                break
+            rows, replaced, layers[level] = _merged(self._rows(spark, layers[level])), [*replaced, *layers[level]], []
+        version = self._write_manifest(spark, Manifest(now.version + 1, now.buckets, now.folders, marks, batch_id + 1, layers))
+        self._clean(spark, version, replaced)
         return version
 
-    def _clean(self, spark: SparkSession, version: int) -> None:
+    def _marks_after(self, fresh: DataFrame, now: Manifest) -> dict | None:
+        """The next offset to merge of each partition after the messages; None if there are none."""
+        ends = fresh.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).collect()
+        return {**now.marks, **{r.partition: max(r.next_offset, now.marks.get(r.partition, 0)) for r in ends}} if ends else None
+
+    def _write_manifest(self, spark: SparkSession, new: Manifest) -> int:
+        row = (new.version, new.buckets, new.folders, new.marks, new.next_batch, new.layers)
+        spark.createDataFrame([row], MANIFEST_DDL).coalesce(1).write.mode("append").parquet(self.marks_path)
+        return new.version
+
+    def _clean(self, spark: SparkSession, version: int, now_replaced: list[str]) -> None:
         """Remove the folders that were replaced before the current merge. Those that it replaced
         itself stay until the next, for readers that have just begun."""
+        self._replaced += [(version, folder) for folder in now_replaced]
         for replaced, folder in self._replaced:
             if replaced < version:
                 self._remove(spark, folder)
