@@ -87,10 +87,10 @@ def stream_client_sessions(messages: DataFrame, table_path: str, checkpoint: str
     appends those still open when the topic is complete."""
 
     def step(batch: DataFrame, still_open: DataFrame, reached) -> tuple[DataFrame, DataFrame]:
-        sums = sessions.session_sums(parse_payloads(batch, keep=("timestamp",)), gap_minutes)
-        return sessions.ended_sessions(still_open.unionByName(sums), gap_minutes, reached)
+        return sessions.ended_sessions(still_open.unionByName(sessions.session_sums(batch, gap_minutes)), gap_minutes, reached)
 
-    return _start(messages, table_path, checkpoint, trigger, CarriedTable(checkpoint, sessions.SUMS_DDL), step)
+    tickets = parse_payloads(messages, keep=("timestamp",)).select("timestamp", "client_id", "ticket_id", "priority")
+    return _start(tickets, table_path, checkpoint, trigger, CarriedTable(checkpoint, sessions.SUMS_DDL), step)
 
 
 def close_client_sessions(spark: SparkSession, table_path: str, checkpoint: str, gap_minutes: int = sessions.GAP_MINUTES) -> None:
