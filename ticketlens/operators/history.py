@@ -212,17 +212,26 @@ def without_retries(messages: DataFrame, seen: DataFrame, reached: Column, delay
     """
     delay = delay_minutes * 60_000_000
     slot = lambda time: F.floor(F.unix_micros(time) / F.lit(delay)).alias("_slot")
-    slots = messages.groupBy("key", payload_digest().alias("digest"), slot("timestamp")).agg(
+    copies = messages.withColumn("digest", payload_digest())
+    slots = copies.groupBy(_copy_id().alias("_copy"), slot("timestamp")).agg(
         F.min(F.struct("timestamp", "partition", "offset")).alias("_first"), F.max("timestamp").alias("last")
     )
-    known = slots.unionByName(seen.withColumn("_slot", slot("last")), allowMissingColumns=True)
-    before = F.lag("last").over(Window.partitionBy("key", "digest").orderBy("_slot", F.asc_nulls_first("_first")))
+    known = slots.unionByName(seen.select(_copy_id().alias("_copy"), slot("last"), "last"), allowMissingColumns=True)
+    before = F.lag("last").over(Window.partitionBy("_copy").orderBy("_slot", F.asc_nulls_first("_first")))
     late = before.isNull() | (F.unix_micros("_first.timestamp") - F.unix_micros(before) > delay)
     passed = known.select("_first", late.alias("_late")).where("_late and _first is not null").select("_first.partition", "_first.offset")
-    remembered = known.groupBy("key", "digest").agg(F.max("last").alias("last")).where(F.unix_micros(reached) - F.unix_micros("last") <= delay)
+    # Only copies from within the delay can be a message's last one that is still remembered.
+    recent = copies.select("key", "digest", F.col("timestamp").alias("last")).unionByName(seen).where(F.unix_micros(reached) - F.unix_micros("last") <= delay)
+    remembered = recent.groupBy("key", "digest").agg(F.max("last").alias("last"))
     return messages.join(passed, ["partition", "offset"], "left_semi").select(*MESSAGE_ID, "timestamp", "key", "value"), remembered
 
 
+def _copy_id() -> Column:
+    """32 bytes that are equal exactly for copies, from a message's ``key`` and payload ``digest``."""
+    key = F.coalesce(F.concat(F.lit("k").cast("binary"), F.col("key")), F.lit("").cast("binary"))
+    return F.unhex(F.sha2(F.concat(F.coalesce("digest", F.lit("-")).cast("binary"), key), 256))
+
+
 def duplicate_ticket_ids(tickets: DataFrame) -> DataFrame:
     """Ticket ids found in two or more messages, with message and distinct payload counts.
 
