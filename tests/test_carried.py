@@ -7,8 +7,10 @@ from datetime import timedelta
 
 import pytest
 from message_rows import T0, ticket
+from pyspark.sql import functions as F
 
 from ticketlens.model import INGEST_TOPIC, MESSAGE_SCHEMA
+from ticketlens.operators import history, sessions
 from ticketlens.operators.messages import parse_payloads
 from ticketlens.operators.sessions import client_sessions
 from ticketlens.session import run_dir
@@ -67,3 +69,12 @@ def test_live_sessions_equal_those_of_the_whole_topic(spark, cuts):
         carried.close_client_sessions(spark, f"{root}/out", f"{root}/cp")
     got = spark.read.parquet(f"{root}/out").select(want.columns).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want.collect())) and 0 < len(closed) < len(got)
+
+
+def _shuffles(frame) -> int:
+    return frame._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_messages_are_put_in_sessions_without_a_shuffle_of_their_own(spark):
+    tickets = parse_payloads(spark.createDataFrame(_topic(1), MESSAGE_SCHEMA), keep=("timestamp",))
+    assert _shuffles(sessions.session_sums(tickets)) == 0
