@@ -78,3 +78,9 @@ def _shuffles(frame) -> int:
 def test_messages_are_put_in_sessions_without_a_shuffle_of_their_own(spark):
     tickets = parse_payloads(spark.createDataFrame(_topic(1), MESSAGE_SCHEMA), keep=("timestamp",))
     assert _shuffles(sessions.session_sums(tickets)) == 0
+
+
+def test_remembering_messages_takes_one_shuffle(spark):
+    seen = spark.createDataFrame([], history.SEEN_DDL)
+    rows = spark.createDataFrame(_topic(1), MESSAGE_SCHEMA)
+    assert _shuffles(history.without_retries(rows, seen, F.lit(T0), 60)[1]) == 1
