@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ticketlens.llm.tables import parked
-from ticketlens.llm.tokens import transducer
+from ticketlens.llm.transducer import blocks
 
 END_ID = 1
 #: Pieces that one group packs on average. Groups are drawn at random, so each sees the same mix of
@@ -19,6 +25,8 @@ END_ID = 1
 GROUP_PIECES = 8192
 #: Ids that a task holds before it hands them on.
 HELD_IDS = 500_000
+#: Characters whose distinct words are encoded together.
+BLOCK_CHARS = 4_000_000
 
 
 class BinTree:
@@ -54,6 +62,35 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
+@lru_cache(maxsize=1)
+def tokenizer(spec: str) -> Tokenizer:
+    """One tokenizer per worker process. It takes no threads of its own: Spark's tasks use the cores."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(spec)
+
+
+def encode(texts: list[str], machine: Tokenizer) -> Iterator[np.ndarray]:
+    """The ids of each text, as unsigned 32-bit little-endian numbers.
+
+    No token spans a space, so each distinct word of a block of texts is encoded once. This needs a
+    tokenizer that splits at spaces and drops them.
+    """
+    for block in blocks(texts, BLOCK_CHARS):
+        lists = pc.split_pattern(pa.array(block, pa.large_string()), " ")
+        words = lists.flatten().dictionary_encode()
+        found = [e.ids for e in machine.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        distinct, begin = np.fromiter(chain.from_iterable(found), "<u4", size.sum()), np.cumsum(size) - size
+        word = words.indices.to_numpy()
+        sizes = size[word]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        # The ids of every word in turn, gathered from those of the distinct words.
+        ids = distinct[np.repeat(begin[word] - ends[:-1], sizes) + np.arange(ends[-1])]
+        bounds = ends[lists.offsets.to_numpy()]
+        for i in range(len(block)):
+            yield ids[bounds[i] : bounds[i + 1]]
+
+
 def token_pieces(docs: DataFrame, spec: str, capacity: int = 2048, key: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
     """Each document's ids, closed by the end id and cut into pieces of at most `capacity` ids:
     key, start, length, ids_crc32 and doc_tokens, and with `with_ids` the ids themselves.
@@ -63,11 +100,11 @@ def token_pieces(docs: DataFrame, spec: str, capacity: int = 2048, key: str = "d
     ids_column = ["ids"] if with_ids else []
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        machine = transducer(spec)
+        machine = tokenizer(spec)
         names = ["k", "start", "length", "ids_crc32", "doc_tokens", *ids_column]
         for batch in batches:
             rows, held = [], 0
-            for k, ids in zip(batch["k"], machine.encode(batch["t"].fillna("").tolist())):
+            for k, ids in zip(batch["k"], encode(batch["t"].fillna("").tolist(), machine)):
                 ids = np.append(ids, np.array([END_ID], "<u4"))
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
