@@ -55,3 +55,11 @@ def test_repeated_rows_each_get_a_row(spark):
 def test_phrases_are_listed_by_size_and_place(spark):
     frame = spark.createDataFrame([("b a b a",), (None,)], "subject string")
     assert [r[0] for r in frame.select(phrases_of(frame.subject, [3, 2])).collect()] == [["b a b", "a b a", "b a", "a b"], []]
+
+
+def test_messages_are_grouped_without_a_sort(spark):
+    """A sort would hold all rows of a task in memory."""
+    rows = spark.createDataFrame([(0, 1, "a b", None)], TICKETS)
+    routed = route_by_phrases(rows, spark.createDataFrame([("a b", "incident")], "phrase string, ticket_type string"), TEAMS)
+    plan = routed._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

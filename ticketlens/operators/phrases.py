@@ -10,6 +10,9 @@ from ticketlens.model import MESSAGE_ID
 from ticketlens.operators.enrich import TeamRules
 from ticketlens.session import shared_dir
 
+#: Words from which on a run is cut out as a slice instead of word by word.
+LONG_RUN = 16
+
 
 def phrases_of(subject: Column, sizes: list[int]) -> Column:
     """The different runs of neighbouring words of the given numbers of words, each joined by single
@@ -17,7 +20,12 @@ def phrases_of(subject: Column, sizes: list[int]) -> Column:
     words = F.coalesce(keyword_tokens(subject), F.array().cast("array<string>"))
 
     def runs(w: Column, size: int) -> Column:
-        every = F.transform(F.sequence(F.lit(1), F.size(w) - size + 1), lambda i: F.array_join(F.slice(w, i, size), " "))
+        # A slice copies all the words, so only long runs are cut out by one.
+        if size > LONG_RUN:
+            every = F.transform(F.sequence(F.lit(1), F.size(w) - size + 1), lambda i: F.array_join(F.slice(w, i, size), " "))
+        else:
+            first = F.slice(w, F.lit(1), F.size(w) - size + 1)
+            every = F.transform(first, lambda word, i: F.concat_ws(" ", word, *(F.get(w, i + k) for k in range(1, size))))
         return F.when(F.size(w) >= size, F.array_distinct(every)).otherwise(F.array().cast("array<string>"))
 
     # The words are named several times below but split once.
@@ -40,7 +48,8 @@ def route_by_phrases(tickets: DataFrame, rules: DataFrame, teams: TeamRules) ->
         rules.select(F.array_join(words, " ").alias("phrase"), F.size(words).alias("_size"), "ticket_type")
         .where("_size > 0")
         .groupBy("phrase", "_size")
-        .agg(F.min("ticket_type").alias("_rule_type"), F.lit(True).alias("_matched"))
+        .agg(F.min("ticket_type").alias("_rule_type"))
+        .withColumn("_rule", F.monotonically_increasing_id())
         .checkpoint()
     )
     sizes = sorted((r[0] for r in rules.select("_size").distinct().collect()), reverse=True)
@@ -50,8 +59,10 @@ def route_by_phrases(tickets: DataFrame, rules: DataFrame, teams: TeamRules) ->
     rows = tickets.select(F.monotonically_increasing_id().alias("_row"), *MESSAGE_ID, teams.team_of(F.col("type")).alias("_type_team"), "subject")
     said = F.posexplode(F.concat(F.array(own), phrases_of(F.col("subject"), sizes))).alias("_place", "phrase")
     spoken = rows.select("_row", *MESSAGE_ID, "_type_team", said)
-    met = spoken.join(rules, "phrase", "left").where("_matched or _place = 0")
-    decides = F.min_by(F.struct("phrase", "_rule_type"), F.when(F.col("_matched"), F.col("_place"))).alias("_rule")
-    routed = met.groupBy("_row", *MESSAGE_ID, "_type_team").agg(F.count("_matched").alias("matches"), decides)
-    team = F.when(F.col("matches") > 0, teams.team_of(F.col("_rule._rule_type"))).otherwise(F.col("_type_team"))
-    return routed.select(*MESSAGE_ID, "matches", F.col("_rule.phrase").alias("phrase"), team.alias("support_team"))
+    met = spoken.join(rules.select("phrase", "_rule"), "phrase", "left").where("_rule is not null or _place = 0")
+    # Rules are numbers here, as an aggregate that keeps texts would sort all its rows. A message without
+    # a rule gets a number that no rule has, so that such messages spread over all tasks too.
+    decides = F.coalesce(F.min_by("_rule", F.when(F.col("_rule").isNotNull(), F.col("_place"))), -1 - F.col("_row")).alias("_rule")
+    routed = met.groupBy("_row", *MESSAGE_ID, "_type_team").agg(F.count("_rule").alias("matches"), decides)
+    team = F.when(F.col("matches") > 0, teams.team_of(F.col("_rule_type"))).otherwise(F.col("_type_team"))
+    return routed.join(rules, "_rule", "left").select(*MESSAGE_ID, "matches", "phrase", team.alias("support_team"))
