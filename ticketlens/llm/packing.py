@@ -26,7 +26,11 @@ GROUP_PIECES = 8192
 #: Ids that a task holds before it hands them on.
 HELD_IDS = 500_000
 #: Characters whose distinct words are encoded together.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
+#: Words given to the tokenizer at once: what it returns takes far more memory than the ids.
+RUN_WORDS = 5_000
+#: A mark behind a letter. The letters are those that every Unicode version knows as letters.
+LETTER_MARK = "([A-Za-zÀ-ÖØ-öø-ÿ])([,.!?;:])"
 
 
 class BinTree:
@@ -69,23 +73,64 @@ def tokenizer(spec: str) -> Tokenizer:
     return Tokenizer.from_str(spec)
 
 
-def encode(texts: list[str], machine: Tokenizer) -> Iterator[np.ndarray]:
+class KnownWords:
+    """The ids of the words met lately, so that a word is encoded once for many texts.
+
+    All are forgotten once they take more than `room`: their characters, and 8 more for each word.
+    """
+
+    def __init__(self, room: int = 10_000_000):
+        self.room = room
+        self.forget()
+
+    def forget(self) -> None:
+        self.taken = 0
+        self.number: dict[str, int] = {}
+        self.ids, self.ends = np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    def numbers(self, words: list[str], machine: Tokenizer) -> np.ndarray:
+        """The number of each of these distinct words; word n has ids[ends[n] : ends[n + 1]]."""
+        new = [w for w in words if w not in self.number]
+        if self.taken + sum(map(len, new)) + 8 * len(new) > self.room:
+            self.forget()
+            new = words
+        ids, sizes = [self.ids], [np.empty(0, np.int64)]
+        for i in range(0, len(new), RUN_WORDS):
+            found = [e.ids for e in machine.encode_batch_fast(new[i : i + RUN_WORDS], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), "<u4", sizes[-1].sum()))
+        self.ids = np.concatenate(ids)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+        self.taken += sum(map(len, new)) + 8 * len(new)
+        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+
+
+@lru_cache(maxsize=1)
+def known_words(spec: str) -> KnownWords:
+    """The words that a worker process knows under one tokenizer."""
+    return KnownWords()
+
+
+def encode(texts: list[str], machine: Tokenizer, known: KnownWords | None = None) -> Iterator[np.ndarray]:
     """The ids of each text, as unsigned 32-bit little-endian numbers.
 
-    No token spans a space, so each distinct word of a block of texts is encoded once. This needs a
-    tokenizer that splits at spaces and drops them.
+    No token spans a space, or a letter and the mark behind it, so texts are cut there and each distinct
+    word is encoded once while it is known. This needs a tokenizer that splits at spaces and drops them,
+    and splits marks from letters.
     """
+    known = known or KnownWords()
     for block in blocks(texts, BLOCK_CHARS):
-        lists = pc.split_pattern(pa.array(block, pa.large_string()), " ")
+        apart = pc.replace_substring_regex(pa.array(block, pa.large_string()), LETTER_MARK, r"\1 \2")
+        lists = pc.split_pattern(apart, " ")
         words = lists.flatten().dictionary_encode()
-        found = [e.ids for e in machine.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        distinct, begin = np.fromiter(chain.from_iterable(found), "<u4", size.sum()), np.cumsum(size) - size
-        word = words.indices.to_numpy()
-        sizes = size[word]
+        number = known.numbers(words.dictionary.to_numpy(zero_copy_only=False).tolist(), machine)
+        word = number[words.indices.to_numpy()]
+        begin = known.ends[word]
+        sizes = known.ends[word + 1] - begin
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        # The ids of every word in turn, gathered from those of the distinct words.
-        ids = distinct[np.repeat(begin[word] - ends[:-1], sizes) + np.arange(ends[-1])]
+        # The ids of every word in turn, gathered from those of the known words.
+        ids = known.ids[np.repeat(begin - ends[:-1], sizes) + np.arange(ends[-1])]
         bounds = ends[lists.offsets.to_numpy()]
         for i in range(len(block)):
             yield ids[bounds[i] : bounds[i + 1]]
@@ -100,11 +145,11 @@ def token_pieces(docs: DataFrame, spec: str, capacity: int = 2048, key: str = "d
     ids_column = ["ids"] if with_ids else []
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        machine = tokenizer(spec)
+        machine, known = tokenizer(spec), known_words(spec)
         names = ["k", "start", "length", "ids_crc32", "doc_tokens", *ids_column]
         for batch in batches:
             rows, held = [], 0
-            for k, ids in zip(batch["k"], encode(batch["t"].fillna("").tolist(), machine)):
+            for k, ids in zip(batch["k"], encode(batch["t"].fillna("").tolist(), machine, known)):
                 ids = np.append(ids, np.array([END_ID], "<u4"))
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
